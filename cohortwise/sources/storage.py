@@ -1,0 +1,50 @@
+"""Small files and listings on whatever file system Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from cohortwise.errors import ConcurrentWriteError
+
+
+class Storage:
+    """The Hadoop file system that holds ``location``. It never replaces or deletes a file."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(str(location)).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
+    def read_json(self, path: str) -> Any:
+        stream = self._system.open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, content: Any) -> None:
+        """Create a file that appears whole or not at all."""
+        text = json.dumps(content, indent=2, ensure_ascii=False, allow_nan=False)
+        folder, name = path.rsplit("/", 1)
+        pending = self._path(f"{folder}/_{name}.{uuid.uuid4().hex}")
+        stream = self._system.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._system.rename(pending, self._path(path)):
+            raise ConcurrentWriteError(f"Another run has written {path} in the meantime.")
