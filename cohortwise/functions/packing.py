@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from cohortwise.functions.rules import all_legal, as_number
-from cohortwise.functions.sql import array_of
+from cohortwise.functions.sql import array_of, project
 from cohortwise.questionnaire import Variable
 
 PACKED = "packed_answers"
@@ -67,18 +69,23 @@ class Packing:
         packed = " | ".join(field.encode(name) for name, field in self.fields.items()) or "0L"
         return {PACKED: packed, **{name: f"double({name})" for name in self.loose}}
 
-    def pack_any(self) -> dict[str, str]:
-        """Key columns, never null, for a row that may hold anything; missing equals missing.
+    @property
+    def key_of_any(self) -> list[str]:
+        return [*self.key, STRAY]
+
+    def pack_any(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """``kept`` and `key_of_any` for rows that may hold anything; missing equals missing.
 
-        The rare row that does not fit the bit fields spells its answers out as text instead.
+        The rare row that does not fit the bit fields spells its answers out as text instead. No
+        key column is ever null.
         """
-        fits = all_legal(v for v in self.variables if v.name in self.fields)
-        spelled = array_of(f"{as_number(name)} + 0D" for name in self.fields)
-        return {
-            PACKED: f"if({fits}, {self.pack()[PACKED]}, -1L)",
-            STRAY: f"if({PACKED} < 0, string({spelled}), '')",
-            **{name: f"coalesce(double({name}), double('nan'))" for name in self.loose},
-        }
+        fits = all_legal(rows, self.variables)
+        spelled = array_of(f"{as_number(variable.name)} + 0D" for variable in self.variables)
+        blank = {PACKED: "-1L", **dict.fromkeys(self.loose, "0D")}
+        strays = project(
+            rows.where(f"{fits} IS NOT TRUE"), *kept, **blank, **{STRAY: f"to_json({spelled})"}
+        )
+        return project(rows.where(fits), *kept, **self.pack(), **{STRAY: "''"}).union(strays)
 
     def unpack(self) -> dict[str, str]:
         """The packed answers, read back: codes as INT and amounts as DOUBLE."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
+
 from cohortwise.functions.sql import all_of, literal, one_of
 from cohortwise.questionnaire import Variable
 
@@ -21,43 +24,56 @@ def as_number(value: str) -> str:
     return f"nanvl(double({value}), NULL)"
 
 
-def _conditions(variable: Variable, value: str) -> list[str]:
+def missing_as_null(rows: DataFrame, names: Iterable[str]) -> dict[str, str]:
+    """Columns of ``rows`` in their own types, with null in place of NaN."""
+    fractional = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+    return {name: f"nanvl({name}, NULL)" if name in fractional else name for name in names}
+
+
+def _conditions(variable: Variable, value: str, stored_whole: bool = False) -> str:
+    """The rules as plain comparisons, which a Parquet scan can take over. NaN breaks them."""
     conditions = []
     whole = variable.integer_only
     codes = sorted(set(variable.allowed or ()))
-    if len(codes) > 2 and codes[-1] - codes[0] == len(codes) - 1:
+    if codes and codes[-1] - codes[0] == len(codes) - 1 and (stored_whole or len(codes) > 2):
         conditions += [f"{value} >= {codes[0]}", f"{value} <= {codes[-1]}"]
         whole = True
     elif variable.allowed is not None:
         conditions.append(one_of(value, codes))
-    else:
+        whole = False
+    elif not variable.span:
         conditions.append(is_finite(value))
     if variable.minimum is not None:
         operator = ">" if variable.minimum_excluded else ">="
         conditions.append(f"{value} {operator} {literal(variable.minimum)}")
     if variable.maximum is not None:
         conditions.append(f"{value} <= {literal(variable.maximum)}")
-    if whole:
+    if whole and not stored_whole:
         conditions.append(f"{value} = rint({value})")
-    return conditions
+    return all_of(conditions)
 
 
 def is_legal(variable: Variable, value: str | None = None) -> str:
     """True if the answer is present and breaks no rule, else false; never null."""
-    return f"coalesce({all_of(_conditions(variable, value or variable.name))}, false)"
+    return f"(({_conditions(variable, value or variable.name)}) IS TRUE)"
 
 
-def is_invalid(variable: Variable, value: str | None = None) -> str:
+def is_invalid(variable: Variable) -> str:
     """True if the answer is present but breaks a rule."""
-    value = value or variable.name
-    return f"(NOT {is_missing(value)} AND NOT {is_legal(variable, value)})"
+    return f"(NOT {is_missing(variable.name)} AND NOT {is_legal(variable)})"
+
+
+def _conditions_in(rows: DataFrame, variables: Iterable[Variable]) -> dict[str, str]:
+    whole = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return {v.name: _conditions(v, v.name, v.name in whole) for v in variables}
 
 
-def legal_or_null(variable: Variable) -> str:
-    return f"if({is_legal(variable)}, {variable.name}, NULL)"
+def legal_answers(rows: DataFrame, variables: Iterable[Variable]) -> dict[str, str]:
+    """Each variable's column of ``rows``, with null in place of every answer that is not legal."""
+    legal = _conditions_in(rows, variables)
+    return {name: f"if({condition}, {name}, NULL)" for name, condition in legal.items()}
 
 
-def all_legal(variables: Iterable[Variable]) -> str:
-    """True if every answer is legal, else false; never null."""
-    conditions = (all_of(_conditions(variable, variable.name)) for variable in variables)
-    return f"({all_of(conditions)}) IS TRUE"
+def all_legal(rows: DataFrame, variables: Iterable[Variable]) -> str:
+    """True for the ``rows`` in which every answer is legal; false or null for the others."""
+    return f"({all_of(_conditions_in(rows, variables).values())})"

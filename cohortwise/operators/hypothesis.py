@@ -33,9 +33,15 @@ SIGNIFICANCE = 0.05
 SMALL_EXPECTED_COUNT = 5
 STRONG_SKEW = 1
 
+EVERYONE = "all"
 FOUR_COUNTS = ["yes_positives", "yes_negatives", "no_positives", "no_negatives"]
 
 
+def with_everyone(features: Sequence[str]) -> dict[str, str]:
+    """The variables to tally so that `share_intervals` also has a row for the whole sample."""
+    return {EVERYONE: "0", **{name: name for name in features}}
+
+
 def share_intervals(
     cells: DataFrame, by: Sequence[str] = (), level: float = DEFAULT_LEVEL
 ) -> DataFrame:
@@ -44,7 +50,7 @@ def share_intervals(
         class_counts(cells, by).where("negatives + positives > 0"),
         *by,
         feature="variable",
-        category=CATEGORY,
+        category=f"if(variable = '{EVERYONE}', variable, {CATEGORY})",
         n="negatives + positives",
         positives="positives",
         estimate="positives / n",

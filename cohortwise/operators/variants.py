@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.estimates import percent
 from cohortwise.functions.packing import Packing
-from cohortwise.functions.rules import all_legal, is_missing
+from cohortwise.functions.rules import all_legal, missing_as_null
 from cohortwise.functions.sql import aggregate, array_of, derive, literal, project, struct_of
 from cohortwise.questionnaire import Questionnaire
 
@@ -31,11 +31,11 @@ VARIANT_WEIGHTS = {RAW: "copies", FULL: "if(is_valid, copies, 0L)", UNIQUE: "if(
 
 
 def valid_responses(responses: DataFrame, survey: Questionnaire) -> DataFrame:
-    return responses.where(all_legal(survey.answers))
+    return responses.where(all_legal(responses, survey.answers))
 
 
 def invalid_responses(responses: DataFrame, survey: Questionnaire) -> DataFrame:
-    return responses.where(f"NOT ({all_legal(survey.answers)})")
+    return responses.where(f"{all_legal(responses, survey.answers)} IS NOT TRUE")
 
 
 def packed_responses(responses: DataFrame, survey: Questionnaire, *kept: str) -> DataFrame:
@@ -106,13 +106,8 @@ def valid_profiles(responses: DataFrame, survey: Questionnaire) -> DataFrame:
 
 def patterns_of(vectors: DataFrame, invalid: DataFrame, survey: Questionnaire) -> DataFrame:
     """Combine feature vectors and invalid responses into the table of `answer_patterns`."""
-    types = dict(invalid.dtypes)
-    answers = {
-        name: f"nanvl({name}, NULL)" if types[name] in ("double", "float") else name
-        for name in survey.answer_names
-    }
     strays = aggregate(
-        project(invalid, "response_id", **answers),
+        project(invalid, "response_id", **missing_as_null(invalid, survey.answer_names)),
         survey.answer_names,
         response_id="min(response_id)",
         copies="count(*)",
@@ -131,11 +126,6 @@ def answer_patterns(responses: DataFrame, survey: Questionnaire) -> DataFrame:
     )
 
 
-def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which none of ``columns`` is missing."""
-    return rows.where(f"NOT ({' OR '.join(map(is_missing, columns))})")
-
-
 def tagged(rows: DataFrame, variant: str) -> DataFrame:
     """Name the variant on every row, so that a table says what it describes wherever it goes."""
     return derive(rows, **{VARIANT: literal(variant)})

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.functions.estimates import DEFAULT_LEVEL
-from cohortwise.functions.rules import legal_or_null
+from cohortwise.functions.rules import legal_answers
 from cohortwise.functions.sql import derive, literal, project, small_table
 from cohortwise.operators import anova, correlation, hypothesis
 from cohortwise.operators.categories import two_by_two
 from cohortwise.operators.cells import tally, tally_variants, with_empty_cells, with_every_variable
+from cohortwise.operators.hypothesis import EVERYONE
 from cohortwise.operators.numeric import moments
 from cohortwise.operators.variants import (
     CLEAN_VARIANTS,
@@ -40,24 +41,21 @@ RANKED_VARIABLES = (
     "gen_hlth",
     "diabetes_binary",
 )
-EVERYONE = "all"
 
 
-def _legal_values(names: Sequence[str]) -> dict[str, str]:
-    return {name: legal_or_null(SURVEY[name]) for name in names}
+def _legal(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    return legal_answers(rows, (SURVEY[name] for name in names))
 
 
 def _legal_class_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the coded features by class, in which an illegal answer counts as missing."""
-    return tally(read_classified(spark, data_dir), _legal_values(SURVEY.coded), ["target"])
+    rows = read_classified(spark, data_dir)
+    return tally(rows, _legal(rows, SURVEY.coded), ["target"])
 
 
 def variant_share_intervals(profiles: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
-    variables = {EVERYONE: "0", **{name: name for name in SURVEY.coded}}
-    cells = tally_variants(profiles, variables, ["target"])
-    intervals = hypothesis.share_intervals(cells, [VARIANT], level)
-    named = derive(intervals, category=f"if(feature = '{EVERYONE}', feature, category)")
-    return named.selectExpr(*intervals.columns)
+    cells = tally_variants(profiles, hypothesis.with_everyone(SURVEY.coded), ["target"])
+    return hypothesis.share_intervals(cells, [VARIANT], level)
 
 
 def share_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -76,13 +74,14 @@ def mean_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_LE
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-correlate the ordered variables in all three variants, using every legal pair."""
     patterns = answer_patterns(read_responses(spark, data_dir), SURVEY)
-    return correlation.spearman_matrix(patterns, _legal_values(RANKED_VARIABLES), VARIANT_WEIGHTS)
+    values = _legal(patterns, RANKED_VARIABLES)
+    return correlation.spearman_matrix(patterns, values, VARIANT_WEIGHTS)
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all answers linearly, each pair over the responses in which both are legal."""
     responses = read_responses(spark, data_dir)
-    return correlation.pearson_matrix(responses, _legal_values(SURVEY.answer_names))
+    return correlation.pearson_matrix(responses, _legal(responses, SURVEY.answer_names))
 
 
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,8 @@ def crude_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the classes differ in each numeric answer, and warn of strong skew."""
-    by_class = moments(read_classified(spark, data_dir), _legal_values(SURVEY.numeric), ["target"])
+    rows = read_classified(spark, data_dir)
+    by_class = moments(rows, _legal(rows, SURVEY.numeric), ["target"])
     return hypothesis.welch_test(with_every_variable(by_class, SURVEY.numeric)).selectExpr(
         "variable AS feature",
         *(f"{figure}_{target}" for figure in ("n", "mean", "std", "skew") for target in (1, 0)),

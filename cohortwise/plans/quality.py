@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.functions.rules import is_finite, is_missing, legal_or_null
+from cohortwise.functions.rules import is_finite, is_missing, legal_answers
 from cohortwise.functions.sql import aggregate, derive, project, small_table
 from cohortwise.operators import quality, sketches, validation, variants
 from cohortwise.operators.cells import tally, tally_variants, with_every_variable
@@ -178,7 +178,7 @@ def complete_case_extract(
 def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's quartiles of the numeric answers in one pass and bounded memory."""
     responses = read_responses(spark, data_dir).where("site_id IS NOT NULL")
-    legal = {name: legal_or_null(SURVEY[name]) for name in SURVEY.numeric}
+    legal = legal_answers(responses, (SURVEY[name] for name in SURVEY.numeric))
     return sketches.sketch_quartiles(responses, legal, ["site_id"])
 
 

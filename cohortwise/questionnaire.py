@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -34,7 +35,8 @@ class Variable:
         """Lowest and highest legal answer, if the answers are whole numbers in a closed range."""
         if self.allowed:
             return min(self.allowed), max(self.allowed)
-        if self.integer_only and self.minimum is not None and self.maximum is not None:
+        limits = (self.minimum, self.maximum)
+        if self.integer_only and None not in limits and all(map(math.isfinite, limits)):
             return int(self.minimum), int(self.maximum)
         return None
 

@@ -11,6 +11,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Packed rows are small for the work they cause, so keep small shuffles parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles a method above this size, so split such code instead of fusing it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most queries start with the same stages; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
