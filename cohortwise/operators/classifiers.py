@@ -103,7 +103,8 @@ def train_logistics(
     rows: DataFrame, features: Sequence[str], specs: Mapping[Hashable, LogitSpec], sample: str = "0"
 ) -> dict[Hashable, LogisticClassifier]:
     """Train several logistic classifiers in the same passes; see `logistic_spec`."""
-    counts = derive(rows, negatives="copies * (1 - target)", positives="copies * target")
+    outcome = "if(target IN (0, 1), target, NULL)"
+    counts = derive(rows, negatives=f"copies * (1 - {outcome})", positives=f"copies * {outcome}")
     classifiers = {}
     for name, fit in fit_logits(counts, features, specs, sample).items():
         require_both_classes(fit.negatives, fit.positives)

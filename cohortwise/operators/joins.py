@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql import aggregate, derive, one_of, project
-from cohortwise.workspace import checkpoint
+from cohortwise.workspace import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
-MAX_SALTS = 1024
+SALTS_PER_PARTITION = 16
+MAX_SALTS = 2048
 
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
@@ -47,7 +48,7 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     key_hash = f"xxhash64({', '.join(keys)})"
     frequent = project(rows, key=key_hash).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = one_of(key_hash, frequent)
-    salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = min(MAX_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     # Content and input partition both repeat when a task is retried, so the salt does too.
     salt = f"int(pmod(xxhash64(struct(*), spark_partition_id()), {salts}))"
     spread = derive(rows, join_salt=f"if({is_hot}, {salt}, 0)")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortwise.errors import DataValidationError
 from cohortwise.functions.sql import aggregate
 from cohortwise.workspace import ship_with_tasks
 
@@ -165,7 +166,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     pending = []
     for batch in filter(len, batches):
-        pending.append(np.array([column.to_numpy() for column in batch.columns]))
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        pending.append(np.array(columns))
         if sum(part.shape[1] for part in pending) >= BLOCK_ROWS:
             yield from packed(pending)
             pending = []
@@ -207,11 +209,12 @@ def _start_searches(blocks: DataFrame, width: int, specs: Sequence[LogitSpec]) -
     fitted: set[int] = set()
 
     def measure(sample: int, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        totals = _totals(block)
         for number, spec in enumerate(specs):
             if sample not in spec.samples:
                 continue
-            yield 2 * number, _totals(block)
-            if number in fitted:
+            yield 2 * number, totals
+            if number in fitted or not np.isfinite(totals).all():
                 continue
             fitted.add(number)
             fit = fit_block(block, replace(spec, penalty=1.0))
@@ -221,6 +224,8 @@ def _start_searches(blocks: DataFrame, width: int, specs: Sequence[LogitSpec]) -
                 yield 2 * number + 1, np.c_[weighted @ fit.coefficients, weighted @ change.T].ravel()
 
     sums = _add_up(blocks, width, measure)
+    if not all(np.isfinite(vector).all() for vector in sums.values()):
+        raise DataValidationError("Some rows have a missing or infinite value, or an unknown class.")
     searches = []
     for number, spec in enumerate(specs):
         search = _Search(spec, sums.get(2 * number, np.zeros(2 * width - 2)))
@@ -247,7 +252,8 @@ def fit_logits(
 ) -> dict[Hashable, LogitFit]:
     """Fit several models in the same passes over ``rows``.
 
-    ``terms`` are SQL expressions without missing values, and ``sample`` numbers each row's sample.
+    ``terms`` are SQL expressions, and ``sample`` numbers each row's sample. A missing value is an
+    error.
     """
     columns = [f"double({sample})", *COUNT_COLUMNS, *(f"double({term})" for term in terms)]
     numbers = rows.selectExpr(*(f"{sql} AS column_{i}" for i, sql in enumerate(columns)))

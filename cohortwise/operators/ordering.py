@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.sql import aggregate, derive, over, project
 from cohortwise.operators.joins import lookup
-from cohortwise.workspace import checkpoint
+from cohortwise.workspace import checkpoint, shuffle_partitions
 
 ROWS_PER_SLICE = 250_000
 SLICES_PER_SHUFFLE_PARTITION = 8
@@ -30,7 +30,7 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 def slice_count(rows: DataFrame, size: int) -> int:
     """How many slices ``size`` rows need; more than the shuffle can spread would not help."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return max(1, min(math.ceil(size / ROWS_PER_SLICE), SLICES_PER_SHUFFLE_PARTITION * partitions))
 
 

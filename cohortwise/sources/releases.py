@@ -28,6 +28,7 @@ FORMAT_OPTIONS = {
         "header": "true",
         "escape": '"',
         "nullValue": "NA",
+        "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

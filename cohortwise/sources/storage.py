@@ -21,7 +21,7 @@ class Storage:
 
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that it means the same on every machine."""
-        return self._system.makeQualified(self._path(path)).toUri().toString()
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

@@ -61,13 +61,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of work that is heavy for the bytes it reads.
 
     Adaptive execution sizes partitions by bytes, and would merge these into too few tasks.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(min(max(partitions, cores), TASKS_PER_CORE * cores), *keys)
 

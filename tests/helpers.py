@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
+from functools import cache
 from pathlib import Path
+from statistics import NormalDist
 
 import duckdb
 import numpy as np
@@ -19,6 +21,8 @@ from tests.made_up import SCHEMAS
 
 FEATURES, ANSWERS, TARGET = SURVEY.feature_names, SURVEY.answer_names, SURVEY.target
 FEW_TREES = TreeSettings(forest_trees=12, forest_depth=5, boosting_trees=6, learning_rate=0.3)
+# The ROC area that a model must reach on a survey of fewer than 10,000 profiles.
+LEAST_SMALL_TABLE_AREA = 0.6
 
 
 def rows_of(result: DataFrame) -> list[dict]:
@@ -182,9 +186,10 @@ def f_tail(f: float, above: float, below: float) -> float:
     return tail if tail >= 1e-300 else 0.0
 
 
+@cache
 def t_critical(dof: float, level: float = 0.95) -> float:
-    low, high = 0.0, 64.0
-    for _ in range(42):
-        middle = (low + high) / 2
-        low, high = (middle, high) if f_tail(middle**2, 1, dof) > 1 - level else (low, middle)
-    return low
+    """Newton's method on the two-sided tail, with the normal density standing in for its slope."""
+    t = 2.0
+    for _ in range(12):
+        t += (f_tail(t * t, 1, dof) - (1 - level)) / (2 * NormalDist().pdf(t))
+    return t

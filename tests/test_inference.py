@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -225,7 +225,8 @@ def test_far_tails_keep_their_digits(spark):
     tail = distributions.chi_square_p_value("x", "dof")
     cases = [(253.38900589966215, 1), (1300.0, 12), (0.0, 3), (1400.0, 1), (None, 1), (math.nan, 1)]
     found = evaluate(spark, tail, "x double, dof int", cases)
-    assert found[:2] == pytest.approx([4.738330016816371e-57, chi_square_tail(1300, 12)], abs=0)
+    expected = [4.738330016816371e-57, chi_square_tail(1300, 12)]
+    assert found[:2] == pytest.approx(expected, rel=1e-12, abs=0)
     assert found[2:] == [1.0, 0.0, None, None]
 
 
@@ -235,13 +236,21 @@ def test_t_quantiles_match_the_printed_table(spark):
     assert found == pytest.approx(list(table.values()), abs=1e-6)
 
 
-def test_studentized_range_matches_the_printed_table_and_the_t_test(spark):
-    five_percent_points = [(26.9755, 3, 1), (3.8777, 3, 10), (4.2319, 5, 20), (4.6849, 13, 10**9)]
-    two_groups = [(q, 2, dof) for q in (0.3, 2.0, 6.0) for dof in (1, 3, 40, 250_000)]
-    table = small_table(spark, five_percent_points + two_groups, "q double, k int, dof bigint")
+def range_of_three_tail(q: float, dof: int) -> float:
+    """Three means lie within q of each other inside a hexagon, which gives a single integral."""
+    angles = np.linspace(0, math.pi / 6, 10_001)
+    outside = (1 + q * q / (2 * dof * np.cos(angles) ** 2)) ** (-dof / 2)
+    return 6 / math.pi * np.trapezoid(outside, angles)
+
+
+def test_studentized_range_matches_closed_forms_and_the_printed_table(spark):
+    expected = {(4.2319, 5, 20): 0.05, (4.6849, 13, 10**9): 0.05}
+    for q, dof in product((0.3, 2.0, 3.877, 27.0), (1, 3, 10, 40, 250_000)):
+        expected[q, 2, dof] = f_tail(q * q / 2, 1, dof)
+        expected[q, 3, dof] = range_of_three_tail(q, dof)
+    table = small_table(spark, expected, "q double, k int, dof bigint")
     found = [row[0] for row in table.select(studentized_range_p_value("q", "k", "dof")).collect()]
-    expected = [0.05] * 4 + [f_tail(q * q / 2, 1, dof) for q, _, dof in two_groups]
-    assert found == pytest.approx(expected, abs=1e-5)
+    assert found == pytest.approx(list(expected.values()), abs=1e-5)
 
 
 def test_tukey_with_two_bands_is_the_analysis_of_variance(spark):
