@@ -8,8 +8,6 @@ shuffle onward, and a variant is only a choice of weight.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.estimates import percent
