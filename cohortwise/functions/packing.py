@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.rules import all_legal, as_number
-from cohortwise.functions.sql import array_of, project
+from cohortwise.functions.sql import array_of, derive, project
 from cohortwise.questionnaire import Variable
 
 PACKED = "packed_answers"
@@ -79,13 +79,15 @@ class Packing:
         The rare row that does not fit the bit fields spells its answers out as text instead. No
         key column is ever null.
         """
-        fits = all_legal(rows, self.variables)
-        spelled = array_of(f"{as_number(variable.name)} + 0D" for variable in self.variables)
-        blank = {PACKED: "-1L", **dict.fromkeys(self.loose, "0D")}
-        strays = project(
-            rows.where(f"{fits} IS NOT TRUE"), *kept, **blank, **{STRAY: f"to_json({spelled})"}
+        fractional = {name for name, kind in rows.dtypes if kind in ("double", "float")}
+        # Adding zero turns -0.0 into 0.0, which is the same answer but would be spelled otherwise.
+        spelled = array_of(
+            f"{as_number(v.name)} + 0D" if v.name in fractional else f"double({v.name})"
+            for v in self.variables
         )
-        return project(rows.where(fits), *kept, **self.pack(), **{STRAY: "''"}).union(strays)
+        key = {name: f"if(fits, {sql}, -1)" for name, sql in self.pack().items()}
+        checked = derive(rows, fits=f"{all_legal(rows, self.variables)} IS TRUE")
+        return project(checked, *kept, **key, **{STRAY: f"if(fits, '', string({spelled}))"})
 
     def unpack(self) -> dict[str, str]:
         """The packed answers, read back: codes as INT and amounts as DOUBLE."""
@@ -94,15 +96,3 @@ class Packing:
             for v in self.variables
             if v.name in self.fields
         }
-
-
-def multiset_digest(row: str, copies: str = "1") -> str:
-    """An aggregate that depends on which rows occur and how often, but not on their order.
-
-    It adds up two independently seeded 64-bit hashes of ``row``, so partial sums merge freely.
-    """
-    sums = (
-        f"string(sum(CAST(xxhash64({lane}, {row}) AS DECIMAL(19)) * CAST({copies} AS DECIMAL(18))))"
-        for lane in (1, 2)
-    )
-    return f"concat_ws(':', {', '.join(sums)})"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from cohortwise.functions.sql import all_of, literal, one_of
-from cohortwise.questionnaire import Variable
+from cohortwise.questionnaire import Variable, binary
 
 
 def is_missing(value: str) -> str:
@@ -58,22 +59,40 @@ def is_legal(variable: Variable, value: str | None = None) -> str:
     return f"(({_conditions(variable, value or variable.name)}) IS TRUE)"
 
 
+def is_legal_for(variables: Iterable[Variable], name: str, value: str) -> str:
+    """`is_legal` for an answer that comes with its variable's ``name``; null for other names."""
+    names_by_rule = defaultdict(list)
+    for variable in variables:
+        names_by_rule[is_legal(variable, value)].append(variable.name)
+    branches = (f"WHEN {one_of(name, names)} THEN {rule}" for rule, names in names_by_rule.items())
+    return f"CASE {' '.join(branches)} END"
+
+
 def is_invalid(variable: Variable) -> str:
     """True if the answer is present but breaks a rule."""
     return f"(NOT {is_missing(variable.name)} AND NOT {is_legal(variable)})"
 
 
-def _conditions_in(rows: DataFrame, variables: Iterable[Variable]) -> dict[str, str]:
-    whole = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
-    return {v.name: _conditions(v, v.name, v.name in whole) for v in variables}
+def _stored_whole(rows: DataFrame) -> set[str]:
+    return {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
 
 
 def legal_answers(rows: DataFrame, variables: Iterable[Variable]) -> dict[str, str]:
     """Each variable's column of ``rows``, with null in place of every answer that is not legal."""
-    legal = _conditions_in(rows, variables)
-    return {name: f"if({condition}, {name}, NULL)" for name, condition in legal.items()}
-
-
-def all_legal(rows: DataFrame, variables: Iterable[Variable]) -> str:
-    """True for the ``rows`` in which every answer is legal; false or null for the others."""
-    return f"({all_of(_conditions_in(rows, variables).values())})"
+    whole = _stored_whole(rows)
+    return {
+        v.name: f"if({_conditions(v, v.name, v.name in whole)}, {v.name}, NULL)" for v in variables
+    }
+
+
+def all_legal(rows: DataFrame, variables: Sequence[Variable]) -> str:
+    """True for the ``rows`` in which every answer is legal; false or null for the others.
+
+    Nearly every scan starts with this filter, so the yes/no answers share one comparison. That
+    leaves room for the rest of the stage in a method small enough for the JVM to compile.
+    """
+    whole = _stored_whole(rows)
+    flags = [v.name for v in variables if v.name in whole and v == binary(v.name)]
+    conditions = [f"shiftright({' | '.join(flags)}, 1) = 0"] if flags else []
+    conditions += [_conditions(v, v.name, v.name in whole) for v in variables if v.name not in flags]
+    return f"({all_of(conditions)})"

@@ -44,11 +44,16 @@ def per_variable(
     ``keys`` (which may include ``value``) and the aggregates.
     """
     expressions = variables.values() if isinstance(variables, Mapping) else variables
-    values = array_of(map(as_number, expressions))
+    values = array_of(expressions)
+    # Codes are grouped as the integers they are, which is quicker; the results hold doubles.
+    if rows.selectExpr(values).dtypes[0][1] != "array<int>":
+        values = array_of(map(as_number, expressions))
     long = rows.selectExpr("*", f"posexplode({values}) AS (variable_no, value)")
-    grouped = aggregate(long, ["variable_no", *keys], **aggregates)
-    name = f"{literal_array(variables)}[variable_no] AS variable"
-    return grouped.selectExpr(name, *keys, *aggregates)
+    return aggregate(long, ["variable_no", *keys], **aggregates).selectExpr(
+        f"{literal_array(variables)}[variable_no] AS variable",
+        *("double(value) AS value" if key == "value" else key for key in keys),
+        *aggregates,
+    )
 
 
 def tally(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.errors import ModelTrainingError
-from cohortwise.functions.sql import array_of, derive, literal, project
+from cohortwise.functions.sql import array_of, derive, literal, project, small_table
 from cohortwise.operators.logit import LogitSpec, fit_logits
 from cohortwise.operators.sampling import DEFAULT_SEED
 from cohortwise.operators.validation import require_both_classes, require_training_rows
@@ -61,17 +61,32 @@ class LogisticClassifier:
     parameters: Mapping[str, Any]
 
     @property
-    def probability(self) -> str:
-        """The estimate for class 1 as a SQL expression over the feature columns."""
-        terms = zip(self.features, self.means, self.scales, self.coefficients)
-        log_odds = " + ".join(
-            f"({name} - {literal(mean)}) * {literal(coefficient / scale)}"
-            for name, mean, scale, coefficient in terms
-        )
-        return f"1D / (1D + exp(-({literal(self.intercept)} + {log_odds})))"
+    def weights(self) -> list[float]:
+        """The intercept and then the coefficients, for the features as they are."""
+        slopes = [coefficient / scale for coefficient, scale in zip(self.coefficients, self.scales)]
+        centre = math.fsum(slope * mean for slope, mean in zip(slopes, self.means))
+        return [self.intercept - centre, *slopes]
 
     def score(self, rows: DataFrame, column: str = "probability") -> DataFrame:
-        return derive(rows, **{column: self.probability})
+        return derive(rows, **{column: _logistic(self.features, map(literal, self.weights))})
+
+
+def _logistic(features: Sequence[str], weights: Iterable[str]) -> str:
+    log_odds = " + ".join(f"{term} * {weight}" for term, weight in zip(["1", *features], weights))
+    return f"1D / (1D + exp(-({log_odds})))"
+
+
+def score_by_group(
+    rows: DataFrame, features: Sequence[str], group: str, models: Mapping[int, LogisticClassifier]
+) -> DataFrame:
+    """Add ``probability`` from the model of each row's ``group``; other groups are left out."""
+    weights = small_table(
+        rows.sparkSession,
+        [(key, model.weights) for key, model in models.items()],
+        f"{group} bigint, weights array<double>",
+    )
+    estimate = _logistic(features, (f"get(weights, {i})" for i in range(len(features) + 1)))
+    return derive(rows.join(F.broadcast(weights), group), probability=estimate).drop("weights")
 
 
 @dataclass(frozen=True)

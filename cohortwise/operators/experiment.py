@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import DataValidationError
-from cohortwise.functions.packing import Packing, multiset_digest
+from cohortwise.functions.digests import set_digest
+from cohortwise.functions.packing import Packing
 from cohortwise.functions.sql import aggregate, derive, literal, project
 from cohortwise.operators.categories import typical_values
 from cohortwise.operators.cells import tally
@@ -88,7 +89,7 @@ class Experiment:
     def profile_version(self) -> str:
         """A fingerprint of the rows that were split."""
         vector = ", ".join([*Packing(self.split.survey.features).key, "negatives", "positives"])
-        digest = aggregate(self.split.vectors, version=f"sha2({multiset_digest(vector)}, 256)")
+        digest = aggregate(self.split.vectors, version=f"sha2({set_digest(vector)}, 256)")
         return digest.first().version
 
     @once

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import DataValidationError
+from cohortwise.functions.matrices import as_arrays, as_matrices
 from cohortwise.functions.sql import aggregate
 from cohortwise.workspace import ship_with_tasks
 
@@ -27,7 +28,6 @@ STEP_TOLERANCE = 1e-8
 # An information matrix whose eigenvalues differ by more than this has no usable inverse.
 SINGULAR_RATIO = 1e-12
 BLOCK_ROWS = 50_000
-COUNT_COLUMNS = ["double(negatives)", "double(positives)"]
 
 
 @dataclass(frozen=True)
@@ -158,16 +158,16 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         matrix = np.hstack(parts)
-        matrix = matrix[:, np.argsort(matrix[0], kind="stable")]
+        if np.ptp(matrix[0]):
+            matrix = matrix[:, np.argsort(matrix[0], kind="stable")]
         for part in np.hsplit(matrix, np.flatnonzero(np.diff(matrix[0])) + 1):
             content = pa.compress(part[1:].tobytes(), "lz4", asbytes=True)
             row = {"sample": int(part[0, 0]), "size": part.shape[1], "content": content}
             yield pa.RecordBatch.from_pylist([row])
 
     pending = []
-    for batch in filter(len, batches):
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        pending.append(np.array(columns))
+    for matrix in as_matrices(batches):
+        pending.append(np.ascontiguousarray(matrix))
         if sum(part.shape[1] for part in pending) >= BLOCK_ROWS:
             yield from packed(pending)
             pending = []
@@ -255,9 +255,8 @@ def fit_logits(
     ``terms`` are SQL expressions, and ``sample`` numbers each row's sample. A missing value is an
     error.
     """
-    columns = [f"double({sample})", *COUNT_COLUMNS, *(f"double({term})" for term in terms)]
-    numbers = rows.selectExpr(*(f"{sql} AS column_{i}" for i, sql in enumerate(columns)))
-    blocks = numbers.mapInArrow(_pack_blocks, "sample bigint, size bigint, content binary").persist()
+    numbers = as_arrays(rows, [sample, "negatives", "positives", *terms])
+    blocks = numbers.mapInArrow(_pack_blocks, "sample bigint, size bigint, content binary").cache()
     try:
         searches = _start_searches(blocks, len(terms) + 2, list(specs.values()))
         while unfinished := [search for search in searches if not search.done]:

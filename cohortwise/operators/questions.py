@@ -1,20 +1,26 @@
 """Answering a log of probability questions against a survey, both of any size.
 
 In the packed key of a feature vector, a list of equalities is a bit mask and the bits wanted under
-it. So the vectors are projected once under each distinct mask and meet the questions in an
-equi-join. The work grows with the distinct *sets of features* asked about, not with the questions.
+it. The survey is counted under each mask and meets the questions in an equi-join, so no question
+is ever compared with a row.
+
+Nor is the survey counted once per mask. Masks that together span few cells share one *cover*, the
+union of their features. The vectors are counted under the covers, and those cells are rolled up.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import UnsupportedAnalysisError
 from cohortwise.functions.packing import PACKED, Packing
-from cohortwise.functions.rules import is_legal
 from cohortwise.functions.sql import (
     aggregate,
-    all_of,
+    array_of,
     derive,
     literal,
     literal_array,
@@ -23,68 +29,114 @@ from cohortwise.functions.sql import (
 )
 from cohortwise.operators.joins import fits_broadcast, lookup
 from cohortwise.operators.probability import probabilities
-from cohortwise.operators.requests import entered_answers, has_unknown_feature
+from cohortwise.operators.requests import (
+    has_illegal_answer,
+    has_unknown_feature,
+    with_counted_entries,
+)
 from cohortwise.operators.variants import CLEAN_VARIANTS, FULL, UNIQUE
 from cohortwise.questionnaire import Questionnaire
 from cohortwise.workspace import checkpoint, concurrently
 
+# A cover may span this many cells, so that its counts combine well before the shuffle.
+COVER_CELLS = 2**16
+# What a feature without a fixed set of answers is reckoned to add to a cover.
+OPEN_FEATURE_CELLS = 128
+
 _COUNTS = {
-    "full_negatives": "sum(negatives)",
-    "full_positives": "sum(positives)",
-    "unique_negatives": "sum(least(negatives, 1L))",
-    "unique_positives": "sum(least(positives, 1L))",
+    "full_negatives": "negatives",
+    "full_positives": "positives",
+    "unique_negatives": "least(negatives, 1L)",
+    "unique_positives": "least(positives, 1L)",
 }
+_SUMS = {name: f"sum({name})" for name in _COUNTS}
+
+
+class _Masks:
+    """Sets of features as bits: a packed feature's field, and one flag for each loose feature."""
+
+    def __init__(self, survey: Questionnaire):
+        self.survey, self.packing = survey, Packing(survey.features)
+        fields, loose = self.packing.fields, self.packing.loose
+        used = sum(field.width for field in fields.values())
+        if used + len(loose) > 63:
+            raise UnsupportedAnalysisError("The questionnaire has too many features for one mask.")
+        self.bits = {name: field.mask for name, field in fields.items()}
+        self.bits |= {name: 1 << bit for bit, name in enumerate(loose, used)}
+        self.key = ["mask", *self.packing.key]
+
+    def covers(self, masks: Iterable[int]) -> tuple[dict[int, list[int]], list[int]]:
+        """The masks under each cover, and the masks that are too wide for any.
+
+        Widest first, a mask joins the cover that it enlarges by the smallest factor.
+        """
+        levels = [
+            (self.bits[v.name], v.span[1] - v.span[0] + 1 if v.span else OPEN_FEATURE_CELLS)
+            for v in self.survey.features
+        ]
+
+        @cache
+        def cells(mask: int) -> int:
+            return math.prod(count for bits, count in levels if mask & bits)
+
+        covers: dict[int, list[int]] = {}
+        wide = []
+        for mask in sorted(masks, key=lambda mask: (-cells(mask), mask)):
+            if cells(mask) > COVER_CELLS:
+                wide.append(mask)
+                continue
+            roomy = (cover for cover in covers if cells(cover | mask) <= COVER_CELLS)
+            host = min(roomy, key=lambda cover: cells(cover | mask) / cells(cover), default=mask)
+            members = [*covers.pop(host, []), mask]
+            covers.setdefault(host | mask, []).extend(members)
+        return covers, wide
+
+    def apply(self, counted: DataFrame, masks: str) -> DataFrame:
+        """Each row once per mask in the array ``masks``, with the other features blanked."""
+        return project(
+            derive(counted, applied=f"explode(CAST({masks} AS ARRAY<BIGINT>))"),
+            *_COUNTS,
+            "applied AS mask",
+            f"{PACKED} & applied AS {PACKED}",
+            **{n: f"if(applied & {self.bits[n]}L != 0, {n}, 0D)" for n in self.packing.loose},
+        )
 
 
-def _feature_masks(packing: Packing) -> dict[str, int]:
-    """The mask bits of every feature. A loose feature gets one flag above the packed ones."""
-    used = sum(field.width for field in packing.fields.values())
-    if used + len(packing.loose) > 63:
-        raise UnsupportedAnalysisError("The questionnaire has too many features for one bit mask.")
-    masks = {name: field.mask for name, field in packing.fields.items()}
-    return masks | {name: 1 << bit for bit, name in enumerate(packing.loose, used)}
-
-
-def _as_patterns(questions: DataFrame, survey: Questionnaire, packing: Packing) -> DataFrame:
+def _as_patterns(questions: DataFrame, masks: _Masks) -> DataFrame:
     """Each question's ``mask`` and wanted key. The mask is null if no valid row can match."""
+    survey, packing = masks.survey, masks.packing
     names = survey.feature_names
-    given = {name: f"given[{position}]" for position, name in enumerate(names)}
+    answers = {name: f"counted[{place}].answer" for place, name in enumerate(names)}
     place = f"int(array_position({literal_array(names)}, entry.feature)) - 1"
-    consistent = f"forall(entries, entry -> entry.answer <=> get(answers, {place}))"
-    legal = all_of(f"NOT {given[v.name]} OR {is_legal(v)}" for v in survey.features)
-    mask = " | ".join(f"if({given[n]}, {bits}L, 0L)" for n, bits in _feature_masks(packing).items())
-    wanted = " | ".join(f"coalesce({f.encode(name)}, 0L)" for name, f in packing.fields.items())
+    consistent = f"forall(entries, entry -> entry.answer <=> get(counted, {place}).answer)"
+    mask = " | ".join(f"nvl2({answers[name]}, {bits}L, 0L)" for name, bits in masks.bits.items())
+    wanted = (f"coalesce({f.encode(answers[name])}, 0L)" for name, f in packing.fields.items())
     known_variant = one_of(f"coalesce(dataset_variant, {literal(FULL)})", CLEAN_VARIANTS)
     return project(
-        entered_answers(questions, "conditions", survey),
+        with_counted_entries(questions, "conditions", survey),
         "question_id",
         unique=f"dataset_variant <=> {literal(UNIQUE)}",
         outcome="coalesce(target_value, 1)",
         rejected=f"NOT {known_variant} OR {has_unknown_feature(survey)}",
-        possible=f"NOT rejected AND {legal} AND {consistent}",
+        possible=f"NOT rejected AND NOT {has_illegal_answer(survey)} AND {consistent}",
         mask=f"if(possible, {mask}, NULL)",
-        **{PACKED: f"if(possible, {wanted or '0L'}, 0L)"},
-        **{name: f"coalesce({name}, 0D)" for name in packing.loose},
+        **{PACKED: f"if(possible, {' | '.join(wanted) or '0L'}, 0L)"},
+        **{name: f"coalesce({answers[name]}, 0D)" for name in packing.loose},
     )
 
 
-def _count_matches(
-    vectors: DataFrame, patterns: DataFrame, masks: list[int], packing: Packing
-) -> DataFrame:
-    flags = _feature_masks(packing)
-    projected = project(
-        derive(vectors, mask=f"explode(CAST({literal_array(masks)} AS ARRAY<BIGINT>))"),
-        "negatives",
-        "positives",
-        "mask",
-        **{PACKED: f"{PACKED} & mask"},
-        **{name: f"if(mask & {flags[name]}L != 0, {name}, 0D)" for name in packing.loose},
-    )
-    key = patterns.columns
+def _count_matches(vectors: DataFrame, patterns: DataFrame, masks: _Masks) -> DataFrame:
+    """The class counts of both variants for each stored pattern that some vector matches."""
+    # There are no more masks than subsets of the features, however long the log grows.
+    covers, wide = masks.covers(patterns.select("mask").distinct().toArrow()["mask"].to_pylist())
+    cells = aggregate(masks.apply(vectors, literal_array(covers)), masks.key, **_SUMS)
+    cover_no = f"int(array_position(CAST({literal_array(covers)} AS ARRAY<BIGINT>), mask)) - 1"
+    members = f"get({array_of(map(literal_array, covers.values()))}, {cover_no})"
+    masked = masks.apply(cells, members).union(masks.apply(vectors, literal_array(wide)))
     if fits_broadcast(patterns):
-        asked_about = projected.join(patterns.hint("broadcast"), key, "left_semi")
-        return aggregate(asked_about, key, **_COUNTS)
-    return aggregate(projected, key, **_COUNTS).join(patterns, key, "left_semi")
+        asked_about = masked.join(patterns.hint("broadcast"), masks.key, "left_semi")
+        return aggregate(asked_about, masks.key, **_SUMS)
+    return aggregate(masked, masks.key, **_SUMS).join(patterns, masks.key, "left_semi")
 
 
 def answer_questions(questions: DataFrame, vectors: DataFrame, survey: Questionnaire) -> DataFrame:
@@ -92,19 +144,16 @@ def answer_questions(questions: DataFrame, vectors: DataFrame, survey: Questionn
 
     A question is ``rejected`` if it names an unknown variant or a feature that the survey lacks.
     """
-    packing = Packing(survey.features)
-    key = ["mask", *packing.key]
+    masks = _Masks(survey)
     asked, vectors = concurrently(
         questions.sparkSession,
         {
-            "asked": lambda: checkpoint(_as_patterns(questions, survey, packing).distinct()),
-            "vectors": lambda: checkpoint(vectors.select(*packing.key, "negatives", "positives")),
+            "asked": lambda: checkpoint(_as_patterns(questions, masks).distinct()),
+            "vectors": lambda: checkpoint(project(vectors, *masks.packing.key, **_COUNTS)),
         },
     ).values()
-    patterns = checkpoint(asked.where("possible").select(*key).distinct())
-    # There are no more masks than subsets of the features, however long the log grows.
-    masks = sorted(row.mask for row in patterns.select("mask").distinct().collect())
-    totals = aggregate(vectors, **_COUNTS).first()
+    patterns = checkpoint(asked.where("possible").select(*masks.key).distinct())
+    totals = aggregate(vectors, **_SUMS).first()
 
     def counts(everyone: str, with_outcome: str, source: dict[str, str]) -> dict[str, str]:
         negatives, positives = (
@@ -118,7 +167,7 @@ def answer_questions(questions: DataFrame, vectors: DataFrame, survey: Questionn
         }
 
     counted = project(
-        lookup(asked, _count_matches(vectors, patterns, masks, packing), key),
+        lookup(asked, _count_matches(vectors, patterns, masks), masks.key),
         "question_id",
         **counts("sample_size", "target_rows", {name: f"{totals[name] or 0}L" for name in _COUNTS}),
         **counts("denominator", "numerator", {name: f"coalesce({name}, 0L)" for name in _COUNTS}),

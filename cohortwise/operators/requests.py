@@ -7,16 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import DataValidationError
-from cohortwise.functions.rules import is_legal
-from cohortwise.functions.sql import (
-    all_of,
-    array_of,
-    derive,
-    literal,
-    literal_array,
-    one_of,
-    stacked,
-)
+from cohortwise.functions.rules import is_legal_for
+from cohortwise.functions.sql import derive, literal, literal_array, one_of, stacked
 from cohortwise.operators.classifiers import Classifier
 from cohortwise.operators.evaluation import DEFAULT_THRESHOLD
 from cohortwise.questionnaire import Questionnaire
@@ -24,71 +16,94 @@ from cohortwise.questionnaire import Questionnaire
 NOTICE = "A statistical estimate from survey data. It is not a medical diagnosis."
 
 
-def entered_answers(rows: DataFrame, column: str, survey: Questionnaire) -> DataFrame:
-    """Spread a list of (feature, answer) entries over one column per feature; the last one counts.
+def with_counted_entries(rows: DataFrame, column: str, survey: Questionnaire) -> DataFrame:
+    """Resolve a list of (feature, answer) entries, in which a feature's last entry counts.
 
-    Also adds ``entries`` (the list, never null) and, in feature order, the arrays ``answers`` and
-    ``given``, which tells an entry with a null answer from no entry.
+    Adds ``entries``, the list but never null, and ``counted``: in feature order, each feature's
+    last entry, or null if it has none.
     """
-    names = survey.feature_names
-    places = f"transform({literal_array(names)}, name -> int(array_position(last_first, name)))"
-    placed = derive(
+    from_end = "int(array_position(last_first, name))"
+    counted = (
+        f"transform({literal_array(survey.feature_names)}, "
+        f"name -> get(entries, size(entries) - {from_end}))"
+    )
+    listed = derive(
         rows, entries=f"coalesce({column}, array())", last_first="reverse(entries.feature)"
     )
-    # The generator keeps the optimizer from repeating the search in every expression below.
-    placed = derive(placed, places=f"explode(array({places}))")
-    return derive(
-        placed,
-        **{name: f"get(entries, size(entries) - places[{i}]).answer" for i, name in enumerate(names)},
-        given=array_of(f"places[{i}] > 0" for i in range(len(names))),
-        answers=array_of(names),
-    ).drop("last_first", "places")
+    # The generator keeps the optimizer from repeating the search wherever the result is used.
+    return derive(listed, counted=f"explode(array({counted}))").drop("last_first")
 
 
 def has_unknown_feature(survey: Questionnaire) -> str:
     return f"size(array_except(entries.feature, {literal_array(survey.feature_names)})) > 0"
 
 
+def has_illegal_answer(survey: Questionnaire) -> str:
+    legal = is_legal_for(survey.features, "entry.feature", "entry.answer")
+    return f"exists(counted, entry -> entry IS NOT NULL AND NOT {legal})"
+
+
 def check_requests(
     requests: DataFrame,
     survey: Questionnaire,
     model_names: Sequence[str] | None = None,
     check_threshold: bool = True,
 ) -> DataFrame:
-    """Add the entered answers and ``reason``, the first fault found; it is null if there is none.
+    """Add the ``counted`` entries and ``reason``, the first fault found or null if there is none.
 
     The model's name is only checked when ``model_names`` is given.
     """
-    given = {name: f"given[{position}]" for position, name in enumerate(survey.feature_names)}
-    requirements = {
-        "unknown_model": one_of("model_name", model_names) if model_names is not None else "true",
-        "unknown_feature": f"NOT {has_unknown_feature(survey)}",
-        "missing_input": all_of(given[name] for name in survey.required_inputs),
-        "invalid_value": all_of(f"NOT {given[v.name]} OR {is_legal(v)}" for v in survey.features),
+    known_model = "true" if model_names is None else one_of("model_name", model_names)
+    required = f"CAST({literal_array(survey.required_inputs)} AS ARRAY<STRING>)"
+    faults = {
+        "unknown_model": f"({known_model}) IS NOT TRUE",
+        "unknown_feature": has_unknown_feature(survey),
+        "missing_input": f"size(array_except({required}, entries.feature)) > 0",
+        "invalid_value": has_illegal_answer(survey),
+        "invalid_threshold": "threshold NOT BETWEEN 0 AND 1" if check_threshold else "false",
     }
-    if check_threshold:
-        requirements["invalid_threshold"] = "threshold IS NULL OR threshold BETWEEN 0 AND 1"
-    faults = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{why}'" for why, met in requirements.items())
-    return derive(entered_answers(requests, "inputs", survey), reason=f"CASE {faults} END")
+    branches = " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in faults.items())
+    listed = with_counted_entries(requests, "inputs", survey)
+    return derive(listed, reason=f"CASE {branches} END").drop("entries")
 
 
-def rejected_requests(checked: DataFrame, survey: Questionnaire) -> DataFrame:
+def rejected_requests(checked: DataFrame) -> DataFrame:
     """The requests with a fault, as they were logged, and their ``reason``."""
-    working_columns = [*survey.feature_names, "entries", "given", "answers"]
-    return checked.where("reason IS NOT NULL").drop(*working_columns)
+    return checked.where("reason IS NOT NULL").drop("counted")
 
 
 def completed_requests(
     checked: DataFrame, survey: Questionnaire, defaults: Mapping[str, float]
 ) -> DataFrame:
-    """The requests without a fault, with absent features set to ``defaults`` and listed."""
+    """The requests without a fault, one column per feature; absent ones are defaulted and listed."""
     names = survey.feature_names
     return derive(
         checked.where("reason IS NULL"),
-        **{name: f"coalesce({name}, {literal(defaults.get(name))})" for name in names},
-        defaulted_features=f"filter({literal_array(names)}, (name, i) -> NOT given[i])",
-        defaulted_count="size(array_remove(given, true))",
-    ).drop("entries", "answers")
+        **{
+            name: f"coalesce(counted[{place}].answer, {literal(defaults.get(name))})"
+            for place, name in enumerate(names)
+        },
+        defaulted_features=f"filter({literal_array(names)}, (name, i) -> counted[i] IS NULL)",
+        defaulted_count="size(counted) - size(array_compact(counted))",
+    ).drop("counted", "reason", "inputs")
+
+
+def completed_answers(
+    checked: DataFrame, survey: Questionnaire, defaults: Mapping[str, float]
+) -> DataFrame:
+    """The same in long form: ``request_id``, ``variable``, ``value`` and ``defaulted``."""
+    names = survey.feature_names
+    fallbacks = f"CAST({literal_array(map(defaults.get, names))} AS ARRAY<DOUBLE>)"
+    return (
+        checked.where("reason IS NULL")
+        .selectExpr("request_id", "posexplode(counted.answer) AS (place, entered)")
+        .selectExpr(
+            "request_id",
+            f"{literal_array(names)}[place] AS variable",
+            f"coalesce(entered, {fallbacks}[place]) AS value",
+            "entered IS NULL AS defaulted",
+        )
+    )
 
 
 def score_requests(completed: DataFrame, survey: Questionnaire, model: Classifier) -> DataFrame:
@@ -96,12 +111,12 @@ def score_requests(completed: DataFrame, survey: Questionnaire, model: Classifie
     if set(model.features) != set(survey.feature_names):
         differing = sorted(set(model.features) ^ set(survey.feature_names))
         raise DataValidationError(f"The model and the profile differ in the features {differing}.")
-    with_threshold = derive(completed, threshold=f"coalesce(threshold, {literal(DEFAULT_THRESHOLD)})")
+    threshold = f"coalesce(threshold, {literal(DEFAULT_THRESHOLD)})"
     return derive(
-        model.score(with_threshold),
+        model.score(derive(completed, threshold=threshold)),
         classification="int(probability >= threshold)",
         notice=literal(NOTICE),
-    ).drop("given", "reason", "inputs")
+    )
 
 
 def score_by_named_model(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from cohortwise.errors import DataValidationError, MissingColumnError
-from cohortwise.functions.rules import is_finite, is_legal, is_missing
+from cohortwise.functions.rules import is_finite, is_legal, is_legal_for, is_missing
 from cohortwise.functions.sql import (
     aggregate,
     all_of,
@@ -117,18 +117,14 @@ def check_variables(
     return totals.selectExpr(f"inline({report})")
 
 
-def _is_legal_cell(variables: Sequence[Variable]) -> str:
-    branches = " ".join(f"WHEN {literal(v.name)} THEN {is_legal(v, 'value')}" for v in variables)
-    return f"CASE variable {branches} END"
-
-
 def validation_summary(cells: DataFrame, repeats: DataFrame, survey: Questionnaire) -> DataFrame:
     """Per variant in ``repeats``: errors, which make it invalid, and warnings, which do not."""
+    legal = is_legal_for(survey.answers, "variable", "value")
     columns = aggregate(
         cells,
         [VARIANT, "variable"],
         missing="sum(if(value IS NULL, n, 0))",
-        invalid=f"sum(if(value IS NULL OR {_is_legal_cell(survey.answers)}, 0, n))",
+        invalid=f"sum(if(value IS NULL OR {legal}, 0, n))",
     )
     checked = aggregate(
         columns, [VARIANT], variables="array_sort(collect_list(struct(variable, missing, invalid)))"
@@ -156,7 +152,7 @@ def observed_codes(cells: DataFrame, variables: Sequence[Variable]) -> DataFrame
     marked = derive(
         cells,
         observed="n > 0 AND value IS NOT NULL",
-        unexpected=f"observed AND NOT {_is_legal_cell(variables)}",
+        unexpected=f"observed AND NOT {is_legal_for(variables, 'variable', 'value')}",
     )
 
     def listed(condition: str) -> str:
@@ -176,16 +172,12 @@ def observed_codes(cells: DataFrame, variables: Sequence[Variable]) -> DataFrame
 def quarantined(responses: DataFrame, survey: Questionnaire) -> DataFrame:
     """The invalid responses as they are, with the names of the columns at fault."""
     faults = array_of(
-        f"CASE WHEN {is_missing(v.name)} THEN 1 WHEN {is_legal(v)} THEN 0 ELSE 2 END"
+        f"if({is_legal(v)}, NULL, {struct_of(name=literal(v.name), missing=is_missing(v.name))})"
         for v in survey.answers
     )
-
-    def names(fault: int) -> str:
-        return f"filter({literal_array(survey.answer_names)}, (name, i) -> faults[i] = {fault})"
-
     return derive(
-        derive(invalid_responses(responses, survey), faults=faults),
-        missing_columns=f"array_join({names(1)}, ',')",
-        invalid_columns=f"array_join({names(2)}, ',')",
-        fault_count="size(array_remove(faults, 0))",
+        derive(invalid_responses(responses, survey), faults=f"array_compact({faults})"),
+        missing_columns="array_join(filter(faults, fault -> fault.missing).name, ',')",
+        invalid_columns="array_join(filter(faults, fault -> NOT fault.missing).name, ',')",
+        fault_count="size(faults)",
     ).drop("faults")

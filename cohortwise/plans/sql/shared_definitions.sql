@@ -12,16 +12,18 @@ WITH variables(variable, kind, lowest, highest, position) AS (VALUES
     ('age', 'ordinal', 1, 13, 19), ('education', 'ordinal', 1, 6, 20),
     ('income', 'ordinal', 1, 8, 21), ('diabetes_binary', 'target', 0, 1, 22)
 ),
-responses AS (
-    SELECT * REPLACE (nullif(bmi, 'nan'::DOUBLE) AS bmi,
-                      nullif(ment_hlth, 'nan'::DOUBLE) AS ment_hlth,
-                      nullif(phys_hlth, 'nan'::DOUBLE) AS phys_hlth),
-           [high_bp, high_chol, chol_check, nullif(bmi, 'nan'::DOUBLE), smoker, stroke,
-            heart_disease_or_attack, phys_activity, fruits, veggies, hvy_alcohol_consump,
-            any_healthcare, no_docbc_cost, gen_hlth, nullif(ment_hlth, 'nan'::DOUBLE),
-            nullif(phys_hlth, 'nan'::DOUBLE), diff_walk, sex, age, education, income] AS vector
+loaded AS (
+    SELECT * REPLACE (if(isnan(bmi), NULL, bmi) AS bmi,
+                      if(isnan(ment_hlth), NULL, ment_hlth) AS ment_hlth,
+                      if(isnan(phys_hlth), NULL, phys_hlth) AS phys_hlth)
     FROM survey_responses
 ),
+responses AS (
+    SELECT *, [high_bp, high_chol, chol_check, bmi, smoker, stroke, heart_disease_or_attack,
+               phys_activity, fruits, veggies, hvy_alcohol_consump, any_healthcare, no_docbc_cost,
+               gen_hlth, ment_hlth, phys_hlth, diff_walk, sex, age, education, income] AS vector
+    FROM loaded
+),
 answer_columns AS (
     SELECT * EXCLUDE (site_id, survey_year, interviewed_at, received_at, vector) FROM responses
 ),

@@ -79,5 +79,5 @@ def request_tables(
     scored = score_requests(completed_requests(checked, survey, defaults), survey, model)
     return {
         SCORED: AppendSink(scored, f"{root}/{SCORED}"),
-        REJECTED: AppendSink(rejected_requests(checked, survey), f"{root}/{REJECTED}"),
+        REJECTED: AppendSink(rejected_requests(checked), f"{root}/{REJECTED}"),
     }

@@ -2,21 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortwise.functions.sql import aggregate, derive
 from cohortwise.sources.merged_table import MergedTable
 from cohortwise.sources.releases import Release
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Keeping this metric costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_start_lock = threading.RLock()
+
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     """Poll at ``interval``, such as "1 minute"; without one, process what is there and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}.progress").trigger(**trigger).start()
+    with _start_lock:
+        return writer.option("checkpointLocation", f"{path}.progress").trigger(**trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session names a state store, streams started here keep their state off the heap.
+
+    Deduplication remembers every key for ever, which outgrows any executor's memory.
+    """
+    with _start_lock:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -28,7 +58,8 @@ class AppendSink:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         writer = self.stream.writeStream.format("parquet").option("path", self.path)
-        return _start(writer, self.path, interval)
+        with _state_on_disk(self.stream.sparkSession):
+            return _start(writer, self.path, interval)
 
     def read(self) -> DataFrame:
         return self.stream.sparkSession.read.schema(self.stream.schema).parquet(self.path)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.errors import InvalidParameterError
 
 MAX_CONCURRENT_JOBS = 16
-TASKS_PER_CORE = 4
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
@@ -71,9 +70,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes, and would merge these into too few tasks.
     """
     spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(min(max(partitions, cores), TASKS_PER_CORE * cores), *keys)
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def concurrently(
