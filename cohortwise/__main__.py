@@ -1,4 +1,4 @@
-"""Regenerate the survey's tables, reports and models from its raw responses."""
+"""Validate, analyse and model a coded survey on Spark."""
 
 from __future__ import annotations
 
@@ -6,55 +6,102 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from cohortwise.errors import CohortwiseError
+from cohortwise.errors import CohortwiseError, InvalidParameterError
 from cohortwise.operators.quality import Snapshot
 from cohortwise.operators.sampling import DEFAULT_SEED
+from cohortwise.plans import catalog
 from cohortwise.plans.exports.run_all import STEPS, run_all_exports
-from cohortwise.plans.exports.study import ExportOptions
+from cohortwise.plans.exports.study import VALIDATION, ExportOptions
 from cohortwise.session import build_session
 from cohortwise.sources.releases import Release
+from cohortwise.sources.storage import Storage
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    """Regenerate the survey's tables, reports and models from its raw responses."""
+    spark, expected = build_session(), None
+    if arguments.expect:
+        earlier = Release.open(spark, f"{arguments.expect}/{VALIDATION}", "the export")
+        expected = Snapshot(**earlier.manifest["snapshot"])
+    summary = run_all_exports(
+        spark,
+        arguments.source,
+        arguments.output_dir,
+        arguments.steps,
+        ExportOptions(arguments.strict, expected, arguments.seed),
+        arguments.csv,
+        arguments.loose_names,
+    )
+    summary.show(truncate=24)
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run one job over a data folder, and show or save its result."""
+    job = catalog.jobs().get(arguments.job)
+    if job is None:
+        raise InvalidParameterError(f"There is no job {arguments.job!r}; see `cohortwise jobs`.")
+    if arguments.output_dir and not catalog.publishes(job):
+        raise InvalidParameterError(f"{arguments.job} only returns a table; keep it with --save.")
+    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
+    spark = build_session()
+    if arguments.save and Storage(spark, arguments.save).exists(arguments.save):
+        raise InvalidParameterError(f"{arguments.save} already exists.")
+    result = job(spark, arguments.data_dir, **options)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.rows, truncate=32)
+
+
+def _jobs(_: argparse.Namespace) -> None:
+    """List the jobs and what each is for."""
+    for name, job in catalog.jobs().items():
+        print(f"{name}: {catalog.purpose(job)}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortwise", description=__doc__)
-    parser.add_argument("source", help="a data folder, or with --csv a CSV file or folder")
-    parser.add_argument("output_dir", help="where the steps publish; a rerun resumes there")
-    parser.add_argument("--steps", nargs="+", choices=list(STEPS), default=list(STEPS))
-    parser.add_argument("--csv", action="store_true", help="read CSV files instead of tables")
-    parser.add_argument(
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    export = command("export", _export)
+    export.add_argument("source", help="a data folder, or with --csv a CSV file or folder")
+    export.add_argument("output_dir", help="where the steps publish; a rerun resumes there")
+    export.add_argument("--steps", nargs="+", choices=list(STEPS), default=list(STEPS))
+    export.add_argument("--csv", action="store_true", help="read CSV files instead of tables")
+    export.add_argument(
         "--loose-names", action="store_true", help="ignore case and underscores in CSV headers"
     )
-    parser.add_argument("--strict", action="store_true", help="stop at any invalid response")
-    parser.add_argument(
+    export.add_argument("--strict", action="store_true", help="stop at any invalid response")
+    export.add_argument(
         "--expect",
         metavar="OUTPUT_DIR",
         help="stop unless the input has the counts that this earlier run recorded",
     )
-    parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    export.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    run = command("run", _run)
+    run.add_argument("job", help="a name from `cohortwise jobs`")
+    run.add_argument("data_dir", help="the folder that holds the input tables")
+    run.add_argument("--output-dir", help="where the job publishes; a stream resumes there")
+    run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+    run.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
+
+    command("jobs", _jobs)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
-    spark = build_session()
     try:
-        expected = None
-        if arguments.expect:
-            earlier = Release.open(spark, f"{arguments.expect}/validation", "cohortwise")
-            expected = Snapshot(**earlier.manifest["snapshot"])
-        summary = run_all_exports(
-            spark,
-            arguments.source,
-            arguments.output_dir,
-            arguments.steps,
-            ExportOptions(arguments.strict, expected, arguments.seed),
-            arguments.csv,
-            arguments.loose_names,
-        )
+        arguments.action(arguments)
     except CohortwiseError as error:
         print(f"cohortwise: {error}", file=sys.stderr)
         return 1
-    summary.show(truncate=24)
     return 0
 
 

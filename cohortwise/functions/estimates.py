@@ -1,7 +1,9 @@
-"""Estimates that follow from a few counts, as named SQL expressions."""
+"""Estimates that follow from a few counts or coefficients, as SQL expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from cohortwise.functions.distributions import normal_critical_value
 from cohortwise.functions.sql import literal
 
@@ -37,6 +39,12 @@ def odds_interval(log_odds: str, std_error: str, level: float = DEFAULT_LEVEL) -
     return {"ci_lower": f"exp({log_odds} - {margin})", "ci_upper": f"exp({log_odds} + {margin})"}
 
 
+def logistic_probability(terms: Iterable[str], weights: Iterable[str]) -> str:
+    """A logistic model's estimate; ``weights`` has the intercept and then one for each term."""
+    log_odds = " + ".join(f"{term} * {weight}" for term, weight in zip(["1", *terms], weights))
+    return f"1D / (1D + exp(-({log_odds})))"
+
+
 def confusion_metrics() -> dict[str, str]:
     """The rates that follow from the four confusion counts; 0 where a denominator is."""
     right = "true_positives + true_negatives"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.sql import array_of
+from cohortwise.functions.sql import aggregate, array_of
 from cohortwise.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,3 +22,18 @@ def as_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Each batch of `as_arrays` as a matrix with one row per expression; null becomes NaN."""
     for batch in filter(len, batches):
         yield batch["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T
+
+
+def cross_products(rows: DataFrame, terms: Sequence[str], weight: str) -> np.ndarray:
+    """The weighted sum over all rows of the product of every two terms."""
+    size = len(terms)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for matrix in as_matrices(batches):
+            total += (matrix[1:] * matrix[0]) @ matrix[1:].T
+        yield pa.record_batch({"place": np.arange(total.size), "amount": total.ravel()})
+
+    parts = as_arrays(rows, [weight, *terms]).mapInArrow(partial_sums, "place long, amount double")
+    sums = aggregate(parts, ["place"], amount="sum(amount)").toArrow().sort_by("place")
+    return sums["amount"].to_numpy().reshape(size, size)

@@ -94,5 +94,6 @@ def all_legal(rows: DataFrame, variables: Sequence[Variable]) -> str:
     whole = _stored_whole(rows)
     flags = [v.name for v in variables if v.name in whole and v == binary(v.name)]
     conditions = [f"shiftright({' | '.join(flags)}, 1) = 0"] if flags else []
-    conditions += [_conditions(v, v.name, v.name in whole) for v in variables if v.name not in flags]
+    others = [v for v in variables if v.name not in flags]
+    conditions += [_conditions(v, v.name, v.name in whole) for v in others]
     return f"({all_of(conditions)})"

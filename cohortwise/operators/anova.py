@@ -1,4 +1,4 @@
-"""One-way analysis of variance across the bands of an ordinal feature, and its Tukey follow-up."""
+"""One-way analysis of variance across the bands of an ordinal feature, and its follow-ups."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from cohortwise.functions.rules import as_number
 from cohortwise.functions.sql import aggregate, array_of, derive, literal, over, project, struct_of
 from cohortwise.functions.studentized_range import studentized_range_p_value
 from cohortwise.operators.cells import per_variable
-from cohortwise.operators.hypothesis import SIGNIFICANCE
+from cohortwise.operators.hypothesis import SIGNIFICANCE, adjust_p_values, welch_test
 
 ANALYSIS = ["numeric_feature", "grouping_feature"]
 
@@ -63,20 +63,51 @@ def one_way_anova(groups: DataFrame) -> DataFrame:
     )
 
 
+def _with_higher_bands(groups: DataFrame) -> DataFrame:
+    """Each band once per higher band, as ``other``; the questionnaire bounds how many there are."""
+    later = over(ANALYSIS, "code", "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
+    listed = derive(groups, higher=f"collect_list(struct(code, n, mean, variance)) {later}")
+    return derive(listed, other="explode(higher)")
+
+
+def pairwise_welch(groups: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
+    """Welch's test of every two bands, with false discoveries controlled over all the tests."""
+    pair = ["grouping_feature", "code_a", "code_b"]
+    lower, higher = "0, n, mean, variance", "1, other.n, other.mean, other.variance"
+    moments = _with_higher_bands(groups).selectExpr(
+        "numeric_feature AS variable",
+        "grouping_feature",
+        "code AS code_a",
+        "other.code AS code_b",
+        "double(NULL) AS skew",
+        f"stack(2, {lower}, {higher}) AS (target, n, mean, variance)",
+    )
+    tests = welch_test(moments, pair).selectExpr(
+        "variable AS numeric_feature",
+        *pair,
+        "n_0 AS n_a",
+        "n_1 AS n_b",
+        "mean_difference",
+        "t_statistic",
+        "dof",
+        "cohens_d",
+        "p_value",
+    )
+    return adjust_p_values(tests, alpha=alpha).select(*tests.columns, "p_adjusted", "reject")
+
+
 def tukey_comparisons(groups: DataFrame, alpha: float = SIGNIFICANCE) -> DataFrame:
-    """Tukey-Kramer comparison of every two bands; the questionnaire bounds how many there are."""
+    """Tukey-Kramer comparison of every two bands, which assumes that their variances are equal."""
     bands = over(ANALYSIS)
-    later = over(ANALYSIS, "code", "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
     pooled = derive(
         groups,
         group_count=f"count(*) {bands}",
         dof=f"sum(n - 1) {bands}",
         ss_within=f"{_SS_WITHIN} {bands}",
-        higher_bands=f"collect_list(struct(code, n, mean)) {later}",
     )
     std_error = "sqrt(try_divide(ss_within, dof) / 2 * (1 / n + 1 / other.n))"
     pairs = project(
-        derive(pooled, other="explode(higher_bands)"),
+        _with_higher_bands(pooled),
         *ANALYSIS,
         "group_count",
         "dof",

@@ -26,7 +26,12 @@ def category_shares(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     merged = aggregate(cells.repartition(*keys), [*keys, "value"], n="sum(n)", label="max(label)")
     sized = derive(merged, group_size=f"sum(n) {over(keys)}")
     return project(
-        sized, *keys, **_NAMES, n="n", percentage=percent("n", "group_size"), group_size="group_size"
+        sized,
+        *keys,
+        **_NAMES,
+        n="n",
+        percentage=percent("n", "group_size"),
+        group_size="group_size",
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.errors import ModelTrainingError
+from cohortwise.functions.estimates import logistic_probability
 from cohortwise.functions.sql import array_of, derive, literal, project, small_table
 from cohortwise.operators.logit import LogitSpec, fit_logits
 from cohortwise.operators.sampling import DEFAULT_SEED
@@ -68,12 +69,8 @@ class LogisticClassifier:
         return [self.intercept - centre, *slopes]
 
     def score(self, rows: DataFrame, column: str = "probability") -> DataFrame:
-        return derive(rows, **{column: _logistic(self.features, map(literal, self.weights))})
-
-
-def _logistic(features: Sequence[str], weights: Iterable[str]) -> str:
-    log_odds = " + ".join(f"{term} * {weight}" for term, weight in zip(["1", *features], weights))
-    return f"1D / (1D + exp(-({log_odds})))"
+        estimate = logistic_probability(self.features, map(literal, self.weights))
+        return derive(rows, **{column: estimate})
 
 
 def score_by_group(
@@ -85,7 +82,8 @@ def score_by_group(
         [(key, model.weights) for key, model in models.items()],
         f"{group} bigint, weights array<double>",
     )
-    estimate = _logistic(features, (f"get(weights, {i})" for i in range(len(features) + 1)))
+    own_weights = (f"get(weights, {place})" for place in range(len(features) + 1))
+    estimate = logistic_probability(features, own_weights)
     return derive(rows.join(F.broadcast(weights), group), probability=estimate).drop("weights")
 
 

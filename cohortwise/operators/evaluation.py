@@ -218,6 +218,30 @@ def threshold_table(
     )
 
 
+def net_benefit(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The decision curve (Vickers and Elkin, 2006) of a `threshold_table`.
+
+    Choosing a threshold says what a false alarm costs in found positives. ``net_benefit`` is the
+    found positives per row after that cost, and ``advantage`` its lead over the better of flagging
+    everyone and flagging no one.
+    """
+
+    def benefit(found: str, false_alarms: str) -> str:
+        return f"({found} - ({false_alarms}) * false_alarm_cost) / ({' + '.join(CONFUSION_COUNTS)})"
+
+    return project(
+        table,
+        *by,
+        "threshold",
+        false_alarm_cost="try_divide(threshold, 1 - threshold)",
+        net_benefit=benefit("true_positives", "false_positives"),
+        net_benefit_flagging_all=benefit(
+            "true_positives + false_negatives", "false_positives + true_negatives"
+        ),
+        advantage="net_benefit - greatest(net_benefit_flagging_all, 0D)",
+    )
+
+
 def at_threshold(table: DataFrame, threshold: float) -> DataFrame:
     """The rows of a `threshold_table` at one threshold, which must lie on its grid."""
     wanted = literal(require_threshold(threshold))

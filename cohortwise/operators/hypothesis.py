@@ -107,8 +107,9 @@ def chi_square_test(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     codes = "count_if(in_category > 0)"
     testable = f"{codes} > 1 AND sum(negatives) > 0 AND sum(positives) > 0"
     share = struct_of(percent=percent("positives", "in_category"), code=CATEGORY)
+    observed_code = "if(in_category > 0, value, NULL)"
     four_counts = {
-        f"{answer}_{side}": f"if({codes} = 2, {pick}({side}, if(in_category > 0, value, NULL)), NULL)"
+        f"{answer}_{side}": f"if({codes} = 2, {pick}({side}, {observed_code}), NULL)"
         for answer, pick in (("yes", "max_by"), ("no", "min_by"))
         for side in ("positives", "negatives")
     }

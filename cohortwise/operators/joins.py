@@ -31,16 +31,22 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``facts``, which has at most one row per key.
+    """Store the computed ``facts`` and join ``rows`` to them; see `lookup_stored`."""
+    return lookup_stored(rows, checkpoint(facts), keys, how)
+
+
+def lookup_stored(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to ``facts``, which has at most one row per key and is cheap to read again.
 
     The facts are measured, and broadcast if they are small. Otherwise the rows of every frequent
     key are spread over many tasks, each with its own copy of that key's facts. ``how`` is
     ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    stored = checkpoint(facts)
-    if fits_broadcast(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return salted_join(rows, facts, keys, how)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

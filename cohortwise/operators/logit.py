@@ -221,11 +221,12 @@ def _start_searches(blocks: DataFrame, width: int, specs: Sequence[LogitSpec]) -
             if fit.converged:
                 change = _unstandardise(fit.means, fit.scales)
                 weighted = change @ np.linalg.inv(fit.covariance)
-                yield 2 * number + 1, np.c_[weighted @ fit.coefficients, weighted @ change.T].ravel()
+                evidence = np.c_[weighted @ fit.coefficients, weighted @ change.T]
+                yield 2 * number + 1, evidence.ravel()
 
     sums = _add_up(blocks, width, measure)
     if not all(np.isfinite(vector).all() for vector in sums.values()):
-        raise DataValidationError("Some rows have a missing or infinite value, or an unknown class.")
+        raise DataValidationError("Some rows have a missing or infinite value, or no legal class.")
     searches = []
     for number, spec in enumerate(specs):
         search = _Search(spec, sums.get(2 * number, np.zeros(2 * width - 2)))

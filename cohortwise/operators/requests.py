@@ -22,16 +22,12 @@ def with_counted_entries(rows: DataFrame, column: str, survey: Questionnaire) ->
     Adds ``entries``, the list but never null, and ``counted``: in feature order, each feature's
     last entry, or null if it has none.
     """
-    from_end = "int(array_position(last_first, name))"
-    counted = (
-        f"transform({literal_array(survey.feature_names)}, "
-        f"name -> get(entries, size(entries) - {from_end}))"
-    )
-    listed = derive(
-        rows, entries=f"coalesce({column}, array())", last_first="reverse(entries.feature)"
-    )
-    # The generator keeps the optimizer from repeating the search wherever the result is used.
-    return derive(listed, counted=f"explode(array({counted}))").drop("last_first")
+    last_entry = "get(entries, size(entries) - int(array_position(last_first, name)))"
+    search = f"last_first -> transform({literal_array(survey.feature_names)}, name -> {last_entry})"
+    listed = derive(rows, entries=f"coalesce({column}, array())")
+    # Going through a one-element array keeps the optimizer from repeating the reversal for every
+    # feature, and the whole search wherever its result is used.
+    return derive(listed, counted=f"explode(transform(array(reverse(entries.feature)), {search}))")
 
 
 def has_unknown_feature(survey: Questionnaire) -> str:
@@ -75,7 +71,7 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 def completed_requests(
     checked: DataFrame, survey: Questionnaire, defaults: Mapping[str, float]
 ) -> DataFrame:
-    """The requests without a fault, one column per feature; absent ones are defaulted and listed."""
+    """The requests without a fault, a column per feature; absent ones are defaulted and listed."""
     names = survey.feature_names
     return derive(
         checked.where("reason IS NULL"),

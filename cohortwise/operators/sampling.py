@@ -93,7 +93,8 @@ def random_places(rows: DataFrame, ticket: str, size: int, by: Sequence[str] = (
     ``size`` is the number of rows. Tickets are uniform, so equal ranges of them are even slices.
     """
     slices = slice_count(rows, size)
-    drawn = derive(rows, ticket=ticket, **{SLICE: f"floor((ticket / pow(2, 64) + 0.5D) * {slices})"})
+    ticket_range = f"floor((ticket / pow(2, 64) + 0.5D) * {slices})"
+    drawn = derive(rows, ticket=ticket, **{SLICE: ticket_range})
     counted = Ordering(drawn, by, "ticket", sliced=slices > 1).running_sums(seen="1L").rows
     return project(counted, *rows.columns, place="seen_through - 1")
 

@@ -169,6 +169,21 @@ def observed_codes(cells: DataFrame, variables: Sequence[Variable]) -> DataFrame
     )
 
 
+def range_check(cells: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    """Per whole-number variable: why answers fall outside its range, and how many sit at an end."""
+    ends = ", ".join(f"{literal(v.name)}, {literal_array(v.span)}" for v in variables)
+    within = "value BETWEEN ends[0] AND ends[1]"
+    return aggregate(
+        derive(cells, ends=f"map({ends})[variable]"),
+        ["variable"],
+        missing_count="sum(if(value IS NULL, n, 0))",
+        out_of_range_count=f"sum(if(NOT {within}, n, 0))",
+        fractional_count=f"sum(if({within} AND value != rint(value), n, 0))",
+        at_minimum_count="sum(if(value = ends[0], n, 0))",
+        at_maximum_count="sum(if(value = ends[1], n, 0))",
+    )
+
+
 def quarantined(responses: DataFrame, survey: Questionnaire) -> DataFrame:
     """The invalid responses as they are, with the names of the columns at fault."""
     faults = array_of(

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.errors import UnsupportedAnalysisError
 from cohortwise.functions.estimates import CONFUSION_COUNTS
+from cohortwise.functions.rules import legal_answers
 from cohortwise.functions.sql import aggregate, derive, literal, one_of, project
 from cohortwise.operators import evaluation
 from cohortwise.operators.bootstrap import RESAMPLES, bootstrap_intervals
 from cohortwise.operators.evaluation import BOTH_CLASSES, METRICS, THRESHOLD_GRID, Ranking
-from cohortwise.operators.joins import lookup
+from cohortwise.operators.joins import lookup, lookup_stored
 from cohortwise.operators.leakage import SCENARIO_VARIANTS, TEST_SUBSETS, training_matches
 from cohortwise.operators.sketches import sketch_ranking_metrics
 from cohortwise.operators.splitting import TEST, TRAIN
@@ -22,6 +24,7 @@ from cohortwise.sources.tables import read_responses, read_table
 from cohortwise.workspace import output_folder
 
 EXPERIMENT = ["experiment_id"]
+SUBGROUP_FEATURES = ("sex", "age", "income")
 
 
 def _ranking(spark: SparkSession, data_dir: str) -> Ranking:
@@ -63,6 +66,14 @@ def threshold_sweep(
     )
 
 
+def decision_curve(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLD_GRID
+) -> DataFrame:
+    """Show at which thresholds each experiment's model beats flagging everyone or no one."""
+    table = evaluation.threshold_table(read_scores(spark, data_dir), EXPERIMENT, thresholds)
+    return evaluation.net_benefit(table, EXPERIMENT)
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare predicted probability with observed frequency in ten equal bins."""
     bins = evaluation.calibration_bins(read_scores(spark, data_dir), EXPERIMENT)
@@ -89,7 +100,7 @@ def seen_unseen_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate each experiment apart on feature vectors that it met in training and on the rest."""
     experiments = read_table(spark, data_dir, "experiments")
     splits = experiments.select(*EXPERIMENT, "split_name")
-    scores = lookup(read_scores(spark, data_dir), splits, EXPERIMENT, "inner")
+    scores = lookup_stored(read_scores(spark, data_dir), splits, EXPERIMENT, "inner")
     member = ["split_name", "response_id"]
     trained = read_table(spark, data_dir, "split_members").where(f"side = '{TRAIN}'")
     scored = project(scores.dropna(subset=member), *member, side=literal(TEST))
@@ -124,13 +135,38 @@ def scenario_auc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(areas, ["model_name"], **latest)
 
 
+def _scores_with(spark: SparkSession, data_dir: str, respondents: DataFrame) -> DataFrame:
+    scores = read_scores(spark, data_dir).drop("scored_at")
+    return lookup_stored(scores, respondents, ["response_id"], "inner")
+
+
+def _group_metrics(scores: DataFrame, *group: str) -> DataFrame:
+    keys = [*EXPERIMENT, *group]
+    figures = ["n", "positives", "mean_predicted", "brier_score", "recall", "roc_auc"]
+    return Ranking(scores, keys).metrics().selectExpr(*keys, *figures)
+
+
 def site_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every experiment at every site, to find where it ranks or calibrates badly."""
     sites = read_responses(spark, data_dir).select("response_id", "site_id").dropna()
-    scores = lookup(read_scores(spark, data_dir).drop("scored_at"), sites, ["response_id"], "inner")
-    keys = [*EXPERIMENT, "site_id"]
-    figures = ["n", "positives", "mean_predicted", "brier_score", "recall", "roc_auc"]
-    return Ranking(scores, keys).metrics().selectExpr(*keys, *figures)
+    return _group_metrics(_scores_with(spark, data_dir, sites), "site_id")
+
+
+def subgroup_model_metrics(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = SUBGROUP_FEATURES
+) -> DataFrame:
+    """Evaluate every experiment by sex, age and income, to find the people that it serves badly.
+
+    A score counts under each of the coded ``features`` for which its response has a legal answer.
+    """
+    variables = SURVEY.select(features).features
+    if not all(variable.allowed for variable in variables):
+        raise UnsupportedAnalysisError("Only coded features divide people into subgroups.")
+    responses = read_responses(spark, data_dir)
+    codes = project(responses, "response_id", **legal_answers(responses, variables))
+    scores = _scores_with(spark, data_dir, codes)
+    subgroups = scores.unpivot([*EXPERIMENT, "y_true", "probability"], features, "feature", "code")
+    return _group_metrics(subgroups.where("code IS NOT NULL"), "feature", "code")
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

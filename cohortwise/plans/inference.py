@@ -14,6 +14,7 @@ from cohortwise.operators.categories import two_by_two
 from cohortwise.operators.cells import tally, tally_variants, with_empty_cells, with_every_variable
 from cohortwise.operators.hypothesis import EVERYONE
 from cohortwise.operators.numeric import moments
+from cohortwise.operators.ranks import kruskal_wallis
 from cohortwise.operators.variants import (
     CLEAN_VARIANTS,
     FULL,
@@ -22,6 +23,7 @@ from cohortwise.operators.variants import (
     VARIANT_WEIGHTS,
     answer_patterns,
     tagged,
+    valid_responses,
 )
 from cohortwise.plans.inputs import read_classified, read_profiles, read_valid
 from cohortwise.questionnaire import BINARY, ORDINAL
@@ -154,6 +156,17 @@ def tukey_posthoc(spark: SparkSession, data_dir: str) -> DataFrame:
     return anova.tukey_comparisons(_band_moments(spark, data_dir))
 
 
+def pairwise_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say which bands differ without assuming equal variances, controlling false discoveries."""
+    return anova.pairwise_welch(_band_moments(spark, data_dir))
+
+
+def kruskal_wallis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat the comparisons of classes and of bands on ranks, which skewed answers cannot sway."""
+    valid = valid_responses(read_responses(spark, data_dir), SURVEY)
+    return kruskal_wallis(valid, SURVEY.numeric, [*SURVEY.of_kind(ORDINAL), SURVEY.target])
+
+
 def site_tests_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every binary feature at every site, controlling false discoveries over all the tests."""
     placed = read_valid(spark, data_dir).where("site_id IS NOT NULL")

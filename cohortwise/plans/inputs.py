@@ -28,10 +28,14 @@ def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.valid_profiles(read_responses(spark, data_dir), SURVEY)
 
 
+def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid responses' feature vectors with their class counts, stored for several passes."""
+    return checkpoint(variants.feature_vectors(read_responses(spark, data_dir), SURVEY))
+
+
 def read_unique_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature vectors of the unique variant, on which models are built."""
-    vectors = variants.feature_vectors(read_responses(spark, data_dir), SURVEY)
-    return variants.deduplicated(checkpoint(vectors))
+    return variants.deduplicated(read_vectors(spark, data_dir))
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

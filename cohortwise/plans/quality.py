@@ -12,6 +12,7 @@ from cohortwise.operators import quality, sketches, validation, variants
 from cohortwise.operators.cells import tally, tally_variants, with_every_variable
 from cohortwise.operators.numeric import ABOVE_FENCE, BELOW_FENCE, Distribution, extreme_values
 from cohortwise.operators.variants import ALL_VARIANTS, RAW, UNIQUE, VARIANT
+from cohortwise.questionnaire import DISCRETE
 from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
 from cohortwise.sources.releases import Draft
 from cohortwise.sources.tables import read_responses, read_table
@@ -35,6 +36,14 @@ def unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("variable", "variable_name")
 
 
+def health_days_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the day answers that no month allows, and those that pile up at 0 and at 30 days."""
+    names = SURVEY.of_kind(DISCRETE)
+    cells = with_every_variable(tally(read_responses(spark, data_dir), names), names)
+    report = validation.range_check(cells, [SURVEY[name] for name in names])
+    return report.withColumnRenamed("variable", "variable_name")
+
+
 def data_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

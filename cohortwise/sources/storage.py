@@ -23,6 +23,11 @@ class Storage:
         """The path with its scheme, so that it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def holds(self, folder: str, qualified_path: str) -> bool:
+        """Whether a path is ``folder`` or lies within it."""
+        root = self._system.makeQualified(self._path(folder)).toString().rstrip("/")
+        return f"{qualified_path}/".startswith(f"{root}/")
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -51,8 +51,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    if not Storage(spark, path).exists(path):
+        raise DataLoadError(f"There is no table at {path}.")
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, table_path(data_dir, name)))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +69,7 @@ def read_checked_responses(
     spark: SparkSession, path: str, survey: Questionnaire = HEALTH_SURVEY
 ) -> DataFrame:
     """Read responses with the types they were stored in, refusing absent or non-numeric answers."""
-    if not Storage(spark, path).exists(path):
-        raise DataLoadError(f"There is no table at {path}.")
-    responses = spark.read.parquet(path)
+    responses = spark.read.parquet(_existing(spark, path))
     require_numeric(responses, ["response_id", *survey.answer_names])
     return responses
 
@@ -74,7 +78,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream. Files added to its folder later become new micro-batches."""
-    path = table_path(data_dir, name)
+    path = _existing(spark, table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

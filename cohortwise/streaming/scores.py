@@ -74,10 +74,16 @@ def request_tables(
     defaults: Mapping[str, float],
     root: str,
 ) -> dict[str, AppendSink]:
-    """The scored and the rejected requests; each request is answered once despite retries."""
-    checked = check_requests(first_arrivals(requests, ["request_id"]), survey)
-    scored = score_requests(completed_requests(checked, survey, defaults), survey, model)
+    """The scored and the rejected requests; each request is answered once despite retries.
+
+    A retry meets the same fate as its original, so each table remembers only its own requests.
+    """
+    checked = check_requests(requests, survey)
+    answers = {
+        SCORED: score_requests(completed_requests(checked, survey, defaults), survey, model),
+        REJECTED: rejected_requests(checked),
+    }
     return {
-        SCORED: AppendSink(scored, f"{root}/{SCORED}"),
-        REJECTED: AppendSink(rejected_requests(checked), f"{root}/{REJECTED}"),
+        name: AppendSink(first_arrivals(rows, ["request_id"]), f"{root}/{name}")
+        for name, rows in answers.items()
     }

@@ -18,6 +18,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.errors import InvalidParameterError
+from cohortwise.sources.storage import Storage
 
 MAX_CONCURRENT_JOBS = 16
 
@@ -44,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
                 )
             folder = tempfile.mkdtemp(prefix="cohortwise-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not in_use:
+        if not (in_use and Storage(spark, folder).holds(folder, in_use)):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

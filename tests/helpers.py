@@ -162,7 +162,8 @@ def plain_classifier(train: pd.DataFrame, balanced: bool = False):
     beta = plain_logit((train[FEATURES] - means) / scales, y, weights, penalty=1.0)[0]
 
     def predict(rows: pd.DataFrame) -> np.ndarray:
-        return 1 / (1 + np.exp(-beta[0] - ((rows[FEATURES] - means) / scales).to_numpy() @ beta[1:]))
+        standardised = ((rows[FEATURES] - means) / scales).to_numpy()
+        return 1 / (1 + np.exp(-beta[0] - standardised @ beta[1:]))
 
     predict.terms = list(zip(["const", *FEATURES], [None, *means], [None, *scales], beta))
     return predict
@@ -181,7 +182,8 @@ def f_tail(f: float, above: float, below: float) -> float:
     steps = np.linspace(0, 1, 200_001)
     log_ratio = math.log(above * f / below) + 80 * steps**3
     log_beta = math.lgamma(above / 2) + math.lgamma(below / 2) - math.lgamma((above + below) / 2)
-    log_density = above / 2 * log_ratio - (above + below) / 2 * np.logaddexp(0, log_ratio) - log_beta
+    log_kernel = above / 2 * log_ratio - (above + below) / 2 * np.logaddexp(0, log_ratio)
+    log_density = log_kernel - log_beta
     tail = float(np.trapezoid(np.exp(log_density) * 240 * steps**2, steps))
     return tail if tail >= 1e-300 else 0.0
 

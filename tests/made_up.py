@@ -263,7 +263,10 @@ def awkward_files() -> list[tuple]:
     ]
     names = ["../up.csv", "a b+c%.csv", "A B+C%.csv", "回答" * 200, "_hidden", "x.gz", ""]
     names += [f"{number}.csv" for number in range(len(single))]
-    rows = [(100 - i, "same.csv", 1, START + timedelta(i // 2), t) for i, t in enumerate(redelivered)]
+    rows = [
+        (100 - i, "same.csv", 1, START + timedelta(i // 2), text)
+        for i, text in enumerate(redelivered)
+    ]
     return rows + [(200 + i, names[i], None, START, text) for i, text in enumerate(single[::-1])]
 
 

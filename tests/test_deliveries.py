@@ -66,11 +66,13 @@ class File:
         counts = dict(
             column_count=len(self.header), row_count=len(self.rows), missing_cells=self.missing
         )
-        return {"status": self.status} | (counts if self.status == "loaded" else dict.fromkeys(counts))
+        shown = counts if self.status == "loaded" else dict.fromkeys(counts)
+        return {"status": self.status} | shown
 
 
 def files_in_order(data_dir: str) -> list[File]:
-    rows = sorted(table_rows(data_dir, "survey_files"), key=lambda r: (r["received_at"], r["file_id"]))
+    rows = table_rows(data_dir, "survey_files")
+    rows.sort(key=lambda row: (row["received_at"], row["file_id"]))
     return [File(row["file_id"], row["file_name"], row["csv_text"]) for row in rows]
 
 
@@ -142,7 +144,9 @@ def test_drift_from_the_first_version(spark, data_dir):
             same_rows=len(file.rows) == len(first.rows),
             same_columns=set(file.header) == set(first.header),
             same_missing=file.missing == first.missing,
-            same_duplicates=len(file.rows) + len(first.content) == len(first.rows) + len(file.content),
+            same_duplicates=(
+                len(file.rows) - len(file.content) == len(first.rows) - len(first.content)
+            ),
             same_target_counts=file.targets == first.targets,
         )
         if first is not file:
@@ -155,7 +159,8 @@ def test_drift_from_the_first_version(spark, data_dir):
 
 def test_fingerprints_are_equal_exactly_for_equal_data(spark, data_dir):
     files = {file.file_id: file for file in loadable(data_dir)}
-    found = {row["file_id"]: row for row in rows_of(deliveries.dataset_fingerprint(spark, data_dir))}
+    stamped = rows_of(deliveries.dataset_fingerprint(spark, data_dir))
+    found = {row["file_id"]: row for row in stamped}
     assert found.keys() == files.keys()
     for file_id, row in found.items():
         equal = {other for other in files if files[other].content == files[file_id].content}
@@ -191,7 +196,8 @@ def test_rows_are_numbered_across_the_splits_of_one_large_file(spark, tmp_path,
     lines = [LINE.replace("24", str(bmi)) for bmi in range(1, 121)]
     (tmp_path / "large.csv").write_bytes("\r\n\n".join(["", HEADER, *lines]).encode())
     records = deliveries.ingest_survey_records(spark, "", csv_folder=tmp_path / "large.csv")
-    assert_same_rows(records.select("row_no", "bmi"), [dict(row_no=n, bmi=n) for n in range(1, 121)])
+    expected = [dict(row_no=n, bmi=n) for n in range(1, 121)]
+    assert_same_rows(records.select("row_no", "bmi"), expected)
 
 
 def test_an_absent_folder_is_explained(spark, tmp_path):
@@ -227,7 +233,8 @@ def test_ingesting_again_adds_only_new_names(spark, tmp_path, monkeypatch):
 
 def stored_files(output: Path) -> dict[str, tuple]:
     found = (path for path in (output / "raw" / "files").rglob("*") if path.is_file())
-    return {str(p.relative_to(output / "raw")): (p.read_bytes(), p.stat().st_mtime_ns) for p in found}
+    raw = output / "raw"
+    return {str(p.relative_to(raw)): (p.read_bytes(), p.stat().st_mtime_ns) for p in found}
 
 
 def test_landed_files_keep_their_bytes_through_a_restart(spark, awkward_dir, tmp_path, monkeypatch):

@@ -41,7 +41,11 @@ def test_distinct_profiles_by_year(spark, data_dir):
         own, so_far = rows[rows.survey_year == year], rows[rows.survey_year <= year]
         assert (row.row_count, row.cumulative_rows) == (len(own), len(so_far))
         exact = [own[ANSWERS], own[FEATURES], so_far[ANSWERS]]
-        estimates = [row.approx_profiles, row.approx_feature_vectors, row.approx_cumulative_profiles]
+        estimates = [
+            row.approx_profiles,
+            row.approx_feature_vectors,
+            row.approx_cumulative_profiles,
+        ]
         assert estimates == pytest.approx([len(part.drop_duplicates()) for part in exact], rel=0.03)
 
 
@@ -75,7 +79,9 @@ def resampled_metrics(rows: pd.DataFrame, resamples: int = 1500) -> pd.DataFrame
     positives, ranks = y.sum(axis=1), pd.DataFrame(p).rank(axis=1).to_numpy()
     return pd.DataFrame(
         dict(
-            roc_auc=((ranks * y).sum(axis=1) / positives - (positives + 1) / 2) / (1 - y).sum(axis=1),
+            roc_auc=(
+                ((ranks * y).sum(axis=1) / positives - (positives + 1) / 2) / (1 - y).sum(axis=1)
+            ),
             brier_score=((p - y) ** 2).mean(axis=1),
             accuracy=((p >= 0.5) == y).mean(axis=1),
         )

@@ -137,6 +137,43 @@ def test_analysis_of_variance_and_its_follow_up(spark, data_dir, tmp_path):
     assert (compared.reject == (compared.p_adjusted < 0.05)).all()
 
 
+def test_pairs_of_bands_with_unequal_variances(spark, data_dir):
+    rows, family = helpers.valid_frame(data_dir), []
+    for numeric, grouping in product(SURVEY.numeric, SURVEY.of_kind(ORDINAL)):
+        for (code_a, a), (code_b, b) in combinations(rows.groupby(grouping)[numeric], 2):
+            gap, error = b.mean() - a.mean(), math.hypot(a.sem(), b.sem())
+            dof = error**4 / (a.sem() ** 4 / (len(a) - 1) + b.sem() ** 4 / (len(b) - 1))
+            family.append(
+                dict(numeric_feature=numeric, grouping_feature=grouping)
+                | dict(code_a=int(code_a), code_b=int(code_b), n_a=len(a), n_b=len(b))
+                | dict(mean_difference=gap, t_statistic=gap / error, dof=dof)
+                | dict(cohens_d=gap / np.std(np.r_[a - a.mean(), b - b.mean()], ddof=2))
+                | dict(p_value=f_tail((gap / error) ** 2, 1, dof) if gap else 1.0)
+            )
+    family.sort(key=lambda test: test["p_value"])
+    scaled = [test["p_value"] * len(family) / rank for rank, test in enumerate(family, 1)]
+    expected = [
+        test | dict(p_adjusted=min(scaled[i:]), reject=min(scaled[i:]) <= 0.05)
+        for i, test in enumerate(family)
+    ]
+    assert_same_rows(inference.pairwise_welch_tests(spark, data_dir), expected, rel=1e-6)
+
+
+def test_rank_tests(spark, data_dir):
+    rows, expected = helpers.valid_frame(data_dir), []
+    for numeric, grouping in product(SURVEY.numeric, [*SURVEY.of_kind(ORDINAL), TARGET]):
+        ranks, n = rows[numeric].rank().groupby(rows[grouping]), len(rows)
+        untied = 12 / (n * (n + 1)) * (ranks.sum() ** 2 / ranks.size()).sum() - 3 * (n + 1)
+        ties = rows[numeric].value_counts()
+        h, dof = untied / (1 - (ties**3 - ties).sum() / (n**3 - n)), ranks.ngroups - 1
+        expected.append(
+            dict(numeric_feature=numeric, grouping_feature=grouping, group_count=dof + 1, n=n)
+            | dict(epsilon_squared=h / (n - 1), h_statistic=h, dof=dof)
+            | dict(p_value=chi_square_tail(h, dof))
+        )
+    assert_same_rows(inference.kruskal_wallis_tests(spark, data_dir), expected, rel=1e-6)
+
+
 def test_site_tests_control_false_discoveries(spark, data_dir):
     family = [
         dict(site_id=int(site), feature=name) | chi_square(rows, name)
@@ -180,7 +217,8 @@ def test_planned_hypotheses(spark, data_dir, tmp_path):
     assert written.summary.str.match(r"positive share from \d|mean \d.*; difference").all()
     intervals = frame_of(release.table("confidence_intervals"))
     assert intervals.method.nunique() == 3 and (intervals.ci_lower <= intervals.estimate).all()
-    assert release.table("probabilities").count() == 20 and release.table("bayes_checks").count() == 14
+    assert release.table("probabilities").count() == 20
+    assert release.table("bayes_checks").count() == 14
 
 
 def test_undefined_figures_are_null(spark, tmp_path):
@@ -196,6 +234,10 @@ def test_undefined_figures_are_null(spark, tmp_path):
     assert variance[["f_statistic", "p_value", "eta_squared"]].isna().all(axis=None)
     followed = frame_of(inference.tukey_posthoc(spark, data_dir))
     assert len(followed) == 9 and followed[["p_adjusted", "reject"]].isna().all(axis=None)
+    unpooled = frame_of(inference.pairwise_welch_tests(spark, data_dir))
+    assert len(unpooled) == 9 and unpooled[["p_adjusted", "reject"]].isna().all(axis=None)
+    ranked = frame_of(inference.kruskal_wallis_tests(spark, data_dir))
+    assert len(ranked) == 15 and ranked[["h_statistic", "p_value"]].isna().all(axis=None)
     independence = frame_of(inference.chi_square_tests(spark, data_dir), "feature")
     assert independence.drop(index="age", columns="n").isna().all(axis=None)
 
@@ -208,6 +250,8 @@ def test_undefined_figures_are_null(spark, tmp_path):
         (inference.mean_intervals, 18),
         (inference.anova_tests, 12),
         (inference.tukey_posthoc, 0),
+        (inference.pairwise_welch_tests, 0),
+        (inference.kruskal_wallis_tests, 0),
         (inference.site_tests_fdr, 0),
     ],
 )
@@ -218,7 +262,8 @@ def test_planned_rows_remain_without_any_valid_response(spark, barren_dir, query
 
 
 def evaluate(spark, expression: str, schema: str, rows: list) -> list:
-    return [row.found for row in derive(small_table(spark, rows, schema), found=expression).collect()]
+    results = derive(small_table(spark, rows, schema), found=expression)
+    return [row.found for row in results.collect()]
 
 
 def test_far_tails_keep_their_digits(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -81,11 +82,13 @@ def assert_sound_scores(scores: pd.DataFrame, data_dir: str, least_area: float)
 
 def test_random_forests_at_their_real_size(spark, medium_dir, tmp_path):
     scores = frame_of(models.random_forest_scores(spark, medium_dir, tmp_path))
-    tests = {name: assert_sound_scores(rows, medium_dir, 0.75) for name, rows in scores.groupby("weighting")}
+    by_weighting = scores.groupby("weighting")
+    tests = {name: assert_sound_scores(rows, medium_dir, 0.75) for name, rows in by_weighting}
     assert tests["none"].probability.mean() == pytest.approx(tests["none"].target.mean(), abs=0.01)
     assert tests["balanced"].probability.mean() > 0.3
     stored = open_models(spark, f"{tmp_path}/random_forests").models["none"]
-    assert (stored.model.getNumTrees, stored.parameters["maxDepth"]) == (100, TreeSettings.forest_depth)
+    assert stored.model.getNumTrees == 100
+    assert stored.parameters["maxDepth"] == TreeSettings.forest_depth
 
 
 def test_gradient_boosting_at_its_real_size(spark, medium_dir):
@@ -96,7 +99,8 @@ def test_gradient_boosting_at_its_real_size(spark, medium_dir):
 
 @pytest.mark.parametrize("query", [models.random_forest_scores, models.gradient_boosting_scores])
 def test_trees_do_not_depend_on_row_order(spark, awkward_dir, tmp_path, query):
-    reordered = made_up.write_tables(tmp_path, 5, survey_responses=made_up.awkward_responses()[::-1])
+    backwards = made_up.awkward_responses()[::-1]
+    reordered = made_up.write_tables(tmp_path, 5, survey_responses=backwards)
     first = helpers.rows_of(query(spark, awkward_dir, trees=FEW_TREES))
     assert_same_rows(query(spark, reordered, trees=FEW_TREES), first)
 
@@ -146,7 +150,8 @@ def test_the_threshold_is_chosen_on_validation_rows(spark, data_dir, tmp_path):
     rows = profiles_by_side(spark, data_dir, {"train": 1 - 0.4, "validation": 0.2, "test": 0.2})
     (_, test), (_, train), (_, validation) = rows.groupby("side")
     predict = plain_classifier(train)
-    f1 = {t: all_metrics(validation[TARGET], predict(validation), t / 100)["f1"] for t in found.index}
+    estimates = predict(validation)
+    f1 = {t: all_metrics(validation[TARGET], estimates, t / 100)["f1"] for t in found.index}
     assert list(f1) == list(range(10, 91, 5)) and found.validation_f1.to_dict() == pytest.approx(f1)
     best = max(f1, key=f1.get)
     assert list(found.index[found.chosen]) == list(found.test_f1.dropna().index) == [best]
@@ -166,7 +171,8 @@ def test_later_years(spark, data_dir):
         expected.append(
             dict(survey_year=year, train_rows=len(train), removed_rows=len(own) - len(test))
             | dict(test_rows=len(test), roc_auc=roc_area(test[TARGET], p), mean_predicted=p.mean())
-            | dict(brier_score=((p - test[TARGET]) ** 2).mean(), test_prevalence=test[TARGET].mean())
+            | dict(brier_score=((p - test[TARGET]) ** 2).mean())
+            | dict(test_prevalence=test[TARGET].mean())
         )
     assert_same_rows(model_validation.later_year_validation(spark, data_dir), expected)
 
@@ -197,6 +203,19 @@ def test_permutation_importance_finds_the_features_that_matter(spark, medium_dir
     assert (side_by_side[sorted(MODEL_NAMES)].to_numpy() == ranks.T.to_numpy()).all()
 
 
+def test_trees_split_most_on_the_features_that_drive_the_outcome(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [made_up.response(i, **made_up.random_answers(rng) | {"sex": 1}) for i in range(3000)]
+    rows += [made_up.response(-1, bmi=math.nan), made_up.response(-2, sex=9)]
+    data_dir = made_up.write_tables(tmp_path, survey_responses=rows)
+    result = models.tree_feature_importance(spark, data_dir, FEW_TREES)
+    found = frame_of(result, "model_name", "feature")
+    shares, ranks = found.importance.unstack(), found.importance_rank.unstack()
+    assert shares.shape == (2, 21) and np.allclose(shares.sum(axis=1), 1) and not shares.sex.any()
+    assert (ranks[["bmi", "gen_hlth"]] <= 2).all(axis=None)
+    assert ranks.equals(shares.rank(axis=1, ascending=False))
+
+
 @pytest.mark.parametrize("huge", [False, True])
 def test_shuffling_the_only_useful_feature_leaves_chance(spark, request, huge):
     if huge:

@@ -221,6 +221,19 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_folder_named_later_takes_over(spark, tmp_path):
+    configured = spark.conf.get("spark.checkpoint.dir")
+    elsewhere = SimpleNamespace(
+        sparkContext=spark.sparkContext, conf={"spark.checkpoint.dir": tmp_path.as_uri()}
+    )
+    workspace.shared_folder(elsewhere)
+    in_use = spark.sparkContext.getCheckpointDir()
+    workspace.shared_folder(elsewhere)
+    assert str(tmp_path) in in_use and spark.sparkContext.getCheckpointDir() == in_use
+    workspace.shared_folder(spark)
+    assert configured in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidParameterError, match="spark.checkpoint.dir"):

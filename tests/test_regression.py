@@ -15,6 +15,8 @@ from cohortwise.functions.sql import small_table
 from cohortwise.operators import regression as operators
 from cohortwise.plans import regression
 from cohortwise.plans.exports.regression import export_regression
+from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import ORDINAL
 from cohortwise.sources.releases import Release
 from tests import helpers, made_up
 from tests.helpers import FEATURES, TARGET, assert_same_rows, frame_of, plain_logit
@@ -103,6 +105,62 @@ def test_covariance_and_the_odds_by_age_that_follow(spark, data_dir):
     assert_same_rows(regression.bmi_odds_by_age(spark, data_dir), expected, rel=1e-7)
 
 
+def banded_estimates(rows: pd.DataFrame) -> list[dict]:
+    """The fit with one indicator per band; equal steps mean that neighbouring slopes agree."""
+    ordinals = SURVEY.of_kind(ORDINAL)
+    design = pd.get_dummies(rows[FEATURES], columns=ordinals, drop_first=True, dtype=float)
+    beta, covariance, _ = plain_logit(design, rows[TARGET])
+    estimates = []
+    for feature in ordinals:
+        codes = np.unique(rows[feature])
+        places = [1 + design.columns.get_loc(f"{feature}_{code}") for code in codes[1:]]
+        slopes = np.diff(np.eye(len(codes))[:, 1:], axis=0) / np.diff(codes)[:, None]
+        bends = np.diff(slopes, axis=0)
+        found, spread = bends @ beta[places], bends @ covariance[np.ix_(places, places)] @ bends.T
+        statistic = found @ np.linalg.solve(spread, found)
+        for code, place in zip(codes[1:], places):
+            limits = wald(beta[place], math.sqrt(covariance[place, place]))
+            estimates.append(
+                dict(feature=feature, code=int(code), base_code=int(codes[0]))
+                | {name: limits[name] for name in ("odds_ratio", "ci_lower", "ci_upper")}
+                | dict(nonlinearity_chi_square=statistic, nonlinearity_dof=len(bends))
+                | dict(nonlinearity_p_value=helpers.chi_square_tail(statistic, len(bends)))
+            )
+    return estimates
+
+
+def test_bands_as_categories(spark, data_dir):
+    found = regression.ordinal_band_odds_ratios(spark, data_dir)
+    expected = banded_estimates(helpers.valid_frame(data_dir))
+    assert_same_rows(found.drop("linear_odds_ratio"), expected, rel=1e-6)
+    for _, bands in frame_of(found).groupby("feature"):
+        assert np.ptp(np.log(bands.linear_odds_ratio) / (bands.code - bands.base_code)) < 1e-12
+
+
+def test_bands_with_a_single_class_do_not_stop_the_others(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [made_up.response(i, **made_up.random_answers(rng)) for i in range(1500)]
+    rows = [row | {TARGET: 0} if row["age"] in (1, 5) else row for row in rows]
+    data_dir = made_up.write_tables(tmp_path, survey_responses=rows)
+    found = regression.ordinal_band_odds_ratios(spark, data_dir).drop("linear_odds_ratio")
+    expected = banded_estimates(helpers.valid_frame(data_dir).query("age not in (1, 5)"))
+    assert_same_rows(found, expected, rel=1e-6)
+
+
+def test_errors_that_allow_for_true_copies(spark, data_dir):
+    rows = helpers.valid_frame(data_dir)
+    beta, covariance, _ = plain_logit(rows[FEATURES], rows[TARGET])
+    design = rows[FEATURES].assign(const=1.0)[TERMS[:-1]]
+    row_scores = design.mul(rows[TARGET] - 1 / (1 + np.exp(-design @ beta)), axis=0)
+    clusters = row_scores.groupby(rows.groupby(helpers.ANSWERS).ngroup()).sum().to_numpy()
+    errors = np.linalg.norm(clusters @ covariance, axis=0)
+    expected = [
+        dict(feature=name, std_error=error, error_inflation=error / plain) | wald(slope, error)
+        for name, slope, error, plain in zip(TERMS, beta, errors, np.sqrt(np.diag(covariance)))
+    ]
+    assert_same_rows(regression.repeat_robust_odds_ratios(spark, data_dir), expected[1:], rel=1e-6)
+
+
 def test_site_regressions(spark, data_dir):
     terms, expected = ["const", "bmi", "age", "bmi:age"], []
     for site, rows in helpers.valid_frame(data_dir).groupby("site_id"):
@@ -159,7 +217,8 @@ def test_a_saturated_model_and_what_it_may_be_compared_with(spark):
     ).values()
     assert np.exp(saturated.coefficients) == pytest.approx([1 / 3, 3, 1.5, 4])
     assert saturated.std_errors[1] ** 2 == pytest.approx(1 / 30 + 1 / 10 + 1 / 20 + 1 / 20)
-    for other in (replace(saturated, target="z"), replace(saturated, dataset_variant="x"), baseline):
+    unrelated = [replace(saturated, target="z"), replace(saturated, dataset_variant="x")]
+    for other in (*unrelated, baseline):
         with pytest.raises(InvalidParameterError):
             operators.compare_regressions(spark, baseline, other)
     with pytest.raises(InvalidParameterError):

@@ -34,7 +34,7 @@ UNSCORED = dict(defaulted_count=None, probability=None, classification=None)
 def answered_by_hand(data_dir: str, train: pd.DataFrame) -> list[tuple[dict, str, dict]]:
     """Each request with its first fault, or "scored", and the logistic classifier's answer."""
     predict = plain_classifier(train)
-    defaults = {n: train[n].median() if n in SURVEY.numeric else train[n].mode()[0] for n in FEATURES}
+    defaults = dict(train[FEATURES].mode().iloc[0]) | dict(train[SURVEY.numeric].median())
     results = []
     for request in {r["request_id"]: r for r in table_rows(data_dir, "profile_requests")}.values():
         given = dict(entry.values() if entry else (None, None) for entry in request["inputs"] or [])
