@@ -14,7 +14,7 @@ from cohortwise.plans.exports.run_all import STEPS, run_all_exports
 from cohortwise.plans.exports.study import VALIDATION, ExportOptions
 from cohortwise.session import build_session
 from cohortwise.sources.releases import Release
-from cohortwise.sources.storage import Storage
+from cohortwise.storage import Storage
 
 
 def _export(arguments: argparse.Namespace) -> None:

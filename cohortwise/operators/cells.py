@@ -35,6 +35,10 @@ CATEGORY = (
 )
 
 
+def expressions_of(variables: Variables) -> list[str]:
+    return list(variables.values() if isinstance(variables, Mapping) else variables)
+
+
 def per_variable(
     rows: DataFrame, variables: Variables, keys: Sequence[str], **aggregates: str
 ) -> DataFrame:
@@ -43,7 +47,7 @@ def per_variable(
     ``variables`` lists columns, or maps names to expressions. The result has ``variable``, the
     ``keys`` (which may include ``value``) and the aggregates.
     """
-    expressions = variables.values() if isinstance(variables, Mapping) else variables
+    expressions = expressions_of(variables)
     values = array_of(expressions)
     # Codes are grouped as the integers they are, which is quicker; the results hold doubles.
     if rows.selectExpr(values).dtypes[0][1] != "array<int>":

@@ -1,20 +1,29 @@
-"""Looking at one feature of any table, with the method that suits its kind."""
+"""Looking at any table: whether it is sound, and one feature by the method that suits it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from cohortwise.errors import DataValidationError, InvalidParameterError
 from cohortwise.functions.estimates import DEFAULT_LEVEL
-from cohortwise.functions.rules import as_number, is_finite, is_missing, missing_as_null
-from cohortwise.functions.sql import aggregate, derive, project
+from cohortwise.functions.rules import all_legal, as_number, is_finite, is_missing, missing_as_null
+from cohortwise.functions.sql import aggregate, derive, literal_array, project
 from cohortwise.operators import categories, hypothesis
-from cohortwise.operators.cells import documented_codes, legal_codes, tally, with_empty_cells
+from cohortwise.operators.cells import (
+    documented_codes,
+    legal_codes,
+    only,
+    tally,
+    tally_variants,
+    with_empty_cells,
+)
 from cohortwise.operators.numeric import Distribution, moments
-from cohortwise.operators.validation import require_numeric
-from cohortwise.operators.variants import CLEAN_VARIANTS, FULL, tagged
+from cohortwise.operators.quality import Snapshot, dataset_facts, repeat_counts
+from cohortwise.operators.validation import require_numeric, validation_summary
+from cohortwise.operators.variants import CLEAN_VARIANTS, FULL, RAW, tagged
 from cohortwise.questionnaire import Questionnaire
 from cohortwise.workspace import checkpoint
 
@@ -34,6 +43,33 @@ def _checked(rows: DataFrame, survey: Questionnaire, feature: str) -> DataFrame:
     return narrow
 
 
+def validate_table(
+    rows: DataFrame, survey: Questionnaire, expected: Snapshot | None = None
+) -> DataFrame:
+    """One row of ``errors``, which decide ``is_valid``, and ``warnings``, which do not.
+
+    The table should have exactly the survey's answer columns. Faults in the schema are reported
+    like those in the values, and drift from the ``expected`` counts is only a warning.
+    """
+    names = survey.answer_names
+    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    faults = [f"{name}: absent" for name in names if name not in rows.columns]
+    faults += [f"{name}: not in the survey" for name in rows.columns if name not in names]
+    faults += [f"{name}: not numeric" for name in names if name in set(rows.columns) - numeric]
+    answers = {name: as_number(name if name in numeric else "NULL") for name in names}
+    counted = aggregate(project(rows, **answers), names, copies="count(*)")
+    patterns = checkpoint(derive(counted, is_valid=f"{all_legal(counted, survey.answers)} IS TRUE"))
+    drift = dataset_facts(patterns, survey).snapshot.drift_from(expected) if expected else []
+    cells = only(tally_variants(patterns, names, variants=[RAW]), numeric)
+    report = validation_summary(cells, repeat_counts(patterns, survey, [RAW]), survey)
+    noted = derive(
+        report,
+        errors=f"concat(CAST({literal_array(faults)} AS ARRAY<STRING>), coalesce(errors, array()))",
+        warnings=f"concat(warnings, CAST({literal_array(drift)} AS ARRAY<STRING>))",
+    )
+    return derive(noted, is_valid="size(errors) = 0")
+
+
 def analysis_table(
     rows: DataFrame,
     survey: Questionnaire,

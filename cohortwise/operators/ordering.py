@@ -21,6 +21,7 @@ from cohortwise.workspace import checkpoint, shuffle_partitions
 
 ROWS_PER_SLICE = 250_000
 SLICES_PER_SHUFFLE_PARTITION = 8
+PROBES_PER_SLICE = 32
 SLICE = "value_slice"
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -34,6 +35,13 @@ def slice_count(rows: DataFrame, size: int) -> int:
     return max(1, min(math.ceil(size / ROWS_PER_SLICE), SLICES_PER_SHUFFLE_PARTITION * partitions))
 
 
+def _cut_points(values: DataFrame, size: int, slices: int) -> list[float]:
+    """At least one finite cut, placed by a few probes per slice as in a range partitioning."""
+    probes = values.sample(min(1.0, PROBES_PER_SLICE * slices / size), seed=0).toArrow()[0]
+    ordered = sorted(filter(math.isfinite, probes.to_pylist())) or [0]
+    return sorted({float(ordered[len(ordered) * step // slices]) for step in range(1, slices)})
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Rows ordered by a numeric column within groups.
@@ -58,12 +66,11 @@ class Ordering:
         cuts fall.
         """
         stored = checkpoint(rows)
-        slices = slice_count(stored, stored.count())
+        size = stored.count()
+        slices = slice_count(stored, size)
         if slices == 1:
             return cls(stored, keys, value, descending)
-        shares = [step / slices for step in range(1, slices)]
-        cuts = filter(math.isfinite, stored.approxQuantile(value, shares, 0.25 / slices))
-        edges = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+        edges = [-math.inf, *_cut_points(stored.select(value), size, slices), math.inf]
         slicer = Bucketizer(splits=edges, inputCol=value, outputCol=SLICE)
         return cls(slicer.transform(stored), keys, value, descending, sliced=True)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.functions.sql import project
 from cohortwise.operators import deliveries
 from cohortwise.operators.variants import RAW
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources import raw_folder, raw_table
 from cohortwise.sources.csv_files import FILE_COLUMNS, CsvFiles, DeliveredFiles, FolderFiles
 from cohortwise.sources.releases import Draft
@@ -50,8 +50,8 @@ def ingest_survey_records(
 ) -> DataFrame:
     """Add the records of each file name's first sound delivery to the raw table, and return it."""
     root = f"{output_folder(spark, output_dir)}/records"
-    release = raw_table.ingest(spark, _files(spark, data_dir, csv_folder), SURVEY, root)
-    return release.table(RAW).selectExpr("file_id", "row_no", *SURVEY.answer_names, "is_valid")
+    release = raw_table.ingest(spark, _files(spark, data_dir, csv_folder), HEALTH_SURVEY, root)
+    return release.table(RAW).select("file_id", "row_no", *HEALTH_SURVEY.answer_names, "is_valid")
 
 
 def validate_survey_files(
@@ -61,10 +61,10 @@ def validate_survey_files(
 
     Repeated rows and a single class are warnings: they are reported but leave a file valid.
     """
-    profiles = deliveries.file_profiles(_files(spark, data_dir, csv_folder), SURVEY)
+    profiles = deliveries.file_profiles(_files(spark, data_dir, csv_folder), HEALTH_SURVEY)
     root = f"{output_folder(spark, output_dir)}/file_validation"
     draft = Draft(spark, root, "validate_survey_files")
-    report = draft.write("reports", deliveries.validation_report(profiles, SURVEY), "json")
+    report = draft.write("reports", deliveries.validation_report(profiles, HEALTH_SURVEY), "json")
     draft.publish()
     return report
 
@@ -72,7 +72,7 @@ def validate_survey_files(
 def reference_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every redelivered file with its first version, to tell a re-export from new data."""
     delivered = read_table(spark, data_dir, "survey_files")
-    profiles = deliveries.file_profiles(DeliveredFiles(delivered), SURVEY)
+    profiles = deliveries.file_profiles(DeliveredFiles(delivered), HEALTH_SURVEY)
     digests = project(delivered, "file_id", sha256="sha2(csv_text, 256)")
     return deliveries.redelivery_drift(profiles.join(digests, "file_id"))
 

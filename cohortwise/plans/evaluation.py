@@ -18,7 +18,7 @@ from cohortwise.operators.leakage import SCENARIO_VARIANTS, TEST_SUBSETS, traini
 from cohortwise.operators.sketches import sketch_ranking_metrics
 from cohortwise.operators.splitting import TEST, TRAIN
 from cohortwise.plans.inputs import read_scores
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.releases import Draft, Release
 from cohortwise.sources.tables import read_responses, read_table
 from cohortwise.workspace import output_folder
@@ -104,7 +104,8 @@ def seen_unseen_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     member = ["split_name", "response_id"]
     trained = read_table(spark, data_dir, "split_members").where(f"side = '{TRAIN}'")
     scored = project(scores.dropna(subset=member), *member, side=literal(TEST))
-    matches = training_matches(trained.unionByName(scored), read_responses(spark, data_dir), SURVEY)
+    responses = read_responses(spark, data_dir)
+    matches = training_matches(trained.unionByName(scored), responses, HEALTH_SURVEY)
     seen = matches.where("seen_in_training").select(*member, "seen_in_training")
     subsets = derive(lookup(scores, seen, member), test_subset=f"explode({TEST_SUBSETS})")
     metrics = Ranking(subsets, [*EXPERIMENT, "test_subset"]).metrics().where(BOTH_CLASSES)
@@ -159,7 +160,7 @@ def subgroup_model_metrics(
 
     A score counts under each of the coded ``features`` for which its response has a legal answer.
     """
-    variables = SURVEY.select(features).features
+    variables = HEALTH_SURVEY.select(features).features
     if not all(variable.allowed for variable in variables):
         raise UnsupportedAnalysisError("Only coded features divide people into subgroups.")
     responses = read_responses(spark, data_dir)

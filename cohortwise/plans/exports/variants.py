@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators.variants import FULL, UNIQUE, tagged, valid_responses, variant_sizes
 from cohortwise.plans.exports.study import ExportOptions, Study
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 
 
 def prepare_dataset_variants(
@@ -17,13 +17,13 @@ def prepare_dataset_variants(
 ) -> DataFrame:
     """Validate the responses, publish both clean variants, and say how many rows each step lost."""
     study = Study.of_tables(spark, data_dir, output_dir, options)
-    unique = study.profiles.selectExpr("response_id", "copies", *SURVEY.answer_names)
+    unique = study.profiles.selectExpr("response_id", "copies", *HEALTH_SURVEY.answer_names)
     draft = study.draft("variants", "prepare_dataset_variants")
     draft.write_all(
         {
-            FULL: tagged(valid_responses(study.responses, SURVEY), FULL),
+            FULL: tagged(valid_responses(study.responses, HEALTH_SURVEY), FULL),
             UNIQUE: tagged(unique, UNIQUE),
-            "sizes": variant_sizes(study.patterns, SURVEY),
+            "sizes": variant_sizes(study.patterns, HEALTH_SURVEY),
         }
     )
     facts = study.facts

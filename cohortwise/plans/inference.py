@@ -26,12 +26,12 @@ from cohortwise.operators.variants import (
     valid_responses,
 )
 from cohortwise.plans.inputs import read_classified, read_profiles, read_valid
-from cohortwise.questionnaire import BINARY, ORDINAL
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import BINARY, HEALTH_SURVEY, ORDINAL
 from cohortwise.sources.releases import Draft
 from cohortwise.sources.tables import read_responses
 from cohortwise.workspace import output_folder
 
+BANDED_FEATURES = HEALTH_SURVEY.of_kind(ORDINAL)
 # The variables whose values have an order worth ranking.
 RANKED_VARIABLES = (
     "bmi",
@@ -46,17 +46,17 @@ RANKED_VARIABLES = (
 
 
 def _legal(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    return legal_answers(rows, (SURVEY[name] for name in names))
+    return legal_answers(rows, (HEALTH_SURVEY[name] for name in names))
 
 
 def _legal_class_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the coded features by class, in which an illegal answer counts as missing."""
     rows = read_classified(spark, data_dir)
-    return tally(rows, _legal(rows, SURVEY.coded), ["target"])
+    return tally(rows, _legal(rows, HEALTH_SURVEY.coded), ["target"])
 
 
 def variant_share_intervals(profiles: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
-    cells = tally_variants(profiles, hypothesis.with_everyone(SURVEY.coded), ["target"])
+    cells = tally_variants(profiles, hypothesis.with_everyone(HEALTH_SURVEY.coded), ["target"])
     return hypothesis.share_intervals(cells, [VARIANT], level)
 
 
@@ -67,15 +67,16 @@ def share_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_L
 
 def mean_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
     """Give limits for the class means of each numeric answer, and for their difference."""
-    full = tagged(moments(read_valid(spark, data_dir), SURVEY.numeric, ["target"]), FULL)
-    unique = tagged(moments(read_profiles(spark, data_dir), SURVEY.numeric, ["target"]), UNIQUE)
-    both = with_every_variable(full.union(unique), SURVEY.numeric, dataset_variant=CLEAN_VARIANTS)
+    names = HEALTH_SURVEY.numeric
+    full = tagged(moments(read_valid(spark, data_dir), names, ["target"]), FULL)
+    unique = tagged(moments(read_profiles(spark, data_dir), names, ["target"]), UNIQUE)
+    both = with_every_variable(full.union(unique), names, dataset_variant=CLEAN_VARIANTS)
     return hypothesis.mean_intervals(both, [VARIANT], level)
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-correlate the ordered variables in all three variants, using every legal pair."""
-    patterns = answer_patterns(read_responses(spark, data_dir), SURVEY)
+    patterns = answer_patterns(read_responses(spark, data_dir), HEALTH_SURVEY)
     values = _legal(patterns, RANKED_VARIABLES)
     return correlation.spearman_matrix(patterns, values, VARIANT_WEIGHTS)
 
@@ -83,7 +84,7 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all answers linearly, each pair over the responses in which both are legal."""
     responses = read_responses(spark, data_dir)
-    return correlation.pearson_matrix(responses, _legal(responses, SURVEY.answer_names))
+    return correlation.pearson_matrix(responses, _legal(responses, HEALTH_SURVEY.answer_names))
 
 
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every coded feature for independence from the outcome, with Cramér's V."""
-    cells = with_every_variable(_legal_class_cells(spark, data_dir), SURVEY.coded)
+    cells = with_every_variable(_legal_class_cells(spark, data_dir), HEALTH_SURVEY.coded)
     return hypothesis.chi_square_test(cells).selectExpr(
         "variable AS feature", "n", "chi_square", "dof", "p_value", "cramers_v", "small_cells"
     )
@@ -101,7 +102,7 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crude_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each binary feature's unadjusted odds ratio, overall and within each age band."""
-    names = SURVEY.of_kind(BINARY)
+    names = HEALTH_SURVEY.of_kind(BINARY)
     cells = tally(read_valid(spark, data_dir), names, ["age", "target"])
     banded = derive(cells, age_band=f"explode(array(string(age), '{EVERYONE}'))")
     tables = two_by_two(with_every_variable(banded, names, age_band=[EVERYONE]), ["age_band"])
@@ -119,8 +120,8 @@ def crude_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the classes differ in each numeric answer, and warn of strong skew."""
     rows = read_classified(spark, data_dir)
-    by_class = moments(rows, _legal(rows, SURVEY.numeric), ["target"])
-    return hypothesis.welch_test(with_every_variable(by_class, SURVEY.numeric)).selectExpr(
+    by_class = moments(rows, _legal(rows, HEALTH_SURVEY.numeric), ["target"])
+    return hypothesis.welch_test(with_every_variable(by_class, HEALTH_SURVEY.numeric)).selectExpr(
         "variable AS feature",
         *(f"{figure}_{target}" for figure in ("n", "mean", "std", "skew") for target in (1, 0)),
         "mean_difference",
@@ -135,7 +136,7 @@ def welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _band_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anova.group_moments(read_valid(spark, data_dir), SURVEY.numeric, SURVEY.of_kind(ORDINAL))
+    return anova.group_moments(read_valid(spark, data_dir), HEALTH_SURVEY.numeric, BANDED_FEATURES)
 
 
 def anova_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -146,7 +147,7 @@ def anova_tests(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     draft = Draft(spark, f"{output_folder(spark, output_dir)}/anova", "anova_tests")
     groups = draft.write("groups", tagged(_band_moments(spark, data_dir), FULL), "csv")
     draft.publish()
-    analyses = [(name, bands) for name in SURVEY.numeric for bands in SURVEY.of_kind(ORDINAL)]
+    analyses = [(name, bands) for name in HEALTH_SURVEY.numeric for bands in BANDED_FEATURES]
     planned = small_table(spark, analyses, "numeric_feature string, grouping_feature string")
     return anova.one_way_anova(with_empty_cells(groups, planned))
 
@@ -163,14 +164,14 @@ def pairwise_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kruskal_wallis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the comparisons of classes and of bands on ranks, which skewed answers cannot sway."""
-    valid = valid_responses(read_responses(spark, data_dir), SURVEY)
-    return kruskal_wallis(valid, SURVEY.numeric, [*SURVEY.of_kind(ORDINAL), SURVEY.target])
+    valid = valid_responses(read_responses(spark, data_dir), HEALTH_SURVEY)
+    return kruskal_wallis(valid, HEALTH_SURVEY.numeric, [*BANDED_FEATURES, HEALTH_SURVEY.target])
 
 
 def site_tests_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every binary feature at every site, controlling false discoveries over all the tests."""
     placed = read_valid(spark, data_dir).where("site_id IS NOT NULL")
-    cells = tally(placed, SURVEY.of_kind(BINARY), ["site_id", "target"])
+    cells = tally(placed, HEALTH_SURVEY.of_kind(BINARY), ["site_id", "target"])
     tests = hypothesis.chi_square_test(cells, ["site_id"]).where("chi_square IS NOT NULL")
     family = tests.selectExpr("site_id", "variable", "n", "chi_square", "p_value", "small_cells")
     return project(

@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import variants
 from cohortwise.operators.evaluation import usable_scores
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.tables import read_responses, read_table
 from cohortwise.workspace import checkpoint
 
 
 def read_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses with a legal outcome, as ``target``, whatever their other answers."""
-    responses = read_responses(spark, data_dir).where(f"{SURVEY.target} IN (0, 1)")
-    return responses.withColumnRenamed(SURVEY.target, "target")
+    responses = read_responses(spark, data_dir).where(f"{HEALTH_SURVEY.target} IN (0, 1)")
+    return responses.withColumnRenamed(HEALTH_SURVEY.target, "target")
 
 
 def read_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses whose answers are all legal, with the outcome as ``target``."""
-    valid = variants.valid_responses(read_responses(spark, data_dir), SURVEY)
-    return valid.withColumnRenamed(SURVEY.target, "target")
+    valid = variants.valid_responses(read_responses(spark, data_dir), HEALTH_SURVEY)
+    return valid.withColumnRenamed(HEALTH_SURVEY.target, "target")
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct valid profiles with their ``copies``."""
-    return variants.valid_profiles(read_responses(spark, data_dir), SURVEY)
+    return variants.valid_profiles(read_responses(spark, data_dir), HEALTH_SURVEY)
 
 
 def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid responses' feature vectors with their class counts, stored for several passes."""
-    return checkpoint(variants.feature_vectors(read_responses(spark, data_dir), SURVEY))
+    return checkpoint(variants.feature_vectors(read_responses(spark, data_dir), HEALTH_SURVEY))
 
 
 def read_unique_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from cohortwise.operators import quality, sketches, validation, variants
 from cohortwise.operators.cells import tally, tally_variants, with_every_variable
 from cohortwise.operators.numeric import ABOVE_FENCE, BELOW_FENCE, Distribution, extreme_values
 from cohortwise.operators.variants import ALL_VARIANTS, RAW, UNIQUE, VARIANT
-from cohortwise.questionnaire import DISCRETE
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import DISCRETE, HEALTH_SURVEY
 from cohortwise.sources.releases import Draft
 from cohortwise.sources.tables import read_responses, read_table
 from cohortwise.workspace import checkpoint, concurrently, output_folder
@@ -24,23 +23,23 @@ PREVIEW_ROWS = 10
 def validate_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing and the invalid answers in each column, by the rules in the codebook."""
     codebook = read_table(spark, data_dir, "codebook")
-    rules = validation.codebook_variables(codebook, SURVEY.answer_names)
+    rules = validation.codebook_variables(codebook, HEALTH_SURVEY.answer_names)
     return validation.check_variables(read_responses(spark, data_dir), rules)
 
 
 def unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes found in each coded column, and those that the survey does not define."""
-    names = [*SURVEY.coded, SURVEY.target]
+    names = [*HEALTH_SURVEY.coded, HEALTH_SURVEY.target]
     cells = with_every_variable(tally(read_responses(spark, data_dir), names), names)
-    report = validation.observed_codes(cells, [SURVEY[name] for name in names])
+    report = validation.observed_codes(cells, [HEALTH_SURVEY[name] for name in names])
     return report.withColumnRenamed("variable", "variable_name")
 
 
 def health_days_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the day answers that no month allows, and those that pile up at 0 and at 30 days."""
-    names = SURVEY.of_kind(DISCRETE)
+    names = HEALTH_SURVEY.of_kind(DISCRETE)
     cells = with_every_variable(tally(read_responses(spark, data_dir), names), names)
-    report = validation.range_check(cells, [SURVEY[name] for name in names])
+    report = validation.range_check(cells, [HEALTH_SURVEY[name] for name in names])
     return report.withColumnRenamed("variable", "variable_name")
 
 
@@ -51,12 +50,12 @@ def data_quality_report(
 
     The JSON that is written also describes every column.
     """
-    patterns = checkpoint(variants.answer_patterns(read_responses(spark, data_dir), SURVEY))
-    cells = tally_variants(patterns, SURVEY.answer_names, variants=ALL_VARIANTS)
+    patterns = checkpoint(variants.answer_patterns(read_responses(spark, data_dir), HEALTH_SURVEY))
+    cells = tally_variants(patterns, HEALTH_SURVEY.answer_names, variants=ALL_VARIANTS)
     report = quality.quality_report(
-        quality.repeat_counts(patterns, SURVEY, ALL_VARIANTS),
+        quality.repeat_counts(patterns, HEALTH_SURVEY, ALL_VARIANTS),
         quality.column_profile(cells, [VARIANT]),
-        SURVEY,
+        HEALTH_SURVEY,
     )
     draft = Draft(spark, f"{output_folder(spark, output_dir)}/data_quality", "data_quality_report")
     stored = draft.write("reports", report, "json")
@@ -77,15 +76,15 @@ def data_quality_report(
 
 def variable_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each column's documented meaning beside its missing answers and distinct values."""
-    answers = read_responses(spark, data_dir).selectExpr(*SURVEY.answer_names)
-    profile = quality.column_profile(tally(answers, SURVEY.answer_names))
+    answers = read_responses(spark, data_dir).selectExpr(*HEALTH_SURVEY.answer_names)
+    profile = quality.column_profile(tally(answers, HEALTH_SURVEY.answer_names))
     return quality.data_dictionary(profile, answers.dtypes, read_table(spark, data_dir, "codebook"))
 
 
 def bmi_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each variant's body mass indexes beyond 1.5 interquartile ranges; remove none."""
     responses = read_responses(spark, data_dir)
-    cells = tally_variants(variants.valid_profiles(responses, SURVEY), ["bmi"]).unionByName(
+    cells = tally_variants(variants.valid_profiles(responses, HEALTH_SURVEY), ["bmi"]).unionByName(
         variants.tagged(tally(responses, ["bmi"]), RAW)
     )
     every_variant = small_table(spark, zip(ALL_VARIANTS), f"{VARIANT} string")
@@ -123,22 +122,22 @@ def site_bmi_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bmi_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten lowest and the ten highest body mass indexes of the valid responses."""
-    valid = variants.valid_responses(read_responses(spark, data_dir), SURVEY)
+    valid = variants.valid_responses(read_responses(spark, data_dir), HEALTH_SURVEY)
     tails = extreme_values(tally(valid, ["bmi"]), PREVIEW_ROWS)
     return project(tails, "tail_name", "tail_rank", bmi="value", respondents="n")
 
 
 def top_repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten answer patterns, valid or not, that are repeated most often."""
-    patterns = variants.answer_patterns(read_responses(spark, data_dir), SURVEY)
+    patterns = variants.answer_patterns(read_responses(spark, data_dir), HEALTH_SURVEY)
     return quality.most_repeated(patterns, PREVIEW_ROWS).selectExpr(
-        "repeat_rank", "response_id AS first_response_id", "copies", *SURVEY.answer_names
+        "repeat_rank", "response_id AS first_response_id", "copies", *HEALTH_SURVEY.answer_names
     )
 
 
 def conflicting_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the feature vectors with both outcomes, which deduplication keeps twice."""
-    vectors = variants.feature_vectors(read_responses(spark, data_dir), SURVEY)
+    vectors = variants.feature_vectors(read_responses(spark, data_dir), HEALTH_SURVEY)
     return quality.conflicting_vectors(vectors)
 
 
@@ -154,15 +153,14 @@ def complete_case_extract(
     who differ only in the other answers are not duplicates. Rows with an illegal target go to a
     quarantine, and the manifest accounts for every source row.
     """
-    columns = SURVEY.select(features).answer_names
+    columns = HEALTH_SURVEY.select(features).answer_names
     responses = read_responses(spark, data_dir)
     fate = (
         f"CASE WHEN {' OR '.join(map(is_missing, columns))} THEN 'missing' "
-        f"WHEN {SURVEY.target} IN (0, 1) THEN 'kept' ELSE 'quarantined' END"
-    )
-    patterns = checkpoint(
-        project(variants.answer_patterns(responses, SURVEY), "response_id", *columns, "copies")
+        f"WHEN {HEALTH_SURVEY.target} IN (0, 1) THEN 'kept' ELSE 'quarantined' END"
     )
+    patterns = variants.answer_patterns(responses, HEALTH_SURVEY)
+    patterns = checkpoint(patterns.select("response_id", *columns, "copies"))
     kept = variants.tagged(patterns.where(f"{fate} = 'kept'").drop("copies"), UNIQUE)
     accounting = aggregate(
         derive(patterns, fate=fate),
@@ -187,10 +185,11 @@ def complete_case_extract(
 def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each site's quartiles of the numeric answers in one pass and bounded memory."""
     responses = read_responses(spark, data_dir).where("site_id IS NOT NULL")
-    legal = legal_answers(responses, (SURVEY[name] for name in SURVEY.numeric))
+    legal = legal_answers(responses, (HEALTH_SURVEY[name] for name in HEALTH_SURVEY.numeric))
     return sketches.sketch_quartiles(responses, legal, ["site_id"])
 
 
 def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct profiles and the duplicate rate of each survey year from sketches."""
-    return sketches.sketch_profile_growth(read_responses(spark, data_dir), SURVEY, "survey_year")
+    responses = read_responses(spark, data_dir)
+    return sketches.sketch_profile_growth(responses, HEALTH_SURVEY, "survey_year")

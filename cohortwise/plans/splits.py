@@ -29,12 +29,12 @@ from cohortwise.operators.variants import (
     with_features,
 )
 from cohortwise.plans.inputs import read_unique_vectors
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.releases import Draft
 from cohortwise.sources.tables import read_responses, read_table
 from cohortwise.workspace import checkpoint, concurrently, output_folder
 
-_VECTOR_KEY = Packing(SURVEY.features).key
+_VECTOR_KEY = Packing(HEALTH_SURVEY.features).key
 
 
 def grouped_stratified_split(
@@ -50,11 +50,12 @@ def grouped_stratified_split(
     The train and test tables are published only if the leakage check passes.
     """
     shares = holdout_shares(test_share)
-    split = grouped_split(read_unique_vectors(spark, data_dir), SURVEY, shares, seed, stratify)
+    vectors = read_unique_vectors(spark, data_dir)
+    split = grouped_split(vectors, HEALTH_SURVEY, shares, seed, stratify)
     draft = Draft(spark, f"{output_folder(spark, output_dir)}/split", "grouped_stratified_split")
 
     def write(side: str) -> None:
-        rows = split.profiles(side).selectExpr("response_id", "group_id", *SURVEY.answer_names)
+        rows = split.profiles(side).select("response_id", "group_id", *HEALTH_SURVEY.answer_names)
         draft.write(side, tagged(rows, UNIQUE))
 
     writes = {side: partial(write, side) for side in shares}
@@ -67,7 +68,7 @@ def stratified_random_split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Split all valid responses by class alone, and mark the test rows that this leaks."""
-    packed = checkpoint(packed_responses(read_responses(spark, data_dir), SURVEY))
+    packed = checkpoint(packed_responses(read_responses(spark, data_dir), HEALTH_SURVEY))
     rows = random_split(packed, test_share, seed)
     repeated = aggregate(
         rows,
@@ -89,26 +90,26 @@ def stratified_random_split(
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each recorded split for feature vectors that occur on both of its sides."""
     members = read_table(spark, data_dir, "split_members")
-    return leakage.audit_splits(members, read_responses(spark, data_dir), SURVEY)
+    return leakage.audit_splits(members, read_responses(spark, data_dir), HEALTH_SURVEY)
 
 
 def seen_in_training_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each test row of the recorded splits whose feature vector also occurs in training."""
     members = read_table(spark, data_dir, "split_members")
-    return leakage.training_matches(members, read_responses(spark, data_dir), SURVEY)
+    return leakage.training_matches(members, read_responses(spark, data_dir), HEALTH_SURVEY)
 
 
 def _rebalance(
     spark: SparkSession, data_dir: str, output_dir: str | None, method: str, seed: int, job: str
 ) -> DataFrame:
     """Publish the balanced training rows, and return how often every profile is used."""
-    split = grouped_split(read_unique_vectors(spark, data_dir), SURVEY, seed=seed)
+    split = grouped_split(read_unique_vectors(spark, data_dir), HEALTH_SURVEY, seed=seed)
     columns = ["response_id", "target", "side"]
     training = split.profiles(TRAIN).selectExpr(*columns, *_VECTOR_KEY)
     balanced = sampling.balance_classes(training, method, seed, split.class_sizes[TRAIN])
     used = checkpoint(balanced.rows)
-    repeated = with_features(sampling.repeat_copies(used), SURVEY).selectExpr(
-        "response_id", *SURVEY.feature_names, f"target AS {SURVEY.target}"
+    repeated = with_features(sampling.repeat_copies(used), HEALTH_SURVEY).selectExpr(
+        "response_id", *HEALTH_SURVEY.feature_names, f"target AS {HEALTH_SURVEY.target}"
     )
     draft = Draft(spark, f"{output_folder(spark, output_dir)}/{method}", job)
     draft.write(BALANCED, tagged(repeated, BALANCED))
@@ -135,5 +136,5 @@ def seeded_profile_sample(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Mark a reproducible random sample of exactly ``size`` profiles for costly diagnostics."""
-    rows = profiles(read_unique_vectors(spark, data_dir), SURVEY)
+    rows = profiles(read_unique_vectors(spark, data_dir), HEALTH_SURVEY)
     return sampling.mark_sample(rows.selectExpr("response_id", "target"), size, seed)

@@ -13,7 +13,7 @@ from cohortwise.operators.classifiers import LOGISTIC_REGRESSION, train_logistic
 from cohortwise.operators.experiment import default_answers
 from cohortwise.operators.variants import UNIQUE, VARIANT, profiles
 from cohortwise.plans.inputs import read_unique_vectors
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.model_store import open_models, save_models
 from cohortwise.sources.profile_store import ProfileStore
 from cohortwise.sources.releases import Release
@@ -28,7 +28,7 @@ def stream_validate_responses(
 ) -> DataFrame:
     """Append valid responses to the clean table and the rest to the quarantine; return that."""
     arriving = read_stream(spark, data_dir, "survey_responses")
-    tables = responses.validated_tables(arriving, SURVEY, output_folder(spark, output_dir))
+    tables = responses.validated_tables(arriving, HEALTH_SURVEY, output_folder(spark, output_dir))
     catch_up(tables.values())
     quarantine = tables[responses.QUARANTINE].read()
     return quarantine.selectExpr(
@@ -41,7 +41,8 @@ def stream_unique_profiles(
 ) -> DataFrame:
     """Keep the deduplicated modelling table current: each valid profile is appended once."""
     arriving = read_stream(spark, data_dir, "survey_responses")
-    table = responses.unique_profile_table(arriving, SURVEY, output_folder(spark, output_dir))
+    root = output_folder(spark, output_dir)
+    table = responses.unique_profile_table(arriving, HEALTH_SURVEY, root)
     catch_up([table])
     return table.read().drop(VARIANT)
 
@@ -52,7 +53,7 @@ def stream_monthly_prevalence(
     """Maintain the positive share and mean body mass index per site and interview month."""
     arriving = read_stream(spark, data_dir, "survey_responses")
     root = output_folder(spark, output_dir)
-    table = responses.monthly_prevalence_table(arriving, SURVEY, "bmi", root)
+    table = responses.monthly_prevalence_table(arriving, HEALTH_SURVEY, "bmi", root)
     catch_up([table])
     return table.read()
 
@@ -69,12 +70,12 @@ def stream_score_monitor(
 
 def _store_serving_model(spark: SparkSession, data_dir: str, root: str) -> None:
     """Store a logistic classifier and default answers that are built on all distinct profiles."""
-    rows = profiles(read_unique_vectors(spark, data_dir), SURVEY)
+    rows = profiles(read_unique_vectors(spark, data_dir), HEALTH_SURVEY)
     model, defaults = concurrently(
         spark,
         {
-            "model": lambda: train_logistic(rows, SURVEY.feature_names),
-            "defaults": lambda: default_answers(rows, SURVEY),
+            "model": lambda: train_logistic(rows, HEALTH_SURVEY.feature_names),
+            "defaults": lambda: default_answers(rows, HEALTH_SURVEY),
         },
     ).values()
     metadata = {VARIANT: UNIQUE, "default_profile": defaults}
@@ -92,7 +93,7 @@ def stream_score_requests(
     store = open_models(spark, root)
     tables = scores.request_tables(
         read_stream(spark, data_dir, "profile_requests"),
-        SURVEY,
+        HEALTH_SURVEY,
         store.models[LOGISTIC_REGRESSION],
         store.metadata["default_profile"],
         folder,
@@ -113,7 +114,7 @@ def merge_profile_store(
     knows it and skips it.
     """
     received = read_responses(spark, data_dir)
-    store = ProfileStore(spark, f"{output_folder(spark, output_dir)}/profile_store", SURVEY)
+    store = ProfileStore(spark, f"{output_folder(spark, output_dir)}/profile_store", HEALTH_SURVEY)
     found = project(received, year=f"year({utc_date('received_at')})").distinct().collect()
     years = sorted(row.year for row in found)
     for year in [*years, *years[-1:]]:

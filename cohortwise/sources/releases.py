@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import __version__
 from cohortwise.errors import DataLoadError
-from cohortwise.sources.storage import Storage
+from cohortwise.storage import Storage
 from cohortwise.workspace import concurrently
 
 # Reader and writer options under which values come back as they were written.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.errors import DataLoadError
 from cohortwise.operators.validation import require_numeric
 from cohortwise.questionnaire import HEALTH_SURVEY, Questionnaire
-from cohortwise.sources.storage import Storage
+from cohortwise.storage import Storage
 
 _ANSWERS = ", ".join(f"{v.name} {'int' if v.allowed else 'double'}" for v in HEALTH_SURVEY.answers)
 _ENTRIES = "array<struct<feature: string, answer: double>>"

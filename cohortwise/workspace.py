@@ -10,7 +10,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Hashable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import cached_property
 from typing import TypeVar
 
@@ -18,9 +18,10 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.errors import InvalidParameterError
-from cohortwise.sources.storage import Storage
+from cohortwise.storage import Storage
 
 MAX_CONCURRENT_JOBS = 16
+CANCEL_EVERY_SECONDS = 0.2
 
 Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
@@ -78,11 +79,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def concurrently(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
-    """Submit independent Spark jobs together, so that one fills the cores another leaves idle."""
-    inherit = inheritable_thread_target(spark)
+    """Submit independent Spark jobs together, so that one fills the cores another leaves idle.
+
+    The first failure cancels the others, and is raised once they have stopped.
+    """
+    context, tag = spark.sparkContext, f"cohortwise-{uuid.uuid4().hex}"
+
+    def run(job: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return job()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {key: pool.submit(inherit(job)) for key, job in jobs.items()}
-        return {key: future.result() for key, future in running.items()}
+        # Each wrapping gives its thread a copy of its own of the caller's job properties.
+        running = {
+            key: pool.submit(inheritable_thread_target(spark)(run), job)
+            for key, job in jobs.items()
+        }
+        finished, unfinished = wait(running.values(), return_when=FIRST_EXCEPTION)
+        while unfinished:
+            context.cancelJobsWithTag(tag)
+            unfinished = wait(unfinished, CANCEL_EVERY_SECONDS).not_done
+    return {key: future.result() for key, future in running.items() if future in finished}
 
 
 class once(cached_property):

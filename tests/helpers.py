@@ -16,10 +16,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cohortwise.operators.classifiers import TreeSettings
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from tests.made_up import SCHEMAS
 
-FEATURES, ANSWERS, TARGET = SURVEY.feature_names, SURVEY.answer_names, SURVEY.target
+FEATURES = HEALTH_SURVEY.feature_names
+ANSWERS = HEALTH_SURVEY.answer_names
+TARGET = HEALTH_SURVEY.target
 FEW_TREES = TreeSettings(forest_trees=12, forest_depth=5, boosting_trees=6, learning_rate=0.3)
 # The ROC area that a model must reach on a survey of fewer than 10,000 profiles.
 LEAST_SMALL_TABLE_AREA = 0.6
@@ -88,7 +90,7 @@ def is_legal(name: str, value: float | None) -> bool:
         return False
     if name == "bmi":
         return value > 0
-    return value in (SURVEY[name].allowed or range(31))
+    return value in (HEALTH_SURVEY[name].allowed or range(31))
 
 
 def responses_frame(data_dir: str) -> pd.DataFrame:

@@ -10,13 +10,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 
 NAN, INF = math.nan, math.inf
 START = datetime(2021, 1, 1, tzinfo=timezone.utc)
-TARGET = SURVEY.target
-HEADER = ",".join(SURVEY.answer_names)
-PLAIN_PROFILE = {v.name: v.span[0] if v.span else 24.0 for v in SURVEY.answers}
+TARGET = HEALTH_SURVEY.target
+HEADER = ",".join(HEALTH_SURVEY.answer_names)
+PLAIN_PROFILE = {v.name: v.span[0] if v.span else 24.0 for v in HEALTH_SURVEY.answers}
 
 _LONG, _INT, _DOUBLE, _TEXT = pa.int64(), pa.int32(), pa.float64(), pa.string()
 _TIME = pa.timestamp("us", "UTC")
@@ -28,7 +28,7 @@ SCHEMAS = {
         survey_year=_INT,
         interviewed_at=_TIME,
         received_at=_TIME,
-        **{v.name: _INT if v.allowed else _DOUBLE for v in SURVEY.answers},
+        **{v.name: _INT if v.allowed else _DOUBLE for v in HEALTH_SURVEY.answers},
     ),
     "survey_files": dict(
         file_id=_LONG, file_name=_TEXT, site_id=_LONG, received_at=_TIME, csv_text=_TEXT
@@ -104,7 +104,7 @@ def response(response_id: int, **values) -> dict:
 
 def random_answers(rng: random.Random) -> dict:
     """A valid profile whose outcome depends on bmi, gen_hlth, high_bp and age."""
-    answers = {v.name: rng.choice(v.allowed) for v in SURVEY.features if v.allowed}
+    answers = {v.name: rng.choice(v.allowed) for v in HEALTH_SURVEY.features if v.allowed}
     answers |= {name: float(rng.choice([0, 0, 0, 2, 9, 30])) for name in ("ment_hlth", "phys_hlth")}
     answers["bmi"] = round(rng.lognormvariate(3.3, 0.2), rng.choice([0, 0, 2]))
     answers["education"] = rng.randint(2, 6)
@@ -170,13 +170,14 @@ def _odd_lists(sound: list[dict]) -> list:
 
 
 def awkward_requests(rng: random.Random) -> list[tuple]:
-    sound = entries(**{name: PLAIN_PROFILE[name] for name in SURVEY.required_inputs})
+    sound = entries(**{name: PLAIN_PROFILE[name] for name in HEALTH_SURVEY.required_inputs})
     asked = [("logistic_regression", None, inputs) for inputs in _odd_lists(sound)]
-    asked += [(name, None, sound) for name in (None, "Random_Forest", "oracle")]
+    asked += [(name, None, sound) for name in (None, "Random_Forest", "tea_leaves")]
     asked += [("random_forest", cut, sound) for cut in (NAN, -0.1, 1.5, 0.0, 1.0, None)]
     for _ in range(90):
         answers = random_answers(rng)
-        names = dict.fromkeys([*SURVEY.required_inputs, *rng.sample(SURVEY.feature_names, 6)])
+        optional = rng.sample(HEALTH_SURVEY.feature_names, 6)
+        names = dict.fromkeys([*HEALTH_SURVEY.required_inputs, *optional])
         model = rng.choice(["logistic_regression", "random_forest", "gradient_boosting"])
         asked.append((model, rng.choice([None, 0.2]), entries(**{n: answers[n] for n in names})))
     rows = [(number, 1, START, *request) for number, request in enumerate(asked)]
@@ -187,7 +188,7 @@ def awkward_questions(rng: random.Random, responses: list[dict]) -> list[tuple]:
     lists = _odd_lists(entries(age=1, bmi=24))
     for size in [1, 2, 3, 4, 21] * 8:
         row = rng.choice(responses)
-        lists.append(entries(**{n: row[n] for n in rng.sample(SURVEY.feature_names, size)}))
+        lists.append(entries(**{n: row[n] for n in rng.sample(HEALTH_SURVEY.feature_names, size)}))
     variants = [None, "full_clean_v1", "unique_profile_v1"]
     asked = [(variant, rng.choice([None, 0, 1]), each) for each in lists for variant in variants]
     asked += [("raw_v1", 1, []), (None, 2, entries(sex=0))]
@@ -274,7 +275,7 @@ def _dictionaries() -> dict[str, list]:
     codebook = [
         (v.name, v.name.title(), v.kind, "feature", v.allowed)
         + (v.minimum, v.minimum_excluded, v.maximum, v.integer_only, None)
-        for v in SURVEY.answers
+        for v in HEALTH_SURVEY.answers
         if v.name not in ("ment_hlth", "age", "fruits")
     ]
     codebook += [
@@ -284,7 +285,7 @@ def _dictionaries() -> dict[str, list]:
     ]
     labels = [
         (v.name, code, f'level {code}, "{v.kind}"')
-        for v in SURVEY.answers[1:]
+        for v in HEALTH_SURVEY.answers[1:]
         for code in v.allowed or ()
     ]
     labels += [("income", 9, "refused"), ("AGE", 1, "not a column"), ("bmi", 24, "typical")]

@@ -9,7 +9,7 @@ import pytest
 from cohortwise.operators.evaluation import Ranking
 from cohortwise.operators.sketches import sketch_ranking_metrics
 from cohortwise.plans import evaluation, quality
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from tests import helpers
 from tests.helpers import ANSWERS, FEATURES, all_metrics, assert_same_rows, frame_of
 
@@ -22,7 +22,7 @@ def scores_with_both_classes(data_dir: str) -> dict[int, pd.DataFrame]:
 
 def test_site_quartiles(spark, data_dir):
     found = frame_of(quality.approx_site_quantiles(spark, data_dir), "site_id", "variable_name")
-    rows = helpers.responses_frame(data_dir).melt("site_id", SURVEY.numeric).dropna()
+    rows = helpers.responses_frame(data_dir).melt("site_id", HEALTH_SURVEY.numeric).dropna()
     groups = rows.groupby(["site_id", "variable"]).value
     assert len(found) == groups.ngroups
     for key, values in groups:

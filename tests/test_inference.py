@@ -16,8 +16,7 @@ from cohortwise.functions.studentized_range import studentized_range_p_value
 from cohortwise.operators import anova, hypothesis
 from cohortwise.plans import inference
 from cohortwise.plans.exports.statistics import HYPOTHESES, export_statistics
-from cohortwise.questionnaire import BINARY, ORDINAL
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import BINARY, HEALTH_SURVEY, ORDINAL
 from cohortwise.sources.releases import Release
 from tests import helpers, made_up
 from tests.helpers import (
@@ -74,20 +73,20 @@ def welch(rows: pd.DataFrame, feature: str) -> dict:
 
 def test_chi_square_tests(spark, data_dir):
     rows = helpers.responses_frame(data_dir)
-    expected = [dict(feature=name) | chi_square(rows, name) for name in SURVEY.coded]
+    expected = [dict(feature=name) | chi_square(rows, name) for name in HEALTH_SURVEY.coded]
     assert_same_rows(inference.chi_square_tests(spark, data_dir), expected)
 
 
 def test_welch_tests(spark, data_dir):
     rows = helpers.responses_frame(data_dir)
-    expected = [dict(feature=name) | welch(rows, name) for name in SURVEY.numeric]
+    expected = [dict(feature=name) | welch(rows, name) for name in HEALTH_SURVEY.numeric]
     assert_same_rows(inference.welch_tests(spark, data_dir), expected, rel=1e-7)
 
 
 def test_mean_intervals(spark, data_dir):
     expected = []
     for variant, rows in helpers.variant_frames(data_dir).items():
-        for name in SURVEY.numeric:
+        for name in HEALTH_SURVEY.numeric:
             test = welch(rows, name)
             gap = test["mean_difference"]
             groups = {"difference": (len(rows), gap, gap / test["t_statistic"], test["dof"])}
@@ -106,8 +105,8 @@ def test_mean_intervals(spark, data_dir):
 def test_analysis_of_variance_and_its_follow_up(spark, data_dir, tmp_path):
     rows = helpers.valid_frame(data_dir)
     tests, pairs, bands = [], [], []
-    for numeric in SURVEY.numeric:
-        for grouping in SURVEY.of_kind(ORDINAL):
+    for numeric in HEALTH_SURVEY.numeric:
+        for grouping in HEALTH_SURVEY.of_kind(ORDINAL):
             names = dict(numeric_feature=numeric, grouping_feature=grouping)
             groups = rows.groupby(grouping)[numeric]
             k, n = groups.ngroups, len(rows)
@@ -139,7 +138,7 @@ def test_analysis_of_variance_and_its_follow_up(spark, data_dir, tmp_path):
 
 def test_pairs_of_bands_with_unequal_variances(spark, data_dir):
     rows, family = helpers.valid_frame(data_dir), []
-    for numeric, grouping in product(SURVEY.numeric, SURVEY.of_kind(ORDINAL)):
+    for numeric, grouping in product(HEALTH_SURVEY.numeric, HEALTH_SURVEY.of_kind(ORDINAL)):
         for (code_a, a), (code_b, b) in combinations(rows.groupby(grouping)[numeric], 2):
             gap, error = b.mean() - a.mean(), math.hypot(a.sem(), b.sem())
             dof = error**4 / (a.sem() ** 4 / (len(a) - 1) + b.sem() ** 4 / (len(b) - 1))
@@ -161,7 +160,8 @@ def test_pairs_of_bands_with_unequal_variances(spark, data_dir):
 
 def test_rank_tests(spark, data_dir):
     rows, expected = helpers.valid_frame(data_dir), []
-    for numeric, grouping in product(SURVEY.numeric, [*SURVEY.of_kind(ORDINAL), TARGET]):
+    groupings = [*HEALTH_SURVEY.of_kind(ORDINAL), TARGET]
+    for numeric, grouping in product(HEALTH_SURVEY.numeric, groupings):
         ranks, n = rows[numeric].rank().groupby(rows[grouping]), len(rows)
         untied = 12 / (n * (n + 1)) * (ranks.sum() ** 2 / ranks.size()).sum() - 3 * (n + 1)
         ties = rows[numeric].value_counts()
@@ -178,7 +178,7 @@ def test_site_tests_control_false_discoveries(spark, data_dir):
     family = [
         dict(site_id=int(site), feature=name) | chi_square(rows, name)
         for site, rows in helpers.valid_frame(data_dir).groupby("site_id")
-        for name in SURVEY.of_kind(BINARY)
+        for name in HEALTH_SURVEY.of_kind(BINARY)
     ]
     family = sorted((test for test in family if test["dof"]), key=lambda test: test["p_value"])
     size = len(family)

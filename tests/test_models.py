@@ -19,10 +19,10 @@ from cohortwise.operators.classifiers import (
     TreeTrainer,
     train_logistic,
 )
-from cohortwise.operators.splitting import fold_shares, grouped_split
+from cohortwise.operators.splitting import fold_shares, grouped_split, holdout_shares
 from cohortwise.plans import model_validation, models, splits
 from cohortwise.plans.inputs import read_unique_vectors
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.model_store import open_models
 from cohortwise.sources.releases import Release
 from tests import helpers, made_up
@@ -105,6 +105,13 @@ def test_trees_do_not_depend_on_row_order(spark, awkward_dir, tmp_path, query):
     assert_same_rows(query(spark, reordered, trees=FEW_TREES), first)
 
 
+def test_trees_learn_from_awkward_rows(spark, awkward_dir):
+    forests = frame_of(models.random_forest_scores(spark, awkward_dir, trees=FEW_TREES))
+    boosted = frame_of(models.gradient_boosting_scores(spark, awkward_dir, trees=FEW_TREES))
+    for scores in (boosted, *(rows for _, rows in forests.groupby("weighting"))):
+        assert_sound_scores(scores, awkward_dir, LEAST_SMALL_TABLE_AREA)
+
+
 def test_imbalance_experiments(spark, data_dir):
     used = frame_of(splits.undersample_majority(spark, data_dir))
     rows = unique_frame(data_dir).merge(used, on="response_id")
@@ -126,7 +133,7 @@ def test_imbalance_experiments(spark, data_dir):
 
 
 def profiles_by_side(spark, data_dir: str, shares: dict) -> pd.DataFrame:
-    split = grouped_split(read_unique_vectors(spark, data_dir), SURVEY, shares)
+    split = grouped_split(read_unique_vectors(spark, data_dir), HEALTH_SURVEY, shares)
     return frame_of(split.profiles().select("side", *ANSWERS))
 
 
@@ -203,6 +210,20 @@ def test_permutation_importance_finds_the_features_that_matter(spark, medium_dir
     assert (side_by_side[sorted(MODEL_NAMES)].to_numpy() == ranks.T.to_numpy()).all()
 
 
+def test_permutation_importance_matches_plain_shuffling(spark, awkward_dir):
+    result = models.permutation_importance(spark, awkward_dir, trees=FEW_TREES)
+    found = frame_of(result, "model_name", "feature").loc["logistic_regression"]
+    (_, test), (_, train) = profiles_by_side(spark, awkward_dir, holdout_shares()).groupby("side")
+    predict, rng = plain_classifier(train), np.random.default_rng(0)
+    baseline = roc_area(test[TARGET], predict(test))
+    assert np.allclose(found.baseline_roc_auc, baseline) and (found.sample_rows == len(test)).all()
+    for name in FEATURES:
+        shuffles = (test.assign(**{name: rng.permutation(test[name])}) for _ in range(60))
+        drops = [baseline - roc_area(test[TARGET], predict(rows)) for rows in shuffles]
+        chance = 4 * np.std(drops) * math.sqrt(1 / 10 + 1 / 60)
+        assert found.importance_mean[name] == pytest.approx(np.mean(drops), abs=chance)
+
+
 def test_trees_split_most_on_the_features_that_drive_the_outcome(spark, tmp_path):
     rng = random.Random(4)
     rows = [made_up.response(i, **made_up.random_answers(rng) | {"sex": 1}) for i in range(3000)]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -25,6 +27,7 @@ from cohortwise.operators import correlation, evaluation, explore, joins, probab
 from cohortwise.operators.cells import tally
 from cohortwise.operators.numeric import Distribution
 from cohortwise.operators.ordering import SLICE, Ordering
+from cohortwise.operators.quality import Snapshot
 from cohortwise.plans import descriptive, quality
 from cohortwise.questionnaire import Questionnaire, Variable, binary, count, ordinal
 from cohortwise.sources.releases import Release
@@ -128,6 +131,23 @@ def test_unfit_tables_are_refused(customers):
         explore.describe_feature(customers, SHOP, "height")
 
 
+def test_validation_keeps_errors_apart_from_warnings(customers):
+    complete = customers.dropna()
+    sound = explore.validate_table(complete, SHOP, Snapshot(3, 0, 0, 2, 1)).first()
+    assert (sound.is_valid, sound.errors, sound.warnings) == (True, [], [])
+    twice = complete.union(complete)
+    doubled = explore.validate_table(twice, SHOP, Snapshot(6, 0, 0, 4, 2)).first()
+    assert doubled.is_valid and doubled.warnings[1:] == ["duplicate_rows is 3, not 0"]
+    faulty = project(customers, "spend", "churned", member="'yes'", note="1")
+    assert explore.validate_table(faulty, SHOP).first().errors == [
+        "tier: absent",
+        "note: not in the survey",
+        "member: not numeric",
+        "spend: 2 missing, 0 invalid",
+    ]
+    assert explore.validate_table(customers.limit(0), SHOP).first().errors == ["There are no rows."]
+
+
 def test_profiles_are_compared_before_columns_are_dropped(customers):
     unique = explore.analysis_table(customers, SHOP, ["member"], "unique_profile_v1")
     assert (unique.columns, unique.count()) == (["member", "churned", "dataset_variant"], 5)
@@ -250,3 +270,24 @@ def test_concurrent_readers_compute_a_result_once():
     slow = Slow()
     with ThreadPoolExecutor(4) as pool:
         assert len(set(pool.map(lambda _: slow.result, range(4)))) == 1
+
+
+def test_concurrent_jobs_do_not_share_their_properties(spark):
+    context, both_have_written = spark.sparkContext, threading.Barrier(2)
+
+    def write_then_read(name: str) -> str:
+        context.setLocalProperty("owner", name)
+        both_have_written.wait()
+        return context.getLocalProperty("owner")
+
+    jobs = {name: partial(write_then_read, name) for name in "ab"}
+    assert workspace.concurrently(spark, jobs) == {"a": "a", "b": "b"}
+
+
+def test_a_failure_cancels_the_jobs_beside_it(spark):
+    long_job = spark.range(10**11, numPartitions=1).selectExpr("bit_xor(xxhash64(id))").collect
+    nested = partial(workspace.concurrently, spark, {"long": long_job})
+    started = time.monotonic()
+    with pytest.raises(ZeroDivisionError):
+        workspace.concurrently(spark, {"nested": nested, "failing": lambda: 1 / 0})
+    assert time.monotonic() - started < 30

@@ -15,8 +15,7 @@ from cohortwise.functions.sql import small_table
 from cohortwise.operators import regression as operators
 from cohortwise.plans import regression
 from cohortwise.plans.exports.regression import export_regression
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
-from cohortwise.questionnaire import ORDINAL
+from cohortwise.questionnaire import HEALTH_SURVEY, ORDINAL
 from cohortwise.sources.releases import Release
 from tests import helpers, made_up
 from tests.helpers import FEATURES, TARGET, assert_same_rows, frame_of, plain_logit
@@ -107,7 +106,7 @@ def test_covariance_and_the_odds_by_age_that_follow(spark, data_dir):
 
 def banded_estimates(rows: pd.DataFrame) -> list[dict]:
     """The fit with one indicator per band; equal steps mean that neighbouring slopes agree."""
-    ordinals = SURVEY.of_kind(ORDINAL)
+    ordinals = HEALTH_SURVEY.of_kind(ORDINAL)
     design = pd.get_dummies(rows[FEATURES], columns=ordinals, drop_first=True, dtype=float)
     beta, covariance, _ = plain_logit(design, rows[TARGET])
     estimates = []

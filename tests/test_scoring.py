@@ -12,7 +12,7 @@ from cohortwise.operators import requests
 from cohortwise.operators.classifiers import MODEL_NAMES, LogisticClassifier
 from cohortwise.plans import scoring, splits, streams
 from cohortwise.plans.models import baseline_experiment
-from cohortwise.questionnaire import HEALTH_SURVEY as SURVEY
+from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.model_store import METADATA, open_models, save_models
 from cohortwise.sources.releases import Release
 from tests import made_up
@@ -34,14 +34,14 @@ UNSCORED = dict(defaulted_count=None, probability=None, classification=None)
 def answered_by_hand(data_dir: str, train: pd.DataFrame) -> list[tuple[dict, str, dict]]:
     """Each request with its first fault, or "scored", and the logistic classifier's answer."""
     predict = plain_classifier(train)
-    defaults = dict(train[FEATURES].mode().iloc[0]) | dict(train[SURVEY.numeric].median())
+    defaults = dict(train[FEATURES].mode().iloc[0]) | dict(train[HEALTH_SURVEY.numeric].median())
     results = []
     for request in {r["request_id"]: r for r in table_rows(data_dir, "profile_requests")}.values():
         given = dict(entry.values() if entry else (None, None) for entry in request["inputs"] or [])
         request["threshold"] = 0.5 if request["threshold"] is None else request["threshold"]
         if set(given) - set(FEATURES):
             results.append((request, "unknown_feature", UNSCORED))
-        elif set(SURVEY.required_inputs) - set(given):
+        elif set(HEALTH_SURVEY.required_inputs) - set(given):
             results.append((request, "missing_input", UNSCORED))
         elif not all(map(is_legal, given, given.values())):
             results.append((request, "invalid_value", UNSCORED))
@@ -131,4 +131,4 @@ def test_absent_and_unreadable_metadata_are_explained(spark, tmp_path):
 def test_a_model_of_other_features_is_refused(spark):
     model = LogisticClassifier(["bmi", "shoe_size"], [0, 0], [1, 1], 0.0, [1.0, 1.0], {})
     with pytest.raises(DataValidationError, match="shoe_size"):
-        requests.score_requests(spark.range(1), SURVEY, model)
+        requests.score_requests(spark.range(1), HEALTH_SURVEY, model)
