@@ -6,7 +6,9 @@ Training rows have the features, ``target`` and ``copies``, how often the row oc
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Hashable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,9 +36,13 @@ L2_PENALTY = 1.0
 SMALL_PARTITION_ROWS = 50_000
 SMALL_PARTITIONS = 16
 LARGE_PARTITION_ROWS = 500_000
+HEAVIEST_ROW_SHARE = 1e-4
 
 _VECTOR = "feature_vector"
 _CLASS_PROBABILITIES = "class_probabilities"
+# A forest caches a few numbers per row and tree. Those that fill every core on their own take
+# turns, because side by side they would finish no sooner and need that memory several times over.
+_large_forest_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -143,6 +149,15 @@ def train_logistic(
     return train_logistics(rows, features, {LOGISTIC_REGRESSION: spec})[LOGISTIC_REGRESSION]
 
 
+def split_heavy_rows(rows: DataFrame, total_copies: float) -> DataFrame:
+    """Share the ``copies`` of a very frequent row among several rows, keeping their sum.
+
+    MLlib resamples whole rows, so one draw would otherwise decide on all of those copies at once.
+    """
+    pieces = f"int(ceil(copies / {literal(max(1.0, HEAVIEST_ROW_SHARE * total_copies))}))"
+    return derive(rows, copies=f"explode(array_repeat(try_divide(copies, {pieces}), {pieces}))")
+
+
 class TreeTrainer:
     """Checked training rows in a fixed layout, from which any number of ensembles can be trained.
 
@@ -153,13 +168,14 @@ class TreeTrainer:
     def __init__(self, rows: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED):
         self.features, self.seed = list(features), seed
         size, self._negatives, self._positives = require_training_rows(rows, features, "copies")
-        partitions = max(
+        self._partitions = max(
             min(math.ceil(size / SMALL_PARTITION_ROWS), SMALL_PARTITIONS),
             math.ceil(size / LARGE_PARTITION_ROWS),
         )
         columns = [*features, "target", "copies"]
         numbers = project(rows, **{name: f"double({name})" for name in columns})
-        ordered = numbers.repartition(partitions, *columns).sortWithinPartitions(*columns)
+        even = split_heavy_rows(numbers, self._negatives + self._positives)
+        ordered = even.repartition(self._partitions, *columns).sortWithinPartitions(*columns)
         self._rows = checkpoint(
             ordered.select(_as_vector(features).alias(_VECTOR), "target", "copies")
         )
@@ -175,7 +191,9 @@ class TreeTrainer:
             "impurity": "gini",
             "bootstrap": True,
         }
-        return self._train(RandomForestClassifier(cacheNodeIds=True), parameters, balanced)
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        with _large_forest_turn if self._partitions >= cores else nullcontext():
+            return self._train(RandomForestClassifier(cacheNodeIds=True), parameters, balanced)
 
     def gradient_boosting(self, settings: TreeSettings = TreeSettings()) -> TreeClassifier:
         """Boosted trees under log-loss, each of which sees every row."""

@@ -17,6 +17,7 @@ from cohortwise.operators.classifiers import (
     LogisticClassifier,
     TreeSettings,
     TreeTrainer,
+    split_heavy_rows,
     train_logistic,
 )
 from cohortwise.operators.splitting import fold_shares, grouped_split, holdout_shares
@@ -70,6 +71,13 @@ def test_training_refuses_missing_values_and_a_single_class(spark, train, last_r
         train(rows.selectExpr("*", "1 AS copies"), ["x"])
 
 
+def test_a_dominant_row_is_split_without_changing_its_weight(spark):
+    rows = small_table(spark, [(1, 1.0), (2, 250.0), (3, 999_749.0)], "x int, copies double")
+    pieces = frame_of(split_heavy_rows(rows, 1_000_000)).groupby("x").copies
+    assert pieces.sum().tolist() == pytest.approx([1, 250, 999_749])
+    assert pieces.size().tolist() == [1, 3, 9998] and pieces.max().max() <= 100
+
+
 def assert_sound_scores(scores: pd.DataFrame, data_dir: str, least_area: float) -> pd.DataFrame:
     rows = scores.merge(unique_frame(data_dir), on="response_id", how="outer", validate="1:1")
     assert (rows.target == rows[TARGET]).all() and rows.probability.between(0, 1).all()
