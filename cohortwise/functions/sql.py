@@ -37,6 +37,11 @@ def literal_array(values: Iterable) -> str:
     return array_of(map(literal, values))
 
 
+def number_array(values: Iterable[float], element_type: str) -> str:
+    """A long list of numbers as one constant, which parses far faster than `literal_array`."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{element_type}>)"
+
+
 def one_of(expression: str, values: Iterable) -> str:
     listed = ", ".join(map(literal, values))
     return f"{expression} IN ({listed})" if listed else "false"

@@ -32,8 +32,9 @@ GRADIENT_BOOSTING = "gradient_boosting"
 MODEL_NAMES = (LOGISTIC_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING)
 
 L2_PENALTY = 1.0
-# Tree training reads its rows hundreds of times, so even a small table is worth several tasks.
-SMALL_PARTITION_ROWS = 50_000
+# Tree training reads its rows hundreds of times, so even a small table is worth several tasks. With
+# fewer rows than this, a boosting task spends more on its own upkeep than on them.
+SMALL_PARTITION_ROWS = 75_000
 SMALL_PARTITIONS = 16
 LARGE_PARTITION_ROWS = 500_000
 HEAVIEST_ROW_SHARE = 1e-4

@@ -204,7 +204,8 @@ def _start_searches(blocks: DataFrame, width: int, specs: Sequence[LogitSpec]) -
     """One pass for each model's scaling and for a start close to its maximum.
 
     Every task fits its first block alone. The average of these fits, each weighted by its
-    information, saves about half of the passes.
+    information, saves about half of the passes. A model's totals are summed in an even slot, and
+    its weighted fits in the next one.
     """
     fitted: set[int] = set()
 

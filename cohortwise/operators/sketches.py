@@ -12,6 +12,7 @@ from cohortwise.functions.sql import (
     array_of,
     derive,
     literal,
+    number_array,
     over,
     project,
     struct_of,
@@ -22,7 +23,7 @@ from cohortwise.operators.ordering import Ordering
 from cohortwise.operators.variants import packed_responses
 from cohortwise.questionnaire import Questionnaire
 
-# A quantile's rank is off by at most this many parts in the group's size.
+# A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 5000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
@@ -95,13 +96,13 @@ def sketch_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     with a different score, which keeps the ROC area within 0.001 of the exact one.
     """
     ranges = 2**CUT_BITS
-    shares = ",".join(str(step / ranges) for step in range(1, ranges))
-    shares = f"CAST(split('{shares}', ',') AS ARRAY<DOUBLE>)"
+    shares = number_array((step / ranges for step in range(1, ranges)), "DOUBLE")
     cuts = aggregate(
         scores.where("y_true = 1"),
         by,
         cuts=f"percentile_approx(probability, {shares}, {QUANTILE_ACCURACY})",
     )
+    # A binary search for how many cuts a score reaches, with one column per halving.
     search = {"reached_0": "0"}
     for depth in range(1, CUT_BITS + 1):
         found, step = f"reached_{depth - 1}", ranges >> depth

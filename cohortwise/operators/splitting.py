@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import DataValidationError, InvalidParameterError
 from cohortwise.functions.packing import Packing
 from cohortwise.functions.rules import as_number
-from cohortwise.functions.sql import aggregate, derive, literal_array, one_of, project
+from cohortwise.functions.sql import aggregate, derive, literal_array, number_array, one_of, project
 from cohortwise.operators.sampling import DEFAULT_SEED, draw_exactly, lottery_ticket
 from cohortwise.operators.validation import require_both_classes, require_columns
 from cohortwise.operators.variants import count_vectors, profiles
@@ -133,8 +133,7 @@ def grouped_split(
     require_both_classes(*sizes.sum(axis=0))
     balanced_on = sizes if stratify else sizes.sum(axis=1, keepdims=True)
     sides = _deal(balanced_on, np.array(list(shares.values())))
-    side_of_lot = f"CAST(split('{','.join(map(str, sides))}', ',') AS ARRAY<INT>)"
-    side = f"{literal_array(shares)}[{side_of_lot}[{lot}]]"
+    side = f"{literal_array(shares)}[{number_array(sides, 'INT')}[{lot}]]"
     return Split(
         survey,
         derive(vectors, side=side, seen_in_training="false"),

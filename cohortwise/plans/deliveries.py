@@ -48,7 +48,11 @@ def load_survey_files(
 def ingest_survey_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
-    """Add the records of each file name's first sound delivery to the raw table, and return it."""
+    """Add the records of each file name's first sound delivery to the raw table, and return it.
+
+    A delivery is sound if it loads and has exactly the survey's columns, in any order. Every data
+    line becomes a row, with null for missing cells; illegal answers stay, marked by ``is_valid``.
+    """
     root = f"{output_folder(spark, output_dir)}/records"
     release = raw_table.ingest(spark, _files(spark, data_dir, csv_folder), HEALTH_SURVEY, root)
     return release.table(RAW).select("file_id", "row_no", *HEALTH_SURVEY.answer_names, "is_valid")
@@ -70,7 +74,11 @@ def validate_survey_files(
 
 
 def reference_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every redelivered file with its first version, to tell a re-export from new data."""
+    """Compare every redelivered file with its first version, to tell a re-export from new data.
+
+    One row per later loadable file of a name. It matches if its rows, columns, missing cells,
+    repeats and target counts are those of the first; ``same_bytes`` is the stricter test.
+    """
     delivered = read_table(spark, data_dir, "survey_files")
     profiles = deliveries.file_profiles(DeliveredFiles(delivered), HEALTH_SURVEY)
     digests = project(delivered, "file_id", sha256="sha2(csv_text, 256)")
@@ -80,5 +88,9 @@ def reference_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_fingerprint(
     spark: SparkSession, data_dir: str, csv_folder: str | None = None
 ) -> DataFrame:
-    """Fingerprint each loadable file by its data, whatever its order of rows and its layout."""
+    """Fingerprint each loadable file by its data, whatever its order of rows and its layout.
+
+    Files get the same fingerprint when they have the same column names and the same rows, each
+    equally often. ``first_equal_file_id`` points to the lowest id among them.
+    """
     return deliveries.fingerprints(_files(spark, data_dir, csv_folder))

@@ -32,7 +32,11 @@ def _ranking(spark: SparkSession, data_dir: str) -> Ranking:
 
 
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each experiment's logged outcomes and probabilities before they are evaluated."""
+    """Check each experiment's logged outcomes and probabilities before they are evaluated.
+
+    One row per experiment that is registered or has scores. It is valid if no row is faulty and
+    both classes occur. The other evaluations skip the faulty rows.
+    """
     counts = evaluation.check_scores(read_table(spark, data_dir, "holdout_scores"), EXPERIMENT)
     registered = project(read_table(spark, data_dir, "experiments"), *EXPERIMENT, registered="true")
     return derive(
@@ -43,7 +47,11 @@ def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put all experiments side by side on every metric. None is ranked best."""
+    """Put all experiments side by side on every metric. None is ranked best.
+
+    An experiment needs both classes. Confusion counts are at 0.5 for all of them, so that they
+    compare, and both areas are exact.
+    """
     metrics = _ranking(spark, data_dir).metrics().where(BOTH_CLASSES)
     named = metrics.join(read_table(spark, data_dir, "experiments"), EXPERIMENT, "left")
     return named.selectExpr(*EXPERIMENT, "model_name", "n", *METRICS)
@@ -52,7 +60,11 @@ def classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = THRESHOLD_GRID
 ) -> DataFrame:
-    """Show each experiment's trade-off of precision, recall and specificity over the thresholds."""
+    """Show each experiment's trade-off of precision, recall and specificity over the thresholds.
+
+    A probability at or above the threshold predicts a positive. The right threshold depends on what
+    errors cost, so none is selected.
+    """
     table = evaluation.threshold_table(read_scores(spark, data_dir), EXPERIMENT, thresholds)
     return table.selectExpr(
         *EXPERIMENT,
@@ -75,29 +87,48 @@ def decision_curve(
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare predicted probability with observed frequency in ten equal bins."""
+    """Compare predicted probability with observed frequency in ten equal bins.
+
+    One row per experiment and bin with scores; ``well_filled`` marks those with enough to plot.
+    """
     bins = evaluation.calibration_bins(read_scores(spark, data_dir), EXPERIMENT)
     return bins.selectExpr(*EXPERIMENT, *evaluation.CALIBRATION_COLUMNS)
 
 
 def calibration_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each experiment's calibration by Brier score and expected calibration error."""
+    """Summarise each experiment's calibration by Brier score and expected calibration error.
+
+    The error is the size-weighted gap between prediction and frequency in the bins of
+    `calibration_table`.
+    """
     bins = evaluation.calibration_bins(read_scores(spark, data_dir), EXPERIMENT)
     return evaluation.calibration_summary(bins, EXPERIMENT)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each experiment's exact ROC curve without its redundant points."""
+    """Give each experiment's exact ROC curve without its redundant points.
+
+    Points are numbered from the origin by falling threshold, and their trapezoids add up to the
+    exact ROC area. An experiment needs both classes.
+    """
     return _ranking(spark, data_dir).roc_curve()
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each experiment's exact precision-recall curve without its redundant points."""
+    """Give each experiment's exact precision-recall curve without its redundant points.
+
+    Points are numbered by rising threshold, and precision is not interpolated. An experiment needs
+    both classes.
+    """
     return _ranking(spark, data_dir).precision_recall_curve()
 
 
 def seen_unseen_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate each experiment apart on feature vectors that it met in training and on the rest."""
+    """Evaluate each experiment apart on feature vectors that it met in training and on the rest.
+
+    A model that does better on the seen rows owes part of its result to the leak. A score whose
+    response or split is unknown counts as unseen, and a subset needs both classes.
+    """
     experiments = read_table(spark, data_dir, "experiments")
     splits = experiments.select(*EXPERIMENT, "split_name")
     scores = lookup_stored(read_scores(spark, data_dir), splits, EXPERIMENT, "inner")
@@ -124,7 +155,10 @@ def seen_unseen_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_auc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each model's ROC area over the four scenarios, taking the latest run of each."""
+    """Lay out each model's ROC area over the four scenarios, taking the latest run of each.
+
+    Only experiments that trained on the original class distribution and scored both classes count.
+    """
     runs = read_table(spark, data_dir, "experiments").where(
         f"training_strategy = 'original' AND {one_of('split_name', SCENARIO_VARIANTS)}"
     )
@@ -148,7 +182,10 @@ def _group_metrics(scores: DataFrame, *group: str) -> DataFrame:
 
 
 def site_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate every experiment at every site, to find where it ranks or calibrates badly."""
+    """Evaluate every experiment at every site, to find where it ranks or calibrates badly.
+
+    A score belongs to the site of its response. ``roc_auc`` is null where a site has one class.
+    """
     sites = read_responses(spark, data_dir).select("response_id", "site_id").dropna()
     return _group_metrics(_scores_with(spark, data_dir, sites), "site_id")
 
@@ -171,14 +208,22 @@ def subgroup_model_metrics(
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate ROC area and average precision without ordering the scores."""
+    """Estimate ROC area and average precision without ordering the scores.
+
+    Every usable score is counted into one of about two thousand bins per experiment, so the shuffle
+    does not grow with the log.
+    """
     return sketch_ranking_metrics(read_scores(spark, data_dir), EXPERIMENT)
 
 
 def bootstrap_metric_intervals(
     spark: SparkSession, data_dir: str, resamples: int = RESAMPLES
 ) -> DataFrame:
-    """Put 95% bootstrap limits on each experiment's metrics, so small gaps are not over-read."""
+    """Put 95% bootstrap limits on each experiment's metrics, so small gaps are not over-read.
+
+    Three rows per experiment with both classes: ROC area, Brier score and accuracy. The resamples
+    are seeded, so a rerun gives the same limits.
+    """
     return bootstrap_intervals(_ranking(spark, data_dir), resamples)
 
 
@@ -212,7 +257,11 @@ def compare_at_own_thresholds(exported: DataFrame, experiments: DataFrame) -> Da
 def read_back_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the threshold tables, then compare the experiments using only the published files."""
+    """Publish the threshold tables, then compare the experiments using only the published files.
+
+    Each registered experiment is shown at its own threshold, unless nothing was published for it
+    (``missing_output``) or that threshold is ``off_grid``.
+    """
     root, job = f"{output_folder(spark, output_dir)}/thresholds", "read_back_evaluation"
     draft = Draft(spark, root, job)
     draft.write("thresholds", threshold_sweep(spark, data_dir), "csv")

@@ -15,7 +15,10 @@ def prepare_dataset_variants(
     output_dir: str | None = None,
     options: ExportOptions = ExportOptions(),
 ) -> DataFrame:
-    """Validate the responses, publish both clean variants, and say how many rows each step lost."""
+    """Validate the responses, publish both clean variants, and say how many rows each step lost.
+
+    Invalid responses go to the quarantine with the columns at fault. The raw input stays as it is.
+    """
     study = Study.of_tables(spark, data_dir, output_dir, options)
     unique = study.profiles.selectExpr("response_id", "copies", *HEALTH_SURVEY.answer_names)
     draft = study.draft("variants", "prepare_dataset_variants")

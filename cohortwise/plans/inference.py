@@ -61,12 +61,19 @@ def variant_share_intervals(profiles: DataFrame, level: float = DEFAULT_LEVEL) -
 
 
 def share_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
-    """Give Wilson limits for the positive share, overall and in every observed category."""
+    """Give Wilson limits for the positive share, overall and in every observed category.
+
+    One row per clean variant, coded feature and code; feature ``all`` is the whole variant.
+    """
     return variant_share_intervals(read_profiles(spark, data_dir), level)
 
 
 def mean_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_LEVEL) -> DataFrame:
-    """Give limits for the class means of each numeric answer, and for their difference."""
+    """Give limits for the class means of each numeric answer, and for their difference.
+
+    Per clean variant, a class mean gets Student's limits and class 1 minus class 0 gets Welch's.
+    The figures are null if a class has fewer than two rows.
+    """
     names = HEALTH_SURVEY.numeric
     full = tagged(moments(read_valid(spark, data_dir), names, ["target"]), FULL)
     unique = tagged(moments(read_profiles(spark, data_dir), names, ["target"]), UNIQUE)
@@ -75,25 +82,41 @@ def mean_intervals(spark: SparkSession, data_dir: str, level: float = DEFAULT_LE
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-correlate the ordered variables in all three variants, using every legal pair."""
+    """Rank-correlate the ordered variables in all three variants, using every legal pair.
+
+    Values are ranked afresh within the rows that a pair uses, and ties share their average rank.
+    ``rho`` is null where a variable is constant.
+    """
     patterns = answer_patterns(read_responses(spark, data_dir), HEALTH_SURVEY)
     values = _legal(patterns, RANKED_VARIABLES)
     return correlation.spearman_matrix(patterns, values, VARIANT_WEIGHTS)
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate all answers linearly, each pair over the responses in which both are legal."""
+    """Correlate all answers linearly, each pair over the responses in which both are legal.
+
+    One row per ordered pair, with codes taken as numbers. The correlation is null where a variable
+    is constant.
+    """
     responses = read_responses(spark, data_dir)
     return correlation.pearson_matrix(responses, _legal(responses, HEALTH_SURVEY.answer_names))
 
 
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross every coded feature with the outcome: observed, expected and row percentages."""
+    """Cross every coded feature with the outcome: observed, expected and row percentages.
+
+    A feature uses the responses in which it and the outcome are both legal. Empty combinations of
+    an observed code and class are kept.
+    """
     return hypothesis.contingency_table(_legal_class_cells(spark, data_dir))
 
 
 def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every coded feature for independence from the outcome, with Cramér's V."""
+    """Test every coded feature for independence from the outcome, with Cramér's V.
+
+    The tables are those of `contingency_tables`, without continuity correction. In a large survey
+    nearly every p-value is tiny, so the effect size is what tells features apart.
+    """
     cells = with_every_variable(_legal_class_cells(spark, data_dir), HEALTH_SURVEY.coded)
     return hypothesis.chi_square_test(cells).selectExpr(
         "variable AS feature", "n", "chi_square", "dof", "p_value", "cramers_v", "small_cells"
@@ -101,7 +124,11 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crude_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each binary feature's unadjusted odds ratio, overall and within each age band."""
+    """Give each binary feature's unadjusted odds ratio, overall and within each age band.
+
+    It uses the valid responses, with Woolf's limits. A ratio that shrinks within the bands was
+    partly an effect of age.
+    """
     names = HEALTH_SURVEY.of_kind(BINARY)
     cells = tally(read_valid(spark, data_dir), names, ["age", "target"])
     banded = derive(cells, age_band=f"explode(array(string(age), '{EVERYONE}'))")
@@ -118,7 +145,11 @@ def crude_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the classes differ in each numeric answer, and warn of strong skew."""
+    """Test whether the classes differ in each numeric answer, and warn of strong skew.
+
+    A feature uses the responses in which it and the outcome are both legal. Differences are class 1
+    minus class 0, with Welch's limits and Cohen's d.
+    """
     rows = read_classified(spark, data_dir)
     by_class = moments(rows, _legal(rows, HEALTH_SURVEY.numeric), ["target"])
     return hypothesis.welch_test(with_every_variable(by_class, HEALTH_SURVEY.numeric)).selectExpr(
@@ -153,23 +184,38 @@ def anova_tests(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def tukey_posthoc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which bands differ, after the analyses of variance have said that some do."""
+    """Say which bands differ, after the analyses of variance have said that some do.
+
+    One row per numeric answer, ordinal feature and pair of its bands, over the valid responses.
+    ``p_adjusted`` allows for all the pairs of that analysis.
+    """
     return anova.tukey_comparisons(_band_moments(spark, data_dir))
 
 
 def pairwise_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which bands differ without assuming equal variances, controlling false discoveries."""
+    """Say which bands differ without assuming equal variances, controlling false discoveries.
+
+    The rows are those of `tukey_posthoc`; here all of them form one Benjamini-Hochberg family.
+    """
     return anova.pairwise_welch(_band_moments(spark, data_dir))
 
 
 def kruskal_wallis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the comparisons of classes and of bands on ranks, which skewed answers cannot sway."""
+    """Repeat the comparisons of classes and of bands on ranks, which skewed answers cannot sway.
+
+    One row per numeric answer and grouping (the ordinal features and the target), over the valid
+    responses.
+    """
     valid = valid_responses(read_responses(spark, data_dir), HEALTH_SURVEY)
     return kruskal_wallis(valid, HEALTH_SURVEY.numeric, [*BANDED_FEATURES, HEALTH_SURVEY.target])
 
 
 def site_tests_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every binary feature at every site, controlling false discoveries over all the tests."""
+    """Test every binary feature at every site, controlling false discoveries over all the tests.
+
+    A test needs both codes and both classes among the site's valid responses. Thousands of tests
+    yield chance findings, so each gets a Benjamini-Hochberg and a Bonferroni verdict.
+    """
     placed = read_valid(spark, data_dir).where("site_id IS NOT NULL")
     cells = tally(placed, HEALTH_SURVEY.of_kind(BINARY), ["site_id", "target"])
     tests = hypothesis.chi_square_test(cells, ["site_id"]).where("chi_square IS NOT NULL")

@@ -21,14 +21,21 @@ PREVIEW_ROWS = 10
 
 
 def validate_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing and the invalid answers in each column, by the rules in the codebook."""
+    """Count the missing and the invalid answers in each column, by the rules in the codebook.
+
+    One row per answer column, over all responses. A value that breaks several rules counts once,
+    and a column that the codebook lacks is checked only for infinities.
+    """
     codebook = read_table(spark, data_dir, "codebook")
     rules = validation.codebook_variables(codebook, HEALTH_SURVEY.answer_names)
     return validation.check_variables(read_responses(spark, data_dir), rules)
 
 
 def unexpected_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes found in each coded column, and those that the survey does not define."""
+    """List the codes found in each coded column, and those that the survey does not define.
+
+    Refusal codes such as 7 or 99 show up here. Both lists are complete, ascending and comma-joined.
+    """
     names = [*HEALTH_SURVEY.coded, HEALTH_SURVEY.target]
     cells = with_every_variable(tally(read_responses(spark, data_dir), names), names)
     report = validation.observed_codes(cells, [HEALTH_SURVEY[name] for name in names])
@@ -75,14 +82,22 @@ def data_quality_report(
 
 
 def variable_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each column's documented meaning beside its missing answers and distinct values."""
+    """Put each column's documented meaning beside its missing answers and distinct values.
+
+    One row per answer column, over all responses. Distinct values are exact and include illegal
+    ones.
+    """
     answers = read_responses(spark, data_dir).selectExpr(*HEALTH_SURVEY.answer_names)
     profile = quality.column_profile(tally(answers, HEALTH_SURVEY.answer_names))
     return quality.data_dictionary(profile, answers.dtypes, read_table(spark, data_dir, "codebook"))
 
 
 def bmi_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each variant's body mass indexes beyond 1.5 interquartile ranges; remove none."""
+    """Count each variant's body mass indexes beyond 1.5 interquartile ranges; remove none.
+
+    Quartiles are exact and taken over the finite values. Extreme values may be true, so they are
+    only reported.
+    """
     responses = read_responses(spark, data_dir)
     cells = tally_variants(variants.valid_profiles(responses, HEALTH_SURVEY), ["bmi"]).unionByName(
         variants.tagged(tally(responses, ["bmi"]), RAW)
@@ -104,7 +119,11 @@ def bmi_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_bmi_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the responses whose body mass index is an outlier within their own site."""
+    """List the responses whose body mass index is an outlier within their own site.
+
+    Sites see different people, so each gets its own fences, 1.5 interquartile ranges beyond its
+    exact quartiles. Any response with a site and a finite value takes part.
+    """
     measured = read_responses(spark, data_dir).where(f"site_id IS NOT NULL AND {is_finite('bmi')}")
     values = project(measured, "response_id", "site_id", value="bmi")
     cells = aggregate(values, ["site_id", "value"], n="count(*)")
@@ -128,7 +147,11 @@ def bmi_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the ten answer patterns, valid or not, that are repeated most often."""
+    """Show the ten answer patterns, valid or not, that are repeated most often.
+
+    A pattern far commoner than the rest hints at a default or a loading fault. Missing answers
+    equal each other, and ties go to the lowest response id.
+    """
     patterns = variants.answer_patterns(read_responses(spark, data_dir), HEALTH_SURVEY)
     return quality.most_repeated(patterns, PREVIEW_ROWS).selectExpr(
         "repeat_rank", "response_id AS first_response_id", "copies", *HEALTH_SURVEY.answer_names
@@ -136,7 +159,11 @@ def top_repeated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the feature vectors with both outcomes, which deduplication keeps twice."""
+    """Find the feature vectors with both outcomes, which deduplication keeps twice.
+
+    These are why models need a grouped split even after deduplication. Each is named by its lowest
+    response id.
+    """
     vectors = variants.feature_vectors(read_responses(spark, data_dir), HEALTH_SURVEY)
     return quality.conflicting_vectors(vectors)
 
@@ -183,13 +210,21 @@ def complete_case_extract(
 
 
 def approx_site_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each site's quartiles of the numeric answers in one pass and bounded memory."""
+    """Estimate each site's quartiles of the numeric answers in one pass and bounded memory.
+
+    Each variable uses its own legal values. Counts and ranges are exact, and a quartile is an
+    observed value whose rank is off by at most 0.02% of the count.
+    """
     responses = read_responses(spark, data_dir).where("site_id IS NOT NULL")
     legal = legal_answers(responses, (HEALTH_SURVEY[name] for name in HEALTH_SURVEY.numeric))
     return sketches.sketch_quartiles(responses, legal, ["site_id"])
 
 
 def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct profiles and the duplicate rate of each survey year from sketches."""
+    """Estimate the distinct profiles and the duplicate rate of each survey year from sketches.
+
+    Row counts are exact and distinct counts have a standard error below 1%. The cumulative columns
+    count a profile once over the year and all before it.
+    """
     responses = read_responses(spark, data_dir)
     return sketches.sketch_profile_growth(responses, HEALTH_SURVEY, "survey_year")

@@ -67,7 +67,11 @@ def grouped_stratified_split(
 def stratified_random_split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split all valid responses by class alone, and mark the test rows that this leaks."""
+    """Split all valid responses by class alone, and mark the test rows that this leaks.
+
+    Equal rows are drawn separately, so they can land on both sides. ``group_id`` names a feature
+    vector by its lowest response id. Use this split only to measure the leak.
+    """
     packed = checkpoint(packed_responses(read_responses(spark, data_dir), HEALTH_SURVEY))
     rows = random_split(packed, test_share, seed)
     repeated = aggregate(
@@ -88,13 +92,20 @@ def stratified_random_split(
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each recorded split for feature vectors that occur on both of its sides."""
+    """Check each recorded split for feature vectors that occur on both of its sides.
+
+    Members are the distinct listed responses that the survey holds, valid or not. A split fails if
+    any vector overlaps, whatever its name promises.
+    """
     members = read_table(spark, data_dir, "split_members")
     return leakage.audit_splits(members, read_responses(spark, data_dir), HEALTH_SURVEY)
 
 
 def seen_in_training_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag each test row of the recorded splits whose feature vector also occurs in training."""
+    """Flag each test row of the recorded splits whose feature vector also occurs in training.
+
+    It also counts those training rows and their positives: what the model could have memorised.
+    """
     members = read_table(spark, data_dir, "split_members")
     return leakage.training_matches(members, read_responses(spark, data_dir), HEALTH_SURVEY)
 
@@ -121,20 +132,31 @@ def _rebalance(
 def undersample_majority(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Balance the training side by dropping rows of the larger class; the test side stays."""
+    """Balance the training side by dropping rows of the larger class; the test side stays.
+
+    One row per distinct profile, with its side and ``copies``, 0 if it was dropped. The classes
+    come out exactly equal, and the balanced rows are published.
+    """
     return _rebalance(spark, data_dir, output_dir, UNDERSAMPLE, seed, "undersample_majority")
 
 
 def oversample_minority(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Balance the training side by redrawing rows of the smaller class; the test side stays."""
+    """Balance the training side by redrawing rows of the smaller class; the test side stays.
+
+    One row per distinct profile, with its side and the ``copies`` in which it is used. The classes
+    come out exactly equal, and the balanced rows are published.
+    """
     return _rebalance(spark, data_dir, output_dir, OVERSAMPLE, seed, "oversample_minority")
 
 
 def seeded_profile_sample(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_ROWS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Mark a reproducible random sample of exactly ``size`` profiles for costly diagnostics."""
+    """Mark a reproducible random sample of exactly ``size`` profiles for costly diagnostics.
+
+    Every distinct profile has a row and the same chance, however often it was recorded.
+    """
     rows = profiles(read_unique_vectors(spark, data_dir), HEALTH_SURVEY)
     return sampling.mark_sample(rows.selectExpr("response_id", "target"), size, seed)

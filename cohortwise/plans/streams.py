@@ -26,7 +26,10 @@ from cohortwise.workspace import concurrently, output_folder
 def stream_validate_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append valid responses to the clean table and the rest to the quarantine; return that."""
+    """Append valid responses to the clean table and the rest to the quarantine; return that.
+
+    A quarantined response keeps its answers and names the columns that are missing or illegal.
+    """
     arriving = read_stream(spark, data_dir, "survey_responses")
     tables = responses.validated_tables(arriving, HEALTH_SURVEY, output_folder(spark, output_dir))
     catch_up(tables.values())
@@ -39,7 +42,11 @@ def stream_validate_responses(
 def stream_unique_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the deduplicated modelling table current: each valid profile is appended once."""
+    """Keep the deduplicated modelling table current: each valid profile is appended once.
+
+    A repeat is dropped however late it comes, so the table equals the unique variant built in one
+    batch.
+    """
     arriving = read_stream(spark, data_dir, "survey_responses")
     root = output_folder(spark, output_dir)
     table = responses.unique_profile_table(arriving, HEALTH_SURVEY, root)
@@ -50,7 +57,10 @@ def stream_unique_profiles(
 def stream_monthly_prevalence(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the positive share and mean body mass index per site and interview month."""
+    """Maintain the positive share and mean body mass index per site and interview month.
+
+    A valid response counts in the UTC month of its interview, however late it is received.
+    """
     arriving = read_stream(spark, data_dir, "survey_responses")
     root = output_folder(spark, output_dir)
     table = responses.monthly_prevalence_table(arriving, HEALTH_SURVEY, "bmi", root)
@@ -61,7 +71,10 @@ def stream_monthly_prevalence(
 def stream_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track each experiment's daily confusion counts and calibration as its scores come in."""
+    """Track each experiment's daily confusion counts and calibration as its scores come in.
+
+    A score counts on its UTC day, however late it arrives. Unusable rows are counted as rejected.
+    """
     arriving = read_stream(spark, data_dir, "holdout_scores")
     table = scores.daily_score_table(arriving, output_folder(spark, output_dir))
     catch_up([table])
@@ -85,7 +98,11 @@ def _store_serving_model(spark: SparkSession, data_dir: str, root: str) -> None:
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score arriving requests with the stored logistic classifier, once each despite retries."""
+    """Score arriving requests with the stored logistic classifier, once each despite retries.
+
+    The model and the default answers are built from all distinct profiles before the first start.
+    Scored and rejected requests go to separate tables.
+    """
     folder = output_folder(spark, output_dir)
     root = f"{folder}/serving_model"
     if not Release.find(spark, root):

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from cohortwise.errors import DataLoadError
 from cohortwise.operators.classifiers import Classifier, LogisticClassifier, TreeClassifier
 from cohortwise.sources.releases import Draft, Release
+from cohortwise.storage import Storage
 from cohortwise.workspace import concurrently
 
 JOB = "export_modeling"
@@ -23,6 +24,8 @@ METRICS = "metrics.json"
 _TREE_MODELS = {
     kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel)
 }
+# The folders that MLlib writes for an ensemble.
+_TREE_MODEL_PARTS = ("metadata", "treesMetadata", "data")
 
 Models = Mapping[str, Classifier]
 
@@ -54,6 +57,14 @@ def _write_models(draft: Draft, models: Models) -> None:
     concurrently(draft.spark, jobs)
 
 
+def _is_stored(release: Release, name: str) -> bool:
+    if not release.has(_output_name(name)):
+        return False
+    path, output = release.paths(_output_name(name))[0], release.outputs[_output_name(name)]
+    parts = _TREE_MODEL_PARTS if output["format"] in _TREE_MODELS else ()
+    return all(Storage(release.spark, path).has_files(f"{path}/{part}") for part in parts)
+
+
 def _read_model(release: Release, name: str) -> Classifier:
     path, output = release.paths(_output_name(name))[0], release.outputs[_output_name(name)]
     if output["format"] not in _TREE_MODELS:
@@ -95,10 +106,12 @@ def open_models(
         names = list(metadata["models"])
     except (ValueError, KeyError, TypeError, Py4JJavaError) as error:
         raise DataLoadError(f"The metadata in {root} is unreadable. Run {job} again.") from error
-    retrained = retrain is not None and not all(release.has(_output_name(name)) for name in names)
-    if retrained:
+    absent = [name for name in names if not _is_stored(release, name)]
+    if absent and not retrain:
+        raise DataLoadError(f"The files of {absent} are absent from {root}. Run {job} again.")
+    if absent:
         draft = Draft(spark, root, job, extends=release)
         _write_models(draft, retrain(metadata))
         release = draft.publish(retrained=True)
     models = concurrently(spark, {name: partial(_read_model, release, name) for name in names})
-    return ModelStore(models, metadata, retrained)
+    return ModelStore(models, metadata, retrained=bool(absent))

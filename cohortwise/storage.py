@@ -34,6 +34,11 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def has_files(self, folder: str) -> bool:
+        """Whether a small folder exists and holds more than markers and checksums."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:

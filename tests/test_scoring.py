@@ -110,6 +110,16 @@ def test_restoring_gives_the_same_models(spark, awkward_dir):
     assert (found.roc_auc > LEAST_SMALL_TABLE_AREA).all()
 
 
+def test_a_model_that_lost_only_its_trees_is_restored(spark, awkward_dir, tmp_path):
+    experiment = baseline_experiment(spark, awkward_dir, FEW_TREES)
+    release = scoring.store_baseline_models(experiment, str(tmp_path))
+    for part in Path(release.paths("models/random_forest")[0]).glob("data/part-*"):
+        part.unlink()
+    with pytest.raises(DataLoadError, match="random_forest"):
+        open_models(spark, str(tmp_path))
+    assert scoring.open_baseline_models(spark, awkward_dir, str(tmp_path)).retrained
+
+
 def test_models_are_not_restored_from_other_data(spark, awkward_dir, small_dir, tmp_path):
     save_models(spark, str(tmp_path), {}, baseline_experiment(spark, awkward_dir).record)
     with pytest.raises(DataValidationError, match="not those that the models were built on"):
