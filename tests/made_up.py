@@ -271,6 +271,21 @@ def awkward_files() -> list[tuple]:
     return rows + [(200 + i, names[i], None, START, text) for i, text in enumerate(single[::-1])]
 
 
+def scrambled_files(count: int = 1200) -> list[tuple]:
+    """Tiny files thrown together from sound and unsound cells, many of them under one name."""
+    rng = random.Random(5)
+    cells = ["0", "1", "1", "1.0", "2.5", "", "", " ", "NA", '""', '"1"', " 1", "1.", ".5", "inf"]
+    cells = 3 * cells + ["1.1.1", "-", '"1', '1"', "e1", "1e1", "-0", "Null", '"1,1"', "in"]
+    rows = []
+    for number in range(count):
+        header = rng.sample(["bmi", "age", TARGET], rng.choice([2, 2, 3]))
+        sizes = rng.choices([1, 2, 3, 4], [2, 8, 3, 1], k=rng.randint(1, 3))
+        lines = [header, *(rng.choices(cells, k=size) for size in sizes)]
+        text = rng.choice(["\n", "\r\n"]).join(map(",".join, lines))
+        rows.append((number, f"{number % 3 and number % 40}.csv", 1, START, text))
+    return rows
+
+
 def _dictionaries() -> dict[str, list]:
     codebook = [
         (v.name, v.name.title(), v.kind, "feature", v.allowed)

@@ -80,8 +80,10 @@ def loadable(data_dir: str) -> list[File]:
     return [file for file in files_in_order(data_dir) if file.status == "loaded"]
 
 
-@pytest.fixture(params=["sample", "awkward", "none"])
-def data_dir(request):
+@pytest.fixture(params=["sample", "awkward", "scrambled", "none"])
+def data_dir(request, tmp_path):
+    if request.param == "scrambled":
+        return made_up.write_tables(tmp_path / "data", survey_files=made_up.scrambled_files())
     if request.param == "awkward":
         request.getfixturevalue("as_if_huge")
     folders = {"sample": "medium_dir", "awkward": "awkward_dir", "none": "barren_dir"}
@@ -200,6 +202,15 @@ def test_rows_are_numbered_across_the_splits_of_one_large_file(spark, tmp_path,
     assert_same_rows(records.select("row_no", "bmi"), expected)
 
 
+def test_a_folder_is_ingested_as_it_grows(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for expected_rows, name in enumerate(("first.csv", "second.csv"), 1):
+        (inbox / name).write_text(f"{HEADER}\n{LINE}")
+        records = deliveries.ingest_survey_records(spark, "", tmp_path / "output", inbox)
+        assert records.count() == expected_rows
+
+
 def test_an_absent_folder_is_explained(spark, tmp_path):
     with pytest.raises(DataLoadError, match="no file or folder"):
         deliveries.load_survey_files(spark, "", csv_folder=tmp_path / "nowhere")
