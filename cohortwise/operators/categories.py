@@ -1,7 +1,4 @@
-"""Descriptive tables of coded variables, computed from their cells.
-
-A coded variable has a handful of categories, so the windows here span a handful of rows.
-"""
+"""Descriptive tables of coded variables, computed from their cells."""
 
 from __future__ import annotations
 
@@ -12,7 +9,7 @@ from pyspark.sql import DataFrame
 from cohortwise.functions.estimates import percent
 from cohortwise.functions.sql import aggregate, derive, one_of, over, project
 from cohortwise.operators.cells import CATEGORY, class_counts
-from cohortwise.operators.joins import lookup
+from cohortwise.operators.joins import lookup_stored
 from cohortwise.operators.numeric import Distribution
 from cohortwise.questionnaire import Questionnaire
 from cohortwise.workspace import checkpoint
@@ -20,11 +17,17 @@ from cohortwise.workspace import checkpoint
 _NAMES = {"category": CATEGORY, "category_label": "coalesce(label, category)"}
 
 
+def _with_group_totals(counts: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+    """Add aggregates of each row's group. Unvalidated answers may take arbitrarily many values."""
+    stored = checkpoint(counts)
+    return lookup_stored(stored, aggregate(stored, keys, **totals), keys)
+
+
 def category_shares(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each labelled category's count and its percentage of ``group_size``, missing included."""
     keys = [*by, "variable"]
-    merged = aggregate(cells.repartition(*keys), [*keys, "value"], n="sum(n)", label="max(label)")
-    sized = derive(merged, group_size=f"sum(n) {over(keys)}")
+    merged = aggregate(cells, [*keys, "value"], n="sum(n)", label="max(label)")
+    sized = _with_group_totals(merged, keys, group_size="sum(n)")
     return project(
         sized,
         *keys,
@@ -78,12 +81,10 @@ def binary_gaps(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def value_shares(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The percentage of each class found at every value. The values may be arbitrarily many."""
-    keys = [*by, "variable"]
-    counts = checkpoint(class_counts(cells, by))
-    totals = aggregate(counts, keys, all_negatives="sum(negatives)", all_positives="sum(positives)")
+    """The percentage of each class found at every value."""
+    class_sizes = {"all_negatives": "sum(negatives)", "all_positives": "sum(positives)"}
     return derive(
-        lookup(counts, totals, keys),
+        _with_group_totals(class_counts(cells, by), [*by, "variable"], **class_sizes),
         percent_of_negatives=percent("negatives", "all_negatives"),
         percent_of_positives=percent("positives", "all_positives"),
     ).drop("all_negatives", "all_positives")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import DataValidationError
 from cohortwise.functions.matrices import as_arrays, as_matrices
 from cohortwise.functions.sql import aggregate
-from cohortwise.workspace import ship_with_tasks
+from cohortwise.workspace import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -258,11 +258,9 @@ def fit_logits(
     error.
     """
     numbers = as_arrays(rows, [sample, "negatives", "positives", *terms])
-    blocks = numbers.mapInArrow(_pack_blocks, "sample bigint, size bigint, content binary").cache()
-    try:
-        searches = _start_searches(blocks, len(terms) + 2, list(specs.values()))
-        while unfinished := [search for search in searches if not search.done]:
-            _advance_all(blocks, len(terms) + 2, unfinished)
-    finally:
-        blocks.unpersist()
+    blocks = checkpoint(numbers.mapInArrow(_pack_blocks, "sample long, size long, content binary"))
+    width = len(terms) + 2
+    searches = _start_searches(blocks, width, list(specs.values()))
+    while unfinished := [search for search in searches if not search.done]:
+        _advance_all(blocks, width, unfinished)
     return {name: search.result() for name, search in zip(specs, searches)}

@@ -162,7 +162,8 @@ def scenario_auc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "experiments").where(
         f"training_strategy = 'original' AND {one_of('split_name', SCENARIO_VARIANTS)}"
     )
-    areas = _ranking(spark, data_dir).metrics().where(BOTH_CLASSES).join(runs, EXPERIMENT)
+    scores = lookup_stored(read_scores(spark, data_dir), runs, EXPERIMENT, "left_semi")
+    areas = Ranking(scores, EXPERIMENT).metrics().where(BOTH_CLASSES).join(runs, EXPERIMENT)
     run = "struct(started_at, experiment_id, roc_auc)"
     latest = {
         name: f"max(if(split_name = '{name}', {run}, NULL)).roc_auc" for name in SCENARIO_VARIANTS
