@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ SALTS_PER_PARTITION = 16
 MAX_SALTS = 2048
 
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,7 +58,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     is_hot = one_of(key_hash, frequent)
     salts = min(MAX_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     # Content and input partition both repeat when a task is retried, so the salt does too.
-    salt = f"int(pmod(xxhash64(struct(*), spark_partition_id()), {salts}))"
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    salt = f"int(pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {salts}))"
     spread = derive(rows, join_salt=f"if({is_hot}, {salt}, 0)")
     copied = derive(facts, join_salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return spread.join(copied, [*keys, "join_salt"], how).drop("join_salt")

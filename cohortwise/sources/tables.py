@@ -57,6 +57,11 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of a data folder, with the columns and types it was stored in."""
+    return spark.read.parquet(_existing(spark, table_path(data_dir, name)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, table_path(data_dir, name)))
 
