@@ -79,14 +79,27 @@ def _count_of(characters: str) -> str:
     return f"bigint(octet_length(body) - octet_length({others}))"
 
 
+def _with_twins(values: str, key: str) -> str:
+    """Those ``values`` whose leading ``key`` is not unique. Sorting makes twins neighbours."""
+    before, after = (key.format(f"get(sorted, rank {step})") for step in ("- 1", "+ 1"))
+    has_twin = f"{key.format('one')} IN ({before}, {after})"
+    return let("sorted", f"sort_array({values})", f"filter(sorted, (one, rank) -> {has_twin})")
+
+
 def _repeated_words() -> str:
-    """Sort the three-word windows, so that equal ones are neighbours, and count what they cover."""
-    window = struct_of(words="concat_ws(' ', words[at], words[at + 1], words[at + 2])", at="at")
-    windows = f"sort_array(transform({positions('(size(words) - 2)')}, at -> {window}))"
-    has_twin = "one.words IN (get(sorted, rank - 1).words, get(sorted, rank + 1).words)"
-    repeated = f"filter(sorted, (one, rank) -> {has_twin})"
+    """Count the words that repeated three-word windows cover.
+
+    Each window is first one number, a hash above its position. Only the few whose hash repeats
+    are then compared as text.
+    """
+    three = "words[at], words[at + 1], words[at + 2]"
+    numbered = f"at -> shiftleft(xxhash64({three}), 32) + at"
+    numbers = f"transform({positions('(size(words) - 2)')}, {numbered})"
+    suspects = f"transform({_with_twins(numbers, 'shiftright({}, 32)')}, n -> int(n & {2**31 - 1}))"
+    window = struct_of(words=f"concat_ws(' ', {three})", at="at")
+    repeated = _with_twins(f"transform({suspects}, at -> {window})", "{}.words")
     covered = f"flatten(transform({repeated}, one -> sequence(one.at, one.at + 2)))"
-    return f"bigint({let('sorted', windows, f'size(array_distinct({covered}))')})"
+    return f"bigint(size(array_distinct({covered})))"
 
 
 def text_counts(text: str = TEXT) -> str:
