@@ -31,12 +31,12 @@ from cohortwise.functions.sql import (
 from cohortwise.llm.columns import CARRIED, TEXT, packed, unpacked
 from cohortwise.operators.joins import lookup
 from cohortwise.operators.validation import require_columns
-from cohortwise.workspace import checkpoint, shuffle_partitions
+from cohortwise.workspace import checkpoint
 
 DIMENSIONS = ("lang", "n_chars")
 ROW_OVERHEAD_BYTES = 8
 MAX_SHARDS = 2**18
-SLICE_BYTES = 128 * 1024 * 1024
+SLICE_BYTES = 32 * 1024 * 1024
 
 # How far a cut may miss its median, as a share of one shard: always, and to keep copies together.
 PRECISION = 0.001
@@ -210,9 +210,8 @@ def assign_shards(
     tree.add(0, shards)
     tree.grow(derive(outlines, places=places), len(axes))
 
-    # A shard may be far larger than a task, so it is numbered in slices of its order.
-    tasks = 2 * shuffle_partitions(docs.sparkSession)
-    slices = math.ceil(max(tree.shard_bytes / SLICE_BYTES, tasks / shards))
+    # A shard may be far larger than a task, so it is numbered and written in slices of its order.
+    slices = max(1, math.ceil(tree.shard_bytes / SLICE_BYTES))
     keys = ["shard", "shard_slice"]
 
     def sliced(rows: DataFrame) -> DataFrame:
