@@ -94,6 +94,11 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """A table whose size the questionnaire bounds, as one sorted partition: a file to be read."""
+    return rows.repartition(1).sortWithinPartitions(*map(F.expr, keys))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in Python, built without starting a Python worker."""
     struct = StructType.fromDDL(schema)
@@ -101,6 +106,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def binary_search(array: str, value: str, longest: int) -> dict[str, str]:
+    """Columns for `derive` that end in ``reached``: how many sorted elements ``value`` reaches.
+
+    There is one for each halving of the ``longest`` array, so the search stays in compiled code.
+    """
+    columns, found = {}, "0"
+    for bit in reversed(range(max(1, longest).bit_length())):
+        name, step = f"reached_{bit}" if bit else "reached", 1 << bit
+        columns[name] = f"{found} + if(get({array}, {found} + {step - 1}) <= {value}, {step}, 0)"
+        found = name
+    return columns
+
+
 def utc_date(timestamp: str) -> str:
     """The UTC calendar date of an instant, whatever the session's time zone."""
     micros, day = f"unix_micros({timestamp})", 86_400_000_000
