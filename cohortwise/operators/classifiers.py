@@ -18,13 +18,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.errors import ModelTrainingError
+from cohortwise.errors import InvalidParameterError, ModelTrainingError
 from cohortwise.functions.estimates import logistic_probability
 from cohortwise.functions.sql import array_of, derive, literal, project, small_table
 from cohortwise.operators.logit import LogitSpec, fit_logits
-from cohortwise.operators.sampling import DEFAULT_SEED
+from cohortwise.operators.sampling import DEFAULT_SEED, numbered_copies
 from cohortwise.operators.validation import require_both_classes, require_training_rows
-from cohortwise.workspace import checkpoint
+from cohortwise.workspace import checkpoint, once
 
 LOGISTIC_REGRESSION = "logistic_regression"
 RANDOM_FOREST = "random_forest"
@@ -37,24 +37,43 @@ L2_PENALTY = 1.0
 SMALL_PARTITION_ROWS = 75_000
 SMALL_PARTITIONS = 16
 LARGE_PARTITION_ROWS = 500_000
-HEAVIEST_ROW_SHARE = 1e-4
+DEEPEST_TREE = 30
+EQUAL_WEIGHTS = (1.0, 1.0)
 
 _VECTOR = "feature_vector"
 _CLASS_PROBABILITIES = "class_probabilities"
-# A forest caches a few numbers per row and tree. Those that fill every core on their own take
-# turns, because side by side they would finish no sooner and need that memory several times over.
-_large_forest_turn = threading.Lock()
+# An ensemble caches its own copy of the rows. Those that fill every core on their own take turns,
+# because side by side they would finish no sooner and need that memory several times over.
+_large_ensemble_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The parameters of the forest and of the boosted model. MLlib needs a limit on depth."""
+    """The parameters of the forest and of the boosted model.
+
+    MLlib needs a limit on depth, and cuts an amount into at most ``max_bins`` ranges. A forest's
+    split chooses among ``forest_split_features`` features, by default the square root of all.
+    """
 
     forest_trees: int = 100
-    forest_depth: int = 8
+    forest_depth: int = 14
+    forest_leaf_rows: int = 1
+    forest_split_features: int | None = None
     boosting_trees: int = 100
     boosting_depth: int = 3
+    boosting_leaf_rows: int = 1
     learning_rate: float = 0.1
+    max_bins: int = 128
+
+    def __post_init__(self) -> None:
+        counts = {name: value for name, value in vars(self).items() if value is not None}
+        if not 0 < counts.pop("learning_rate", 0) <= 1:
+            raise InvalidParameterError("The learning rate lies above 0 and at most at 1.")
+        for name, value in counts.items():
+            if not isinstance(value, int) or value < 1 + (name == "max_bins"):
+                raise InvalidParameterError(f"{value!r} is too small or not whole for {name}.")
+        if max(self.forest_depth, self.boosting_depth) > DEEPEST_TREE:
+            raise InvalidParameterError(f"Trees are at most {DEEPEST_TREE} levels deep.")
 
 
 @dataclass(frozen=True)
@@ -115,8 +134,12 @@ def _as_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(array_of(f"double({name})" for name in features)))
 
 
-def logistic_spec(samples: Iterable[int] = (0,), balanced: bool = False) -> LogitSpec:
-    return LogitSpec(tuple(samples), penalty=L2_PENALTY, balanced=balanced)
+def logistic_spec(
+    samples: Iterable[int] = (0,),
+    balanced: bool = False,
+    class_weights: Sequence[float] = EQUAL_WEIGHTS,
+) -> LogitSpec:
+    return LogitSpec(tuple(samples), None, L2_PENALTY, balanced, tuple(class_weights))
 
 
 def train_logistics(
@@ -137,90 +160,123 @@ def train_logistics(
             fit.scales.tolist(),
             intercept,
             coefficients,
-            {"l2_penalty": specs[name].penalty, "balanced": specs[name].balanced},
+            {
+                "l2_penalty": specs[name].penalty,
+                "balanced": specs[name].balanced,
+                "class_weights": list(specs[name].class_weights),
+            },
         )
     return classifiers
 
 
 def train_logistic(
-    rows: DataFrame, features: Sequence[str], balanced: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    balanced: bool = False,
+    class_weights: Sequence[float] = EQUAL_WEIGHTS,
 ) -> LogisticClassifier:
     """Minimise the summed log-loss plus half the squared coefficients of standardised features."""
-    spec = logistic_spec(balanced=balanced)
+    spec = logistic_spec(balanced=balanced, class_weights=class_weights)
     return train_logistics(rows, features, {LOGISTIC_REGRESSION: spec})[LOGISTIC_REGRESSION]
 
 
-def split_heavy_rows(rows: DataFrame, total_copies: float) -> DataFrame:
-    """Share the ``copies`` of a very frequent row among several rows, keeping their sum.
-
-    MLlib resamples whole rows, so one draw would otherwise decide on all of those copies at once.
-    """
-    pieces = f"int(ceil(copies / {literal(max(1.0, HEAVIEST_ROW_SHARE * total_copies))}))"
-    return derive(rows, copies=f"explode(array_repeat(try_divide(copies, {pieces}), {pieces}))")
-
-
 class TreeTrainer:
     """Checked training rows in a fixed layout, from which any number of ensembles can be trained.
 
     MLlib draws its random numbers per partition, so the same seed only gives the same trees if the
-    rows are partitioned and ordered by their content alone.
+    rows are partitioned and ordered by their content alone. ``class_weights`` are those of the
+    negatives and the positives; ``balanced`` first gives both classes the same total weight.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED):
         self.features, self.seed = list(features), seed
-        size, self._negatives, self._positives = require_training_rows(rows, features, "copies")
-        self._partitions = max(
-            min(math.ceil(size / SMALL_PARTITION_ROWS), SMALL_PARTITIONS),
-            math.ceil(size / LARGE_PARTITION_ROWS),
-        )
-        columns = [*features, "target", "copies"]
-        numbers = project(rows, **{name: f"double({name})" for name in columns})
-        even = split_heavy_rows(numbers, self._negatives + self._positives)
-        ordered = even.repartition(self._partitions, *columns).sortWithinPartitions(*columns)
-        self._rows = checkpoint(
-            ordered.select(_as_vector(features).alias(_VECTOR), "target", "copies")
-        )
+        self._size, *self._classes = require_training_rows(rows, features, "copies")
+        answers = {name: f"double({name})" for name in [*features, "target"]}
+        self._rows = project(rows, "copies", **answers)
+
+    @once
+    def weighted_rows(self) -> DataFrame:
+        """Each row once, weighing as much as its copies."""
+        return self._laid_out(self._rows, self._size)
+
+    @once
+    def single_rows(self) -> DataFrame:
+        """One row per copy, so that a bootstrap draws every response on its own."""
+        if sum(self._classes) == self._size:
+            return self.weighted_rows
+        return self._laid_out(derive(numbered_copies(self._rows), copies="1"), sum(self._classes))
 
     def random_forest(
-        self, settings: TreeSettings = TreeSettings(), balanced: bool = False
+        self,
+        settings: TreeSettings = TreeSettings(),
+        balanced: bool = False,
+        class_weights: Sequence[float] = EQUAL_WEIGHTS,
     ) -> TreeClassifier:
-        """Bootstrapped Gini trees that choose among the square root of the features."""
+        """Bootstrapped Gini trees, each split of which chooses among a few random features."""
         parameters = {
             "numTrees": settings.forest_trees,
             "maxDepth": settings.forest_depth,
-            "featureSubsetStrategy": "sqrt",
+            "minInstancesPerNode": settings.forest_leaf_rows,
+            "maxBins": settings.max_bins,
+            "featureSubsetStrategy": str(settings.forest_split_features or "sqrt"),
             "impurity": "gini",
             "bootstrap": True,
         }
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        with _large_forest_turn if self._partitions >= cores else nullcontext():
-            return self._train(RandomForestClassifier(cacheNodeIds=True), parameters, balanced)
-
-    def gradient_boosting(self, settings: TreeSettings = TreeSettings()) -> TreeClassifier:
+        estimator = RandomForestClassifier(cacheNodeIds=True)
+        return self._train(estimator, self.single_rows, parameters, balanced, class_weights)
+
+    def gradient_boosting(
+        self,
+        settings: TreeSettings = TreeSettings(),
+        balanced: bool = False,
+        class_weights: Sequence[float] = EQUAL_WEIGHTS,
+    ) -> TreeClassifier:
         """Boosted trees under log-loss, each of which sees every row."""
         parameters = {
             "maxIter": settings.boosting_trees,
             "maxDepth": settings.boosting_depth,
+            "minInstancesPerNode": settings.boosting_leaf_rows,
+            "maxBins": settings.max_bins,
             "stepSize": settings.learning_rate,
             "lossType": "logistic",
             "subsamplingRate": 1.0,
         }
-        return self._train(GBTClassifier(), parameters, balanced=False)
-
-    def _train(self, estimator, parameters: dict[str, Any], balanced: bool) -> TreeClassifier:
-        rows = self._rows
-        if balanced:
-            half = (self._negatives + self._positives) / 2
-            weights = f"{literal(half / self._positives)}, {literal(half / self._negatives)}"
-            rows = derive(rows, copies=f"copies * if(target = 1, {weights})")
+        return self._train(GBTClassifier(), self.weighted_rows, parameters, balanced, class_weights)
+
+    def _laid_out(self, rows: DataFrame, size: int) -> DataFrame:
+        ordered = rows.repartition(_partitions(size), *rows.columns)
+        ordered = ordered.sortWithinPartitions(*rows.columns)
+        vectors = _as_vector(self.features).alias(_VECTOR)
+        return checkpoint(ordered.select(vectors, "target", "copies"))
+
+    def _train(
+        self,
+        estimator,
+        rows: DataFrame,
+        parameters: dict[str, Any],
+        balanced: bool,
+        class_weights: Sequence[float],
+    ) -> TreeClassifier:
+        negative, positive = (
+            literal(weight * (sum(self._classes) / 2 / size if balanced else 1.0))
+            for weight, size in zip(class_weights, self._classes)
+        )
+        weighted = derive(rows, copies=f"copies * if(target = 1, {positive}, {negative})")
         estimator.setParams(
             featuresCol=_VECTOR, labelCol="target", weightCol="copies", seed=self.seed, **parameters
         )
-        model = estimator.setProbabilityCol(_CLASS_PROBABILITIES).fit(rows)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        with _large_ensemble_turn if _partitions(sum(self._classes)) >= cores else nullcontext():
+            model = estimator.setProbabilityCol(_CLASS_PROBABILITIES).fit(weighted)
         # The copy leaves the training summary behind, and with it the training rows.
         lean = model.copy({model.rawPredictionCol: "", model.predictionCol: ""})
-        recorded = {**parameters, "seed": self.seed, "balanced": balanced}
-        return TreeClassifier(self.features, lean, recorded)
+        weighting = {"balanced": balanced, "class_weights": list(class_weights)}
+        return TreeClassifier(self.features, lean, {**parameters, "seed": self.seed, **weighting})
+
+
+def _partitions(rows: int) -> int:
+    small = min(math.ceil(rows / SMALL_PARTITION_ROWS), SMALL_PARTITIONS)
+    return max(small, math.ceil(rows / LARGE_PARTITION_ROWS))
 
 
 def score_with_all(rows: DataFrame, models: Mapping[str, Classifier], *kept: str) -> DataFrame:

@@ -35,13 +35,14 @@ class LogitSpec:
     """One model: the ``samples`` it learns from, how many leading terms it uses, its objective.
 
     ``penalty`` multiplies half the squared coefficients of the standardised terms. ``balanced``
-    gives both classes the same total weight.
+    gives both classes the same total weight, which ``class_weights`` then multiply.
     """
 
     samples: tuple[int, ...] = (0,)
     term_count: int | None = None
     penalty: float = 0.0
     balanced: bool = False
+    class_weights: tuple[float, float] = (1.0, 1.0)
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ class _Search:
         self.ridge = np.r_[0.0, np.full(len(self.means), spec.penalty)]
         self.done = not self.classes.all()
         counts = np.maximum(self.classes, 1e-9)
-        self.class_weights = size / (2 * counts) if spec.balanced else np.ones(2)
+        evened = size / (2 * counts) if spec.balanced else np.ones(2)
+        self.class_weights = evened * spec.class_weights
         weighted = counts * self.class_weights
         self.best = np.r_[np.log(weighted[1] / weighted[0]), np.zeros(len(self.means))]
         self.best_objective = weighted @ np.log(weighted / weighted.sum())

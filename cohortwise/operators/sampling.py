@@ -16,8 +16,10 @@ from cohortwise.errors import DataValidationError, InvalidParameterError
 from cohortwise.functions.sql import aggregate, derive, literal, project
 from cohortwise.operators.ordering import SLICE, Ordering, slice_count
 from cohortwise.operators.validation import require_both_classes
+from cohortwise.workspace import spread
 
 DEFAULT_SEED = 42
+COPIES_PER_BATCH = 100_000
 UNDERSAMPLE = "undersample"
 OVERSAMPLE = "oversample"
 BITS_PER_PASS = 11
@@ -147,6 +149,20 @@ def balance_classes(
     return Balanced(derive(larger_class, copies="1").unionByName(copied), sizes, (more, more))
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says, with a ``copy_no`` from 0 in place of that count.
+
+    A very frequent row is first cut into batches, which different tasks then expand.
+    """
+    few = derive(rows.where(f"copies BETWEEN 1 AND {COPIES_PER_BATCH}"), first_copy="0L")
+    starts = f"explode(sequence(0L, bigint(copies) - 1, {COPIES_PER_BATCH}))"
+    many = derive(rows.where(f"copies > {COPIES_PER_BATCH}"), first_copy=starts)
+    last = f"least(first_copy + {COPIES_PER_BATCH}, bigint(copies)) - 1"
+    batches = few.unionByName(spread(many, *many.columns))
+    numbered = derive(batches, copy_no=f"explode(sequence(first_copy, {last}))")
+    return numbered.drop("first_copy", "copies")
+
+
 def repeat_copies(rows: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` says."""
-    return derive(rows, copy="explode(array_repeat(1, copies))").drop("copy", "copies")
+    return numbered_copies(rows).drop("copy_no")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortwise.operators import bootstrap, joins, ordering, regression
+from cohortwise.operators import bootstrap, joins, ordering, regression, sampling
 from cohortwise.session import build_session
 from cohortwise.sources import csv_files
 from tests import made_up
@@ -59,6 +59,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.2)
     monkeypatch.setattr(regression, "ROWS_PER_GROUP_TASK", 60)
     monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 3)
+    monkeypatch.setattr(sampling, "COPIES_PER_BATCH", 5)
     monkeypatch.setattr(bootstrap, "SCORES_PER_BLOCK", 16)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield

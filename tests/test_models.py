@@ -17,11 +17,11 @@ from cohortwise.operators.classifiers import (
     LogisticClassifier,
     TreeSettings,
     TreeTrainer,
-    split_heavy_rows,
     train_logistic,
 )
 from cohortwise.operators.splitting import fold_shares, grouped_split, holdout_shares
 from cohortwise.plans import model_validation, models, splits
+from cohortwise.plans.exports.study import ExportOptions, Study
 from cohortwise.plans.inputs import read_unique_vectors
 from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.model_store import open_models
@@ -71,11 +71,23 @@ def test_training_refuses_missing_values_and_a_single_class(spark, train, last_r
         train(rows.selectExpr("*", "1 AS copies"), ["x"])
 
 
-def test_a_dominant_row_is_split_without_changing_its_weight(spark):
-    rows = small_table(spark, [(1, 1.0), (2, 250.0), (3, 999_749.0)], "x int, copies double")
-    pieces = frame_of(split_heavy_rows(rows, 1_000_000)).groupby("x").copies
-    assert pieces.sum().tolist() == pytest.approx([1, 250, 999_749])
-    assert pieces.size().tolist() == [1, 3, 9998] and pieces.max().max() <= 100
+def test_a_forest_draws_every_copy_of_a_dominant_row_on_its_own(spark):
+    counted = [(1, 0, 1), (2, 1, 250), (3, 0, 399_749)]
+    trainer = TreeTrainer(small_table(spark, counted, "x int, target int, copies bigint"), ["x"])
+    rows = frame_of(trainer.single_rows.selectExpr("target", "copies", "spark_partition_id() task"))
+    assert (len(rows), rows.target.sum(), set(rows.copies)) == (400_000, 250, {1})
+    assert rows.task.value_counts(normalize=True).max() < 0.2
+    assert sorted(row.copies for row in trainer.weighted_rows.collect()) == [1, 250, 399_749]
+
+
+def test_the_default_forest_does_better_on_rows_it_has_seen(spark, medium_dir):
+    leaky = Study.of_tables(spark, medium_dir, None, ExportOptions()).scenarios["full_random"]
+    forest = {"forest": leaky.tree_trainer.random_forest()}
+    scores = frame_of(leaky.test_scores("copies", "seen_in_training", models=forest))
+    rows = scores.loc[scores.index.repeat(scores.copies)]
+    subsets = rows.groupby("seen_in_training")
+    unseen, seen = (all_metrics(subset.y_true, subset.probability) for _, subset in subsets)
+    assert seen["recall"] > unseen["recall"] + 0.1 and seen["pr_auc"] > unseen["pr_auc"] + 0.1
 
 
 def assert_sound_scores(scores: pd.DataFrame, data_dir: str, least_area: float) -> pd.DataFrame:
@@ -93,12 +105,19 @@ def test_random_forests_at_their_real_size(spark, medium_dir, tmp_path):
     by_weighting = scores.groupby("weighting")
     tests = {name: assert_sound_scores(rows, medium_dir, 0.75) for name, rows in by_weighting}
     assert tests["none"].probability.mean() == pytest.approx(tests["none"].target.mean(), abs=0.01)
-    assert tests["balanced"].probability.mean() > 0.3
+    # The purer a leaf, the less class weights move it, so a deep forest is held to the plain one.
+    assert tests["balanced"].probability.mean() > 1.5 * tests["none"].probability.mean()
     stored = open_models(spark, f"{tmp_path}/random_forests").models["none"]
     assert stored.model.getNumTrees == 100
     assert stored.parameters["maxDepth"] == TreeSettings.forest_depth
 
 
+def test_class_weights_inflate_the_probabilities_of_a_shallow_forest(spark, medium_dir):
+    setup = models.baseline_experiment(spark, medium_dir)
+    forest = setup.tree_trainer.random_forest(TreeSettings(forest_depth=8), balanced=True)
+    assert frame_of(forest.score(setup.test_rows)).probability.mean() > 0.3
+
+
 def test_gradient_boosting_at_its_real_size(spark, medium_dir):
     scores = frame_of(models.gradient_boosting_scores(spark, medium_dir))
     test = assert_sound_scores(scores, medium_dir, 0.77)
@@ -271,3 +290,11 @@ def test_tuning_confirms_only_the_winners(spark, awkward_dir, tmp_path):
     assert set(open_models(spark, f"{tmp_path}/tuned_models").models) == set(grid)
     with pytest.raises(InvalidParameterError):
         model_validation.tune_tree_models(spark, awkward_dir, grid={"random_forest": []})
+
+
+def test_no_winner_of_the_default_grid_falls_below_its_baseline(spark, small_dir):
+    found = frame_of(model_validation.tune_tree_models(spark, small_dir))
+    assert set(found.tree_count) == {100}
+    for _, rows in found.groupby("model_name"):
+        [winner], [baseline] = rows.cv_roc_auc[rows.chosen], rows.cv_roc_auc[rows.is_baseline]
+        assert winner == rows.cv_roc_auc.max() >= baseline > LEAST_SMALL_TABLE_AREA

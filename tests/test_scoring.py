@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortwise.errors import DataLoadError, DataValidationError
+from cohortwise.functions.sql import small_table
 from cohortwise.operators import requests
 from cohortwise.operators.classifiers import MODEL_NAMES, LogisticClassifier
 from cohortwise.plans import scoring, splits, streams
@@ -50,6 +51,7 @@ def answered_by_hand(data_dir: str, train: pd.DataFrame) -> list[tuple[dict, str
         else:
             p = predict(pd.DataFrame([defaults | given]))[0]
             answer = (21 - len(given), p, int(p >= request["threshold"]))
+            request["profile"] = [float((defaults | given)[name]) for name in FEATURES]
             results.append((request, "scored", dict(zip(UNSCORED, answer))))
     return results
 
@@ -58,16 +60,25 @@ def test_requests_are_scored_with_the_model_they_name(spark, awkward_dir, tmp_pa
     result = scoring.score_risk_profiles(spark, awkward_dir, tmp_path, FEW_TREES)
     sides = frame_of(splits.grouped_stratified_split(spark, awkward_dir))
     train = unique_frame(awkward_dir).merge(sides[sides.side == "train"], on="response_id")
-    found = {row.request_id: row.asDict() for row in result.collect()}
-    expected = []
-    for request, status, answer in answered_by_hand(awkward_dir, train):
+    answered, expected = answered_by_hand(awkward_dir, train), []
+    profiles = small_table(
+        spark,
+        [(r["request_id"], *r["profile"]) for r, status, _ in answered if status == "scored"],
+        ", ".join(["request_id bigint", *(f"{name} double" for name in FEATURES)]),
+    )
+    reloaded = {}
+    for name, model in open_models(spark, f"{tmp_path}/models").models.items():
+        reloaded[name] = dict(model.score(profiles).select("request_id", "probability").collect())
+        means = frame_of(model.score(spark.createDataFrame(train[FEATURES]))).groupby("high_bp")
+        assert means.probability.mean().is_monotonic_increasing
+    for request, status, answer in answered:
         named = {name: request[name] for name in ("model_name", "threshold")}
         if request["model_name"] not in MODEL_NAMES:
             status, answer = "unknown_model", UNSCORED
         if status != "scored":
             named = dict.fromkeys(named)
         elif request["model_name"] != "logistic_regression":
-            p = found[request["request_id"]]["probability"]
+            p = reloaded[request["model_name"]][request["request_id"]]
             assert 0 <= p <= 1 and p != answer["probability"]
             answer = answer | dict(probability=p, classification=int(p >= request["threshold"]))
         expected.append(dict(request_id=request["request_id"], status=status) | named | answer)
