@@ -36,6 +36,7 @@ def load_survey_files(
     """Say for every file whether it is a numeric table, and quarantine it with the reason if not.
 
     The files are the deliveries in ``data_dir``, or those in ``csv_folder`` when it is given.
+    There a file may also be ``unreadable`` or ``not_utf8``.
     """
     draft = Draft(spark, f"{output_folder(spark, output_dir)}/load_report", "load_survey_files")
     report = draft.write("files", deliveries.load_report(_files(spark, data_dir, csv_folder)))
@@ -79,7 +80,7 @@ def reference_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per later loadable file of a name. It matches if its rows, columns, missing cells,
     repeats and target counts are those of the first; ``same_bytes`` is the stricter test.
     """
-    delivered = read_table(spark, data_dir, "survey_files")
+    delivered = deliveries.with_repeated_names(read_table(spark, data_dir, "survey_files"))
     profiles = deliveries.file_profiles(DeliveredFiles(delivered), HEALTH_SURVEY)
     digests = project(delivered, "file_id", sha256="sha2(csv_text, 256)")
     return deliveries.redelivery_drift(profiles.join(digests, "file_id"))

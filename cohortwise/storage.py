@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -39,6 +40,19 @@ class Storage:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else ()
         return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
+    def hidden_files(self, path: str) -> list[str]:
+        """The URIs of the files at or under ``path`` that Spark's readers skip for their names."""
+        if not self.is_folder(path):
+            return [self.qualified(path)] if self._path(path).getName()[0] in "_." else []
+        found, level = set(), re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/"))
+        while len(self._system.globStatus(self._path(f"{level}/*")) or ()):
+            for hidden in self._system.globStatus(self._path(f"{level}/[_.]*")):
+                files = self._system.listFiles(hidden.getPath(), True)
+                while files.hasNext():
+                    found.add(files.next().getPath().toUri().toASCIIString())
+            level += "/*"
+        return sorted(found)
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:
