@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortwise.errors import DataLoadError
-from cohortwise.operators.validation import require_numeric
+from cohortwise.operators.validation import require_columns, require_numeric
 from cohortwise.questionnaire import HEALTH_SURVEY, Questionnaire
 from cohortwise.storage import Storage
 
@@ -17,6 +19,9 @@ SCHEMAS = {
         "response_id bigint, site_id bigint, survey_year int, interviewed_at timestamp, "
         f"received_at timestamp, {_ANSWERS}"
     ),
+    "response_design": (
+        "response_id bigint, sampling_weight double, stratum_id bigint, unit_id bigint"
+    ),
     "survey_files": (
         "file_id bigint, file_name string, site_id bigint, received_at timestamp, csv_text string"
     ),
@@ -62,8 +67,21 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_existing(spark, table_path(data_dir, name)))
 
 
+def _complete(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table's path, if it has all its columns: a declared schema reads an absent one as null."""
+    try:
+        stored = read_stored(spark, data_dir, name)
+    except AnalysisException as error:
+        # A folder that is still waiting for its first file is an empty table.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        require_columns(stored, StructType.fromDDL(SCHEMAS[name]).names)
+    return table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(_existing(spark, table_path(data_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(_complete(spark, data_dir, name))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +101,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream. Files added to its folder later become new micro-batches."""
-    path = _existing(spark, table_path(data_dir, name))
+    path = _complete(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

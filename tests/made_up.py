@@ -30,6 +30,9 @@ SCHEMAS = {
         received_at=_TIME,
         **{v.name: _INT if v.allowed else _DOUBLE for v in HEALTH_SURVEY.answers},
     ),
+    "response_design": dict(
+        response_id=_LONG, sampling_weight=_DOUBLE, stratum_id=_LONG, unit_id=_LONG
+    ),
     "survey_files": dict(
         file_id=_LONG, file_name=_TEXT, site_id=_LONG, received_at=_TIME, csv_text=_TEXT
     ),
@@ -308,6 +311,16 @@ def _dictionaries() -> dict[str, list]:
     return dict(codebook=codebook, code_labels=labels, survey_sites=sites)
 
 
+def awkward_design(ids: list[int]) -> list[tuple]:
+    """One large unit, strata of a single unit, units without a response, and unusable rows."""
+    rng = random.Random(4)
+    weights = [None, NAN, INF, 0.0, -2.0, *(rng.lognormvariate(4, 0.6) for _ in range(95))]
+    units = [(1, 1)] * 40 + [(rng.randint(1, 6), rng.randint(1, 30)) for _ in range(120)]
+    units += [(7, 1), (8, 1), (None, 1), (1, None)]
+    rows = [(i, rng.choice(weights), *rng.choice(units)) for i in ids[20:]]
+    return [*rows, (-5, 1.0, 1, 99), (-6, 1.0, 9, 1)]
+
+
 def awkward_tables() -> dict[str, list]:
     rng = random.Random(2)
     responses = awkward_responses()
@@ -329,6 +342,7 @@ def awkward_tables() -> dict[str, list]:
     ]
     return dict(
         survey_responses=responses,
+        response_design=awkward_design(ids),
         survey_files=awkward_files(),
         profile_requests=awkward_requests(rng),
         probability_questions=awkward_questions(rng, responses),
