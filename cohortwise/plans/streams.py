@@ -128,7 +128,7 @@ def merge_profile_store(
     """Merge the responses into the profile store, one batch per UTC year of receipt; return it.
 
     The latest batch is offered once more at the end, as after a lost acknowledgement; the store
-    knows it and skips it.
+    knows it and skips it. A rerun adds the responses that have arrived since, in whatever year.
     """
     received = read_responses(spark, data_dir)
     store = ProfileStore(spark, f"{output_folder(spark, output_dir)}/profile_store", HEALTH_SURVEY)
