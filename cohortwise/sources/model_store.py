@@ -57,10 +57,10 @@ def _write_models(draft: Draft, models: Models) -> None:
     concurrently(draft.spark, jobs)
 
 
-def _is_stored(release: Release, name: str) -> bool:
-    if not release.has(_output_name(name)):
+def _is_stored(release: Release, output_name: str) -> bool:
+    if not release.has(output_name):
         return False
-    path, output = release.paths(_output_name(name))[0], release.outputs[_output_name(name)]
+    path, output = release.paths(output_name)[0], release.outputs[output_name]
     parts = _TREE_MODEL_PARTS if output["format"] in _TREE_MODELS else ()
     return all(Storage(release.spark, path).has_files(f"{path}/{part}") for part in parts)
 
@@ -91,6 +91,19 @@ def save_models(
     return draft.publish()
 
 
+def is_whole(spark: SparkSession, root: str, release_number: int) -> bool:
+    """Whether the store still holds every file of that release, or of a restoration of it."""
+    try:
+        release = Release.find(spark, root)
+    except DataLoadError:
+        return False
+    return bool(
+        release
+        and release.manifest.get("restores", release.manifest["release"]) == release_number
+        and all(_is_stored(release, output) for output in release.outputs)
+    )
+
+
 def open_models(
     spark: SparkSession, root: str, retrain: Callable[[dict[str, Any]], Models] | None = None
 ) -> ModelStore:
@@ -106,12 +119,13 @@ def open_models(
         names = list(metadata["models"])
     except (ValueError, KeyError, TypeError, Py4JJavaError) as error:
         raise DataLoadError(f"The metadata in {root} is unreadable. Run {job} again.") from error
-    absent = [name for name in names if not _is_stored(release, name)]
+    absent = [name for name in names if not _is_stored(release, _output_name(name))]
     if absent and not retrain:
         raise DataLoadError(f"The files of {absent} are absent from {root}. Run {job} again.")
     if absent:
         draft = Draft(spark, root, job, extends=release)
         _write_models(draft, retrain(metadata))
-        release = draft.publish(retrained=True)
+        original = release.manifest.get("restores", release.manifest["release"])
+        release = draft.publish(retrained=True, restores=original)
     models = concurrently(spark, {name: partial(_read_model, release, name) for name in names})
     return ModelStore(models, metadata, retrained=bool(absent))
