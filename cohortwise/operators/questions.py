@@ -1,11 +1,13 @@
 """Answering a log of probability questions against a survey, both of any size.
 
 In the packed key of a feature vector, a list of equalities is a bit mask and the bits wanted under
-it. The survey is counted under each mask and meets the questions in an equi-join, so no question
-is ever compared with a row.
+it. The survey is counted under masks and meets the questions in an equi-join.
 
-Nor is the survey counted once per mask. Masks that together span few cells share one *cover*, the
-union of their features. The vectors are counted under the covers, and those cells are rolled up.
+It is not counted once per mask. The commonest masks that together span few cells share one *cover*,
+the union of their features. The vectors are counted under the covers, and those cells are rolled
+up. Every other question is keyed on its *anchor*, its conditions on the few features with the most
+values, and its remaining bits are tested among the cells with that key. So however many different
+masks are asked, the survey is copied a bounded number of times.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from cohortwise.errors import UnsupportedAnalysisError
 from cohortwise.functions.packing import PACKED, Packing
 from cohortwise.functions.sql import (
     aggregate,
+    all_of,
     array_of,
     derive,
     literal,
@@ -27,7 +30,7 @@ from cohortwise.functions.sql import (
     one_of,
     project,
 )
-from cohortwise.operators.joins import fits_broadcast, lookup
+from cohortwise.operators.joins import fits_broadcast, lookup, lookup_stored
 from cohortwise.operators.probability import probabilities
 from cohortwise.operators.requests import (
     has_illegal_answer,
@@ -42,6 +45,9 @@ from cohortwise.workspace import checkpoint, concurrently
 COVER_CELLS = 2**16
 # What a feature without a fixed set of answers is reckoned to add to a cover.
 OPEN_FEATURE_CELLS = 128
+# Covers are planned for this many masks, and anchors are the subsets of this many features.
+PLANNED_MASKS = 64
+ANCHOR_FEATURES = 5
 
 _COUNTS = {
     "full_negatives": "negatives",
@@ -64,42 +70,44 @@ class _Masks:
         self.bits = {name: field.mask for name, field in fields.items()}
         self.bits |= {name: 1 << bit for bit, name in enumerate(loose, used)}
         self.key = ["mask", *self.packing.key]
+        self.levels = [
+            (self.bits[v.name], v.span[1] - v.span[0] + 1 if v.span else OPEN_FEATURE_CELLS)
+            for v in survey.features
+        ]
+        most_values = sorted(self.levels, key=lambda level: -level[1])[:ANCHOR_FEATURES]
+        self.anchor_bits = sum(bits for bits, _ in most_values)
 
-    def covers(self, masks: Iterable[int]) -> tuple[dict[int, list[int]], list[int]]:
-        """The masks under each cover, and the masks that are too wide for any.
+    def covers(self, masks: Iterable[int]) -> dict[int, list[int]]:
+        """The masks under each cover, without those that are too wide for any.
 
         Widest first, a mask joins the cover that it enlarges by the smallest factor.
         """
-        levels = [
-            (self.bits[v.name], v.span[1] - v.span[0] + 1 if v.span else OPEN_FEATURE_CELLS)
-            for v in self.survey.features
-        ]
 
         @cache
         def cells(mask: int) -> int:
-            return math.prod(count for bits, count in levels if mask & bits)
+            return math.prod(count for bits, count in self.levels if mask & bits)
 
         covers: dict[int, list[int]] = {}
-        wide = []
-        for mask in sorted(masks, key=lambda mask: (-cells(mask), mask)):
-            if cells(mask) > COVER_CELLS:
-                wide.append(mask)
-                continue
+        narrow = (mask for mask in masks if cells(mask) <= COVER_CELLS)
+        for mask in sorted(narrow, key=lambda mask: (-cells(mask), mask)):
             roomy = (cover for cover in covers if cells(cover | mask) <= COVER_CELLS)
             host = min(roomy, key=lambda cover: cells(cover | mask) / cells(cover), default=mask)
             members = [*covers.pop(host, []), mask]
             covers.setdefault(host | mask, []).extend(members)
-        return covers, wide
+        return covers
+
+    def blanked(self, mask: str, source: str = "") -> dict[str, str]:
+        """The key, or the one in the struct ``source``, with only the features of ``mask``."""
+        return {
+            "mask": mask,
+            PACKED: f"{source}{PACKED} & {mask}",
+            **{n: f"if({mask} & {self.bits[n]}L = 0, 0D, {source}{n})" for n in self.packing.loose},
+        }
 
     def apply(self, counted: DataFrame, masks: str) -> DataFrame:
         """Each row once per mask in the array ``masks``, with the other features blanked."""
-        return project(
-            derive(counted, applied=f"explode(CAST({masks} AS ARRAY<BIGINT>))"),
-            *_COUNTS,
-            "applied AS mask",
-            f"{PACKED} & applied AS {PACKED}",
-            **{n: f"if(applied & {self.bits[n]}L != 0, {n}, 0D)" for n in self.packing.loose},
-        )
+        repeated = derive(counted, applied=f"explode(CAST({masks} AS ARRAY<BIGINT>))")
+        return project(repeated, *_COUNTS, **self.blanked("applied"))
 
 
 def _as_patterns(questions: DataFrame, masks: _Masks) -> DataFrame:
@@ -125,20 +133,41 @@ def _as_patterns(questions: DataFrame, masks: _Masks) -> DataFrame:
     )
 
 
-def _count_matches(vectors: DataFrame, patterns: DataFrame, masks: _Masks) -> DataFrame:
-    """The class counts of both variants for each stored pattern that some vector matches."""
-    # There are no more masks than subsets of the features, however long the log grows.
-    covers, wide = masks.covers(patterns.select("mask").distinct().toArrow()["mask"].to_pylist())
+def _count_under_covers(
+    vectors: DataFrame, patterns: DataFrame, masks: _Masks, covers: dict[int, list[int]]
+) -> DataFrame:
     cells = aggregate(masks.apply(vectors, literal_array(covers)), masks.key, **_SUMS)
     cover_no = f"int(array_position(CAST({literal_array(covers)} AS ARRAY<BIGINT>), mask)) - 1"
-    members = f"get({array_of(map(literal_array, covers.values()))}, {cover_no})"
-    masked = masks.apply(cells, members).union(masks.apply(vectors, literal_array(wide)))
+    masked = masks.apply(cells, f"get({array_of(map(literal_array, covers.values()))}, {cover_no})")
     if fits_broadcast(patterns):
         asked_about = masked.join(patterns.hint("broadcast"), masks.key, "left_semi")
         return aggregate(asked_about, masks.key, **_SUMS)
     return aggregate(masked, masks.key, **_SUMS).join(patterns, masks.key, "left_semi")
 
 
+def _count_by_anchor(vectors: DataFrame, patterns: DataFrame, masks: _Masks) -> DataFrame:
+    """The survey is counted once per anchor in use, under all features that its patterns name."""
+    anchor = f"(mask & {masks.anchor_bits}L)"
+    used = aggregate(derive(patterns, anchor=anchor), ["anchor"], named="bit_or(mask)").collect()
+    copies = masks.apply(vectors, literal_array(row.named for row in used))
+    anchor_key = f"xxhash64({', '.join(masks.blanked(anchor).values())})"
+    cell = f"struct({', '.join(masks.key)})"
+    cells = project(aggregate(copies, masks.key, **_SUMS), *_COUNTS, anchor=anchor_key, cell=cell)
+    met = lookup_stored(cells, derive(patterns, anchor=anchor_key), ["anchor"], "inner")
+    equalities = [f"({sql}) = {name}" for name, sql in masks.blanked("mask", "cell.").items()]
+    matching = met.where(all_of([f"cell.mask & {masks.anchor_bits}L = {anchor}", *equalities]))
+    return aggregate(matching, masks.key, **_SUMS)
+
+
+def _count_matches(vectors: DataFrame, patterns: DataFrame, masks: _Masks) -> DataFrame:
+    """The class counts of both variants for each stored pattern that some vector matches."""
+    by_use = patterns.groupBy("mask").count().orderBy(["count", "mask"], ascending=False)
+    covers = masks.covers(row.mask for row in by_use.take(PLANNED_MASKS))
+    is_covered = one_of("mask", (mask for members in covers.values() for mask in members))
+    covered = _count_under_covers(vectors, patterns.where(is_covered), masks, covers)
+    return covered.union(_count_by_anchor(vectors, patterns.where(f"NOT {is_covered}"), masks))
+
+
 def answer_questions(questions: DataFrame, vectors: DataFrame, survey: Questionnaire) -> DataFrame:
     """One row per ``question_id`` with the columns of `probabilities`.
 
