@@ -18,10 +18,13 @@ from cohortwise.functions.sql import (
     derive,
     literal,
     literal_array,
+    over,
     project,
     struct_of,
 )
-from cohortwise.operators.ordering import Ordering
+from cohortwise.operators.joins import lookup
+from cohortwise.operators.ordering import SLICE, Ordering
+from cohortwise.workspace import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_GRID = tuple(hundredths / 100 for hundredths in range(10, 91, 5))
@@ -46,6 +49,8 @@ CALIBRATION_COLUMNS = [
     "well_filled",
 ]
 
+_SIDES = ("negatives", "positives")
+
 # Aggregates over class counts that carry running sums from the highest score downward.
 RANKING_METRICS = {
     "roc_auc": (
@@ -75,6 +80,14 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(USABLE)
 
 
+def latest_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One usable score per group and ``response_id``: the latest, and of those the highest."""
+    keys = [*by, "response_id"]
+    named = usable_scores(scores).where("response_id IS NOT NULL")
+    latest = aggregate(named, keys, latest="max(struct(scored_at, probability, y_true))")
+    return latest.select(*keys, "latest.y_true", "latest.probability")
+
+
 def with_prediction(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     return derive(scores, prediction=f"int(probability >= {literal(require_threshold(threshold))})")
 
@@ -166,6 +179,8 @@ class Ranking:
 
     def _points(self, redundant: str) -> DataFrame:
         """Running counts at the first and last threshold and at those that are not redundant."""
+        if self.ordering.sliced:
+            return self._sliced_points(redundant)
         ahead = self.ordering.following(next_negatives="negatives", next_positives="positives")
         counted = ahead.derive(corner=f"bigint(({redundant}) IS NOT TRUE)").running_sums(
             negatives="negatives", positives="positives"
@@ -174,6 +189,56 @@ class Ranking:
         numbered = counted.derive(kept=f"if({is_first}, 1L, corner)").running_sums(kept="kept")
         return numbered.rows.where("kept = 1 AND negatives_total > 0 AND positives_total > 0")
 
+    def _slice_outlines(self, redundant: str) -> DataFrame:
+        """Of every slice its first row, its last and the corners between, from one sort."""
+        keys, order = [*self.by, SLICE], "probability DESC"
+        inside, so_far = over(keys, order), over(keys, order, "ROWS UNBOUNDED PRECEDING")
+        stepped = derive(
+            self.ordering.rows,
+            **{f"{side}_inside": f"sum({side}) {so_far}" for side in _SIDES},
+            **{f"opening_{side}": f"first({side}) {so_far}" for side in _SIDES},
+            **{f"next_{side}": f"lead({side}) {inside}" for side in _SIDES},
+            is_first=f"row_number() {inside} = 1",
+        )
+        marked = derive(
+            stepped, is_last="next_negatives IS NULL", is_corner=f"NOT (is_last OR {redundant})"
+        )
+        return derive(
+            marked,
+            corners_inside=f"count_if(is_corner) {so_far}",
+            opens_flat=f"first(NOT (is_corner OR is_last)) {so_far}",
+        ).where("is_first OR is_corner OR is_last")
+
+    def _sliced_points(self, redundant: str) -> DataFrame:
+        """`_points` from the outlines, whose last rows settle all that crosses a slice's edge."""
+        outlines = checkpoint(self._slice_outlines(redundant))
+        across, amounts = over(self.by, f"{SLICE} DESC"), [*_SIDES, "kept"]
+        edges = derive(
+            outlines.where("is_last"),
+            **{f"next_{side}": f"lead(opening_{side}) {across}" for side in _SIDES},
+            is_top=f"row_number() {across} = 1",
+        )
+        decided = derive(
+            edges,
+            keeps_first="is_top AND opens_flat",
+            keeps_last=f"({redundant}) IS NOT TRUE OR (is_top AND is_first)",
+            kept_inside="corners_inside + int(keeps_first) + int(keeps_last)",
+        )
+        carried = project(
+            decided,
+            *self.by,
+            SLICE,
+            "keeps_first",
+            "keeps_last",
+            **{f"{n}_before": f"sum({n}_inside) {across} - {n}_inside" for n in amounts},
+            **{f"{n}_total": f"sum({n}_inside) {over(self.by)}" for n in amounts},
+        ).where("negatives_total > 0 AND positives_total > 0")
+        return derive(
+            lookup(outlines, carried, [*self.by, SLICE], "inner"),
+            **{f"{side}_through": f"{side}_before + {side}_inside" for side in _SIDES},
+            kept_through="kept_before + int(keeps_first) + corners_inside + int(is_last)",
+        ).where("is_corner OR (is_first AND keeps_first) OR (is_last AND keeps_last)")
+
     def _with_end_point(self, corners: DataFrame, point: str, end: str) -> DataFrame:
         points = f"if(kept_through = 1, array({end}, {point}), array({point}))"
         return corners.selectExpr(*self.by, f"inline({points})")

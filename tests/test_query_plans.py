@@ -7,12 +7,14 @@ import re
 import pytest
 
 from cohortwise.operators import variants
+from cohortwise.operators.deliveries import with_repeated_names
 from cohortwise.operators.evaluation import Ranking
 from cohortwise.operators.ordering import SLICE
 from cohortwise.plans import descriptive, evaluation, inference, probability, quality
 from cohortwise.questionnaire import HEALTH_SURVEY
 from cohortwise.sources.csv_files import DeliveredFiles
-from cohortwise.sources.tables import read_responses
+from cohortwise.sources.raw_folder import arriving_texts
+from cohortwise.sources.tables import read_responses, read_table
 from tests.helpers import ANSWERS, TARGET, frame_of
 
 SCORE_COLUMNS = ["experiment_id", "y_true", "probability"]
@@ -70,3 +72,32 @@ def test_the_lines_of_one_large_delivery_are_spread_over_the_tasks(spark):
     )
     tasks = frame_of(DeliveredFiles(delivery).lines().selectExpr("spark_partition_id() AS task"))
     assert len(tasks) == 100_000 and tasks.task.value_counts(normalize=True).max() < 0.4
+
+
+def test_short_deliveries_are_parsed_where_they_are_read(spark):
+    files = spark.range(0, 40, numPartitions=4).selectExpr(
+        "id AS file_id",
+        "string(spark_partition_id()) AS file_name",
+        "timestamp_seconds(0) AS received_at",
+        r"concat('a,b\n1,', id) AS csv_text",
+    )
+    lines = DeliveredFiles(files).lines().selectExpr("file_name", "spark_partition_id() AS task")
+    assert [row.task for row in lines.collect()] == [int(row.file_name) for row in lines.collect()]
+
+
+def test_only_new_texts_and_repeated_names_go_further(spark, small_dir, plan_of):
+    delivered = read_table(spark, small_dir, "survey_files")
+    landing = plan_of(arriving_texts(delivered, delivered.select("file_id").limit(2)))
+    steps = re.findall(r"- (\w+)", landing.split("\n\n")[0])
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("BroadcastHashJoin")
+    repeated = with_repeated_names(delivered)
+    assert "hashpartitioning" not in plan_of(repeated)
+    assert repeated.count() == frame_of(delivered).file_name.duplicated(keep=False).sum() > 0
+
+
+def test_a_sliced_curve_sorts_its_scores_once(spark, as_if_huge, plan_of):
+    ranking = Ranking(spark.range(100).selectExpr("id % 2 AS y_true", "id / 100 AS probability"))
+    outlining = plan_of(ranking._slice_outlines("positives = next_positives"))
+    assert re.findall(r"- (Sort|Exchange|Scan)\b", outlining) == ["Sort", "Exchange", "Scan"]
+    assert "Window" not in plan_of(ranking.roc_curve())
