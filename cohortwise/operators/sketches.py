@@ -10,25 +10,28 @@ from cohortwise.functions.packing import Packing
 from cohortwise.functions.sql import (
     aggregate,
     array_of,
+    binary_search,
     derive,
     literal,
-    number_array,
     over,
     project,
     struct_of,
 )
 from cohortwise.operators.evaluation import BOTH_CLASSES, RANKING_METRICS, class_sums
-from cohortwise.operators.joins import lookup
+from cohortwise.operators.joins import lookup_stored
 from cohortwise.operators.ordering import Ordering
 from cohortwise.operators.variants import packed_responses
 from cohortwise.questionnaire import Questionnaire
+from cohortwise.workspace import checkpoint
 
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 5000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
-# Scores are binned at 2**10 - 1 cut points.
-CUT_BITS = 10
+# No range of scores holds more than one of this many equal shares of the positives.
+SCORE_SHARES = 1024
+# A range that holds more is cut into this many pieces for each share that it holds.
+PIECES_PER_SHARE = 8
 
 
 def sketch_quartiles(rows: DataFrame, variables: Mapping[str, str], by: Sequence[str]) -> DataFrame:
@@ -88,33 +91,55 @@ def sketch_profile_growth(responses: DataFrame, survey: Questionnaire, period: s
     )
 
 
-def sketch_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """ROC area and average precision from at most 2047 bins per group with both classes.
+def _binned(scores: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ``bin`` of each score. Every cut point is a bin, and so is the gap between two."""
+    longest = (2 * PIECES_PER_SHARE + 2) * SCORE_SHARES
+    return derive(
+        lookup_stored(scores, cuts, by, "inner"),
+        **binary_search("cuts", "probability", longest),
+        bin="2 * reached - int(get(cuts, reached - 1) <=> probability)",
+    )
+
+
+def _score_cuts(positives: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, ``cuts`` with at most one share of the positives between any two neighbours.
 
-    The cut points are quantiles of the group's positive scores, and each cut point is a bin of
-    its own. So however the scores bunch up, only about a thousandth of the positives share a bin
-    with a different score, which keeps the ROC area within 0.001 of the exact one.
+    They follow from exact counts alone. Each pass keeps the ends of the bins in which a share is
+    completed, and cuts those that are too heavy into pieces of equal ratio.
     """
-    ranges = 2**CUT_BITS
-    shares = number_array((step / ranges for step in range(1, ranges)), "DOUBLE")
-    cuts = aggregate(
-        scores.where("y_true = 1"),
-        by,
-        cuts=f"percentile_approx(probability, {shares}, {QUANTILE_ACCURACY})",
-    )
-    # A binary search for how many cuts a score reaches, with one column per halving.
-    search = {"reached_0": "0"}
-    for depth in range(1, CUT_BITS + 1):
-        found, step = f"reached_{depth - 1}", ranges >> depth
-        search[f"reached_{depth}"] = (
-            f"{found} + if(cuts[{found} + {step - 1}] <= probability, {step}, 0)"
+    binned = derive(positives, bin="0")
+    while True:
+        bins = aggregate(
+            binned, [*by, "bin"], n="count(*)", low="min(probability)", high="max(probability)"
         )
-    reached = f"reached_{CUT_BITS}"
-    binned = derive(
-        lookup(scores, cuts, by, "inner"),
-        **search,
-        bin=f"2 * {reached} - int(get(cuts, {reached} - 1) <=> probability)",
-    )
+        counted = Ordering(bins, by, "bin").running_sums(n="n").rows
+        shares_in = f"({{}}) * {SCORE_SHARES} DIV n_total".format
+        start = "ln(greatest(low, 4.9E-324D))"
+        between = f"piece -> exp({start} + (ln(high) - {start}) * piece / pieces)"
+        marks = derive(
+            counted.where(f"{shares_in('n_through')} > {shares_in('n_through - n')}"),
+            is_heavy=f"n * {SCORE_SHARES} > n_total AND low < high",
+            pieces=f"{PIECES_PER_SHARE} * ({shares_in('n')} + 1)",
+            inner=f"if(is_heavy, transform(sequence(1, pieces - 1), {between}), array())",
+        )
+        every_mark = "flatten(collect_list(concat(array(low, high), inner)))"
+        cuts = checkpoint(
+            aggregate(
+                marks, by, cuts=f"sort_array(array_distinct({every_mark}))", heavy="any(is_heavy)"
+            )
+        )
+        if cuts.where("heavy").isEmpty():
+            return cuts
+        binned = _binned(positives, cuts, by)
+
+
+def sketch_ranking_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """ROC area and average precision from about 4,000 bins at most per group with both classes.
+
+    However the scores bunch up, at most a thousandth of the positives share a bin with a different
+    score, which keeps the ROC area within 0.001 of the exact one. Row order changes nothing.
+    """
+    binned = _binned(scores, _score_cuts(scores.where("y_true = 1"), by), by)
     bins = Ordering(aggregate(binned, [*by, "bin"], **class_sums()), by, "bin", descending=True)
     return aggregate(
         bins.running_sums(negatives="negatives", positives="positives").rows,

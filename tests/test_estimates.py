@@ -114,3 +114,13 @@ def test_bootstrap_limits_match_plain_resampling(spark, data_dir):
 )
 def test_nothing_to_estimate(spark, barren_dir, query):
     assert not query(spark, barren_dir).collect()
+
+
+def test_the_ranking_sketch_is_the_same_in_any_row_order(spark):
+    scores = spark.range(200_000).selectExpr(
+        "1 AS model",
+        "pow(pmod(xxhash64(id), 1000003) / 1000003, 40) AS probability",
+        "int(pmod(xxhash64(id, 1), 1000003) < pmod(xxhash64(id), 1000003)) AS y_true",
+    )
+    first, second = (sketch_ranking_metrics(s, ["model"]) for s in (scores, scores.repartition(7)))
+    assert first.collect() == second.collect()
