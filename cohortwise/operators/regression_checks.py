@@ -25,13 +25,11 @@ def _indicator(feature: str, code: int) -> str:
     return f"{feature}_is_{code}"
 
 
-def _bands_with_both_classes(rows: DataFrame, features: Sequence[str]) -> dict[str, list[int]]:
+def _observed_bands(rows: DataFrame, features: Sequence[str]) -> list[tuple[str, int, int, bool]]:
+    """Each band's feature, code and number of responses, and whether it has both classes."""
     mixed = "sum(negatives) > 0 AND sum(positives) > 0"
-    found = per_variable(rows, features, ["value"], mixed=mixed).where("mixed").collect()
-    return {
-        name: sorted(int(band.value) for band in found if band.variable == name)
-        for name in features
-    }
+    found = per_variable(rows, features, ["value"], n="sum(negatives + positives)", mixed=mixed)
+    return sorted((name, int(code), n, mixed) for name, code, n, mixed in found.collect())
 
 
 def _band_estimates(model: Regression, feature: str, codes: Sequence[int]) -> Iterator[tuple]:
@@ -54,9 +52,23 @@ def band_odds_ratios(
 
     ``linear_odds_ratio`` is what equal steps between the bands would give, and a small
     ``nonlinearity_p_value`` says that the feature's bands depart from that. A band with a single
-    class has no finite estimate and says nothing about the other terms, so it gets no row.
+    class has no finite estimate and says nothing about the other terms. Its ``n`` responses
+    are left out of the fit, and its row has null figures and the ``status`` ``single_class``.
     """
-    bands = _bands_with_both_classes(rows, survey.of_kind(ORDINAL))
+    observed = _observed_bands(rows, survey.of_kind(ORDINAL))
+    bands = {
+        name: [code for feature, code, _, mixed in observed if mixed and feature == name]
+        for name in survey.of_kind(ORDINAL)
+    }
+    listed = small_table(
+        rows.sparkSession,
+        (
+            (name, code, n, "estimated" if mixed else "single_class")
+            for name, code, n, mixed in observed
+            if [code] != bands[name][:1]
+        ),
+        "feature string, code int, n bigint, status string",
+    )
     indicators = {
         _indicator(name, code): f"{name} = {code}"
         for name, codes in bands.items()
@@ -77,7 +89,7 @@ def band_odds_ratios(
         "linear_odds_ratio double, nonlinearity_chi_square double, nonlinearity_dof int",
     )
     return derive(
-        estimates,
+        listed.join(estimates, ["feature", "code"], "left"),
         nonlinearity_p_value=chi_square_p_value("nonlinearity_chi_square", "nonlinearity_dof"),
         odds_ratio="exp(log_odds)",
         **odds_interval("log_odds", "std_error", level),

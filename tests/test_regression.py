@@ -121,6 +121,7 @@ def banded_estimates(rows: pd.DataFrame) -> list[dict]:
             limits = wald(beta[place], math.sqrt(covariance[place, place]))
             estimates.append(
                 dict(feature=feature, code=int(code), base_code=int(codes[0]))
+                | dict(n=(rows[feature] == code).sum(), status="estimated")
                 | {name: limits[name] for name in ("odds_ratio", "ci_lower", "ci_upper")}
                 | dict(nonlinearity_chi_square=statistic, nonlinearity_dof=len(bends))
                 | dict(nonlinearity_p_value=helpers.chi_square_tail(statistic, len(bends)))
@@ -142,7 +143,11 @@ def test_bands_with_a_single_class_do_not_stop_the_others(spark, tmp_path):
     rows = [row | {TARGET: 0} if row["age"] in (1, 5) else row for row in rows]
     data_dir = made_up.write_tables(tmp_path, survey_responses=rows)
     found = regression.ordinal_band_odds_ratios(spark, data_dir).drop("linear_odds_ratio")
-    expected = banded_estimates(helpers.valid_frame(data_dir).query("age not in (1, 5)"))
+    valid = helpers.valid_frame(data_dir)
+    expected = banded_estimates(valid.query("age not in (1, 5)"))
+    left_out = dict.fromkeys(expected[0]) | dict(feature="age", status="single_class")
+    expected += [left_out | dict(code=code) for code in (1, 5)]
+    expected = [row | dict(n=(valid[row["feature"]] == row["code"]).sum()) for row in expected]
     assert_same_rows(found, expected, rel=1e-6)
 
 
