@@ -175,7 +175,8 @@ def chi_square_tail(x: float, dof: int) -> float:
     """The closed form for whole degrees of freedom."""
     tail = math.erfc(math.sqrt(x / 2)) if dof % 2 else 0.0
     for power in np.arange(dof % 2 / 2, dof / 2 - 0.25):
-        tail += (x / 2) ** power * math.exp(-x / 2 - math.lgamma(power + 1))
+        # The exponential is taken in two halves, since as a whole it underflows before the term.
+        tail += (x / 2) ** power * math.exp(-x / 4) * math.exp(-x / 4 - math.lgamma(power + 1))
     return float(tail) if tail >= 1e-300 else 0.0
 
 
