@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Sequence
 
@@ -35,6 +36,14 @@ def _export(arguments: argparse.Namespace) -> None:
     summary.show(truncate=24)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job over a data folder, and show or save its result."""
     job = catalog.jobs().get(arguments.job)
@@ -43,6 +52,13 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.output_dir and not catalog.publishes(job):
         raise InvalidParameterError(f"{arguments.job} only returns a table; keep it with --save.")
     options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
+    if catalog.publishes(job) and not options:
+        print("cohortwise: without --output-dir, published files are scratch.", file=sys.stderr)
+    for name, value in arguments.settings:
+        if name not in catalog.settings(job):
+            known = ", ".join(catalog.settings(job)) or "none"
+            raise InvalidParameterError(f"{arguments.job} has no setting {name!r}; it has {known}.")
+        options[name] = catalog.as_setting(job, name, value)
     spark = build_session()
     if arguments.save and Storage(spark, arguments.save).exists(arguments.save):
         raise InvalidParameterError(f"{arguments.save} already exists.")
@@ -89,6 +105,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output-dir", help="where the job publishes; a stream resumes there")
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+    run.add_argument(
+        "--set",
+        dest="settings",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help="a parameter of the job; the value is JSON or plain text",
+    )
     run.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
 
     command("jobs", _jobs)

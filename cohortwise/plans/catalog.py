@@ -5,11 +5,13 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from collections.abc import Callable
+from dataclasses import is_dataclass, replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from cohortwise import plans
+from cohortwise.errors import InvalidParameterError
 from cohortwise.plans import inputs
 
 Job = Callable[..., DataFrame]
@@ -40,3 +42,17 @@ def purpose(job: Job) -> str:
 def publishes(job: Job) -> bool:
     """Whether the job stores outputs of its own, besides returning a table."""
     return "output_dir" in inspect.signature(job).parameters
+
+
+def settings(job: Job) -> list[str]:
+    """The parameters that change what the job computes."""
+    return [name for name in list(inspect.signature(job).parameters)[2:] if name != "output_dir"]
+
+
+def as_setting(job: Job, name: str, value: object) -> object:
+    """A plain value for a parameter. For a group of settings, a mapping changes some of them."""
+    default = inspect.signature(job).parameters[name].default
+    try:
+        return replace(default, **value) if is_dataclass(default) else value
+    except TypeError as error:
+        raise InvalidParameterError(f"{name} takes some of {list(vars(default))}.") from error

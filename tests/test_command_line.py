@@ -44,10 +44,21 @@ def test_a_job_publishes_where_it_is_told(spark, run, small_dir, tmp_path, capsy
     assert Release.find(spark, f"{tmp_path}/anova").has("groups")
 
 
+def test_one_chosen_feature_is_tested_at_a_chosen_level(spark, run, small_dir, tmp_path, capsys):
+    choices = "features=bmi", "grouping=sex", "codes=[0,1]", "level=0.9"
+    settings = [word for choice in choices for word in ("--set", choice)]
+    assert run("run_analysis_profiles", small_dir, "--output-dir", tmp_path, *settings) == 0
+    assert "difference" in capsys.readouterr().out
+    record = Release.find(spark, f"{tmp_path}/analyses").manifest["analyses"]["custom"]
+    assert (record["features"], record["codes"], record["level"]) == (["bmi"], [0, 1], 0.9)
+
+
 def test_mistakes_are_explained(run, small_dir, tmp_path, capsys):
     mistakes = {
         "There is no job": ("plots", small_dir),
         "only returns a table": ("roc_curve", small_dir, "--output-dir", tmp_path),
+        "has no setting": ("roc_curve", small_dir, "--set", "colour=red"),
+        "takes some of": ("random_forest_scores", small_dir, "--set", 'trees={"leaves": 3}'),
         "There is no table": ("roc_curve", tmp_path),
     }
     for explanation, arguments in mistakes.items():
