@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortwise.errors import InvalidParameterError, ModelTrainingError
 from cohortwise.functions.estimates import logistic_probability
 from cohortwise.functions.sql import array_of, derive, literal, project, small_table
+from cohortwise.operators.joins import lookup_stored
 from cohortwise.operators.logit import LogitSpec, fit_logits
 from cohortwise.operators.sampling import DEFAULT_SEED, numbered_copies
 from cohortwise.operators.validation import require_both_classes, require_training_rows
@@ -106,11 +107,12 @@ def score_by_group(
     weights = small_table(
         rows.sparkSession,
         [(key, model.weights) for key, model in models.items()],
-        f"{group} bigint, weights array<double>",
+        f"{group} {dict(rows.dtypes)[group]}, weights array<double>",
     )
     own_weights = (f"get(weights, {place})" for place in range(len(features) + 1))
     estimate = logistic_probability(features, own_weights)
-    return derive(rows.join(F.broadcast(weights), group), probability=estimate).drop("weights")
+    weighted = lookup_stored(rows, weights, [group], "inner")
+    return derive(weighted, probability=estimate).drop("weights")
 
 
 @dataclass(frozen=True)

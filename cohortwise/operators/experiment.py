@@ -43,13 +43,17 @@ def default_answers(rows: DataFrame, survey: Questionnaire) -> dict[str, float]:
 
 
 class Experiment:
-    """Trains on every side of ``split`` but ``held_out``. Results are computed once, on demand."""
+    """Trains on every side of ``split`` but ``held_out``. Results are computed once, on demand.
+
+    ``fit_logistic`` may be replaced, so that several experiments share the passes of that fit.
+    """
 
     def __init__(self, split: Split, trees: TreeSettings = TreeSettings(), held_out: str = TEST):
         self.split, self.trees, self.held_out = split, trees, held_out
         self.spark = split.vectors.sparkSession
         self.features = split.survey.feature_names
         self.training_sides = [side for side in split.shares if side != held_out]
+        self.fit_logistic = lambda: train_logistic(self.training_rows, self.features)
 
     @classmethod
     def from_record(
@@ -79,7 +83,7 @@ class Experiment:
     def models(self) -> dict[str, Classifier]:
         """The three baseline classifiers."""
         trainings = {
-            LOGISTIC_REGRESSION: lambda: train_logistic(self.training_rows, self.features),
+            LOGISTIC_REGRESSION: self.fit_logistic,
             RANDOM_FOREST: lambda: self.tree_trainer.random_forest(self.trees),
             GRADIENT_BOOSTING: lambda: self.tree_trainer.gradient_boosting(self.trees),
         }
