@@ -26,6 +26,8 @@ from cohortwise.operators.validation import require_columns
 from cohortwise.workspace import checkpoint
 
 WILDCARD = "<*>"
+# The filter of busy leaves has at most this many rows of 64 bits, whatever the corpus.
+FILTER_LANES = 2**20
 
 _LINES = rf"split({TEXT}, '\n')"
 _OLD_TEXT = f"string({CARRIED}.text)"
@@ -84,29 +86,42 @@ def _leaf(shape: str, policy: TemplatePolicy) -> str:
     return f"xxhash64({_token_count(shape)}, substring_index({shape}, ' ', {policy.depth}))"
 
 
+def _per_line(policy: TemplatePolicy, /, **fields: str) -> str:
+    """One struct of ``fields`` for each line of a text. They may use its ``shape``."""
+    parsed = let("shape", _shape("line", policy), struct_of(**fields))
+    return f"transform({_LINES}, line -> {parsed})"
+
+
 def _parsed_lines(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
     """One narrow row for each line that is not blank. They are stored as one array per document."""
-    parsed = struct_of(
-        leaf=_leaf("shape", policy), shape_id="xxhash64(shape)", tokens=_token_count("shape")
-    )
-    lines = f"transform({_LINES}, line -> {let('shape', _shape('line', policy), parsed)})"
+    leaf, tokens = _leaf("shape", policy), _token_count("shape")
+    lines = _per_line(policy, leaf=leaf, shape_id="xxhash64(shape)", tokens=tokens)
     stored = checkpoint(project(docs, "doc_id", text_key=digest(TEXT), lines=lines))
     numbered = stored.selectExpr("doc_id", "text_key", "posexplode(lines) AS (line_number, line)")
     return numbered.select("doc_id", "text_key", "line_number", "line.*").where("tokens > 0")
 
 
+def _in_leaves(rows: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The rows of these leaves and a few more, picked where they are read by a fixed bit filter."""
+    lane = f"pmod(shiftright(leaf, 6), {FILTER_LANES})"
+    bit = "shiftleft(1L, int(leaf & 63))"
+    lanes = aggregate(derive(leaves, lane=lane), ["lane"], bits=f"bit_or({bit})")
+    return derive(rows, lane=lane).join(lanes.hint("broadcast"), "lane").where(f"bits & {bit} != 0")
+
+
 def _learned_templates(docs: DataFrame, lines: DataFrame, policy: TemplatePolicy) -> DataFrame:
     """The ``learned`` template of each shape in which counting finds further variable tokens.
 
-    Only the lines of leaves that are busy enough are split into tokens, and each shape only once.
+    Counting changes nothing in a leaf with few lines or a single shape, so those are passed over.
+    Of the others, each shape is split into tokens only once.
     """
     least_constants = policy.depth + 2
     is_busy = f"count(*) >= {policy.min_documents} AND min(shape_id) != max(shape_id)"
     leaves = aggregate(lines.where(f"tokens > {least_constants}"), ["leaf"], is_busy=is_busy)
-    each_line = project(docs, text_id=f"xxhash64({TEXT})", line=f"explode({_LINES})")
-    shaped = derive(each_line, shape=_shape("line", policy), leaf=_leaf("shape", policy))
-    busy = leaves.where("is_busy").select("leaf")
-    in_busy = lookup(shaped.drop("line"), busy, ["leaf"], "left_semi")
+    shapes_of_text = _per_line(policy, shape="shape", leaf=_leaf("shape", policy))
+    identified = project(docs, "text", text_id=f"xxhash64({TEXT})")
+    shaped = identified.selectExpr("text_id", f"inline({shapes_of_text})")
+    in_busy = _in_leaves(shaped, leaves.where("is_busy"))
     shapes = checkpoint(aggregate(in_busy, ["leaf", "shape"], texts="count(DISTINCT text_id)"))
 
     sized = derive(shapes, shape_id="xxhash64(shape)", tokens=_token_count("shape"))
