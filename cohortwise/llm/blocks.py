@@ -94,7 +94,7 @@ def _cleaned(text: str) -> str:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _child(parent: Element, tag: str, attributes: str, position: int) -> Element:

@@ -37,7 +37,7 @@ def odd_documents() -> list[tuple]:
         document(901, ""),
         document(902, " \t\r\n\v\f "),
         document(903, "One"),
-        document(904, "ÄÖÜ İstanbul naïve 日本語 😀 x\x1fy\x00z", None, None),
+        document(904, "ÄÖÜ İstanbul\u00a0naïve 日本語 😀\u2028x\x1fy\x00z", None, None),
         document(905, prose(905, 150_000, per_line=9)),
         document(906, "x" * 200_000),
         document(907, prose(907, 80)),

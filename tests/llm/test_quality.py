@@ -45,7 +45,7 @@ def test_the_job_counts_exactly_and_separates_the_labelled_junk(spark, medium_di
 
 def test_odd_rows_are_counted_exactly(spark):
     draw = random.Random(0)
-    parts = ["a", "b", "é#", "😀", " ", " ", "\n", "\n", "\r", " ", "\x85"]
+    parts = ["a", "b", "é#", "😀", " ", " ", "\n", "\n", "\r", "\u00a0", "\x85"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 300))) for _ in range(150)]
     texts += ["a a a", "a a a a", "spam " * 100_000, prose(1, 49), prose(1, 50)]
     texts += [prose(1, size) + " x" * 30 for size in (29, 30)]
