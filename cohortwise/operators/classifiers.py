@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.errors import InvalidParameterError, ModelTrainingError
@@ -38,6 +38,8 @@ L2_PENALTY = 1.0
 SMALL_PARTITION_ROWS = 75_000
 SMALL_PARTITIONS = 16
 LARGE_PARTITION_ROWS = 500_000
+# A deep forest is large, and every task that grows or applies it holds a copy.
+HEAP_BYTES_PER_FOREST = 2 * 1024**3
 DEEPEST_TREE = 30
 EQUAL_WEIGHTS = (1.0, 1.0)
 
@@ -46,6 +48,14 @@ _CLASS_PROBABILITIES = "class_probabilities"
 # An ensemble caches its own copy of the rows. Those that fill every core on their own take turns,
 # because side by side they would finish no sooner and need that memory several times over.
 _large_ensemble_turn = threading.Lock()
+_forest_rooms: dict[int, threading.Semaphore] = {}
+
+
+def room_for_a_forest(spark: SparkSession) -> threading.Semaphore:
+    """Admits as many jobs that grow or apply a forest as the application's heap can hold."""
+    heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    places = max(1, heap // HEAP_BYTES_PER_FOREST)
+    return _forest_rooms.setdefault(places, threading.Semaphore(places))
 
 
 @dataclass(frozen=True)
@@ -225,7 +235,8 @@ class TreeTrainer:
             "bootstrap": True,
         }
         estimator = RandomForestClassifier(cacheNodeIds=True)
-        return self._train(estimator, self.single_rows, parameters, balanced, class_weights)
+        with room_for_a_forest(self.single_rows.sparkSession):
+            return self._train(estimator, self.single_rows, parameters, balanced, class_weights)
 
     def gradient_boosting(
         self,

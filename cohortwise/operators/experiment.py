@@ -23,6 +23,7 @@ from cohortwise.operators.classifiers import (
     TreeSettings,
     TreeTrainer,
     logistic_spec,
+    room_for_a_forest,
     score_with_all,
     train_logistic,
     train_logistics,
@@ -32,7 +33,7 @@ from cohortwise.operators.sampling import UNDERSAMPLE, balance_classes
 from cohortwise.operators.splitting import TEST, Split, grouped_split, holdout_shares
 from cohortwise.operators.variants import UNIQUE
 from cohortwise.questionnaire import Questionnaire
-from cohortwise.workspace import concurrently, once
+from cohortwise.workspace import checkpoint, concurrently, once
 
 
 def default_answers(rows: DataFrame, survey: Questionnaire) -> dict[str, float]:
@@ -119,6 +120,14 @@ class Experiment:
         """``model_name``, ``y_true``, ``probability`` and ``kept`` per held-out row and model."""
         return score_with_all(self.test_rows, models or self.models, "target AS y_true", *kept)
 
+    def stored_scores(
+        self, *kept: str, models: Mapping[str, Classifier] | None = None
+    ) -> DataFrame:
+        """The `test_scores`, stored so that no later plan has to carry the models."""
+        scores = self.test_scores(*kept, models=models)
+        with room_for_a_forest(self.spark):
+            return checkpoint(scores)
+
     def imbalance_comparison(self) -> DataFrame:
         """The logistic classifier's test metrics under each way of treating the class imbalance."""
         sizes = [self.split.class_sizes[side] for side in self.training_sides]
