@@ -172,7 +172,8 @@ def _dropped_line_numbers(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
         *keys,
         keeper=f"if(is_passage OR {policy.keep_first}, first.text_id, NULL)",
     )
-    dropped = lookup(templated, recurring, keys, "inner").where("text_id IS DISTINCT FROM keeper")
+    found = lookup(templated.select(*keys, "text_key", "line_number"), recurring, keys, "inner")
+    dropped = found.where("xxhash64(text_key) IS DISTINCT FROM keeper")
     return aggregate(dropped, ["text_key"], numbers="sort_array(collect_set(line_number))")
 
 
