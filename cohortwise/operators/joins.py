@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql import aggregate, derive, one_of, project
+from cohortwise.functions.sql import aggregate, derive, number_array, one_of, stacked
 from cohortwise.workspace import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
 SALTS_PER_PARTITION = 16
-MAX_SALTS = 2048
+# A key filter has at most this many rows of 64 bits. With more keys it would let most rows through.
+FILTER_LANES = 2**20
+FILTER_KEYS = 24 * FILTER_LANES
 
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
@@ -32,34 +36,77 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", sparse: bool = False
+) -> DataFrame:
     """Store the computed ``facts`` and join ``rows`` to them; see `lookup_stored`."""
-    return lookup_stored(rows, checkpoint(facts), keys, how)
+    return lookup_stored(rows, checkpoint(facts), keys, how, sparse)
 
 
 def lookup_stored(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", sparse: bool = False
 ) -> DataFrame:
     """Join ``rows`` to ``facts``, which has at most one row per key and is cheap to read again.
 
     The facts are measured, and broadcast if they are small. Otherwise the rows of every frequent
     key are spread over many tasks, each with its own copy of that key's facts. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``left``, ``inner``, ``left_semi`` or ``left_anti``. The keys have equal types on both sides.
+
+    Say ``sparse`` if most rows have no facts. A filter of bounded size then keeps those out of
+    the shuffle, at the price of one more scan if they are part of the result.
     """
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
-    return salted_join(rows, facts, keys, how)
+    if not sparse or facts.count() > FILTER_KEYS:
+        return salted_join(rows, facts, keys, how)
+    likely, absent = split_by_keys(rows, facts, keys)
+    joined = salted_join(likely, facts, keys, how)
+    return joined if how in ("inner", "left_semi") else stacked([joined, absent])
+
+
+def split_by_keys(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key is not. No row is shuffled.
+
+    The test is a blocked Bloom filter: a key's hash picks one lane, and three bits within it.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    lane = f"pmod(shiftright({key_hash}, 18), {FILTER_LANES})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (0, 6, 12))
+    lanes = aggregate(derive(listed, key_lane=lane), ["key_lane"], lane_bits=f"bit_or({bits})")
+    tested = derive(rows, key_lane=lane).join(F.broadcast(lanes), "key_lane", "left")
+    unset = f"({bits}) & ~coalesce(lane_bits, 0L)"
+    likely, absent = (tested.where(f"({unset}) {test} 0") for test in ("=", "!="))
+    return likely.drop(*lanes.columns), absent.drop(*lanes.columns)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that splits frequent keys. The key columns have equal types on both sides."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    frequent = project(rows, key=key_hash).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = one_of(key_hash, frequent)
-    salts = min(MAX_SALTS, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = salts_per_key(rows, keys)
     # Content and input partition both repeat when a task is retried, so the salt does too.
     hashable = (f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
     salt = f"int(pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {salts}))"
-    spread = derive(rows, join_salt=f"if({is_hot}, {salt}, 0)")
-    copied = derive(facts, join_salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+    spread = derive(rows, join_salt=f"if({salts} > 1, {salt}, 0)")
+    copied = derive(facts, join_salt=f"explode(sequence(0, {salts} - 1))")
     return spread.join(copied, [*keys, "join_salt"], how).drop("join_salt")
+
+
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str:
+    """An expression for the number of parts to split a key into, in proportion to its rows.
+
+    One pass takes evenly spaced quantiles of the keys' hashes. A frequent key is several of them,
+    and how many tells its share. So all keys together get a fixed number of salts per partition.
+    """
+    # The sketch holds doubles, which keep 52 bits exactly.
+    key_hash = f"shiftright(xxhash64({', '.join(keys)}), 12)"
+    steps = math.ceil(2 / HOT_KEY_SHARE)
+    levels = number_array(((step + 0.5) / steps for step in range(steps)), "double")
+    sketch = f"percentile_approx({key_hash}, {levels}, {5 * steps})"
+    seen = Counter(aggregate(rows, quantiles=sketch).first()["quantiles"] or ())
+    per_step = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession) / steps
+    salts = {key: math.ceil(times * per_step) for key, times in seen.items() if times > 1}
+    if not salts:
+        return "1"
+    place = f"int(array_position({number_array(salts, 'bigint')}, {key_hash})) - 1"
+    return f"if({one_of(key_hash, salts)}, get({number_array(salts.values(), 'int')}, {place}), 1)"
