@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import InvalidParameterError
 from cohortwise.functions.sql import aggregate, derive, literal, project, struct_of
 from cohortwise.llm.columns import CARRIED, TEXT, digest, let, packed, positions, unpacked
-from cohortwise.operators.joins import lookup, lookup_stored
+from cohortwise.operators.joins import lookup, lookup_stored, split_by_keys
 from cohortwise.operators.validation import require_columns
 from cohortwise.workspace import checkpoint
 
 WILDCARD = "<*>"
-# The filter of busy leaves has at most this many rows of 64 bits, whatever the corpus.
-FILTER_LANES = 2**20
 
 _LINES = rf"split({TEXT}, '\n')"
 _OLD_TEXT = f"string({CARRIED}.text)"
@@ -101,14 +99,6 @@ def _parsed_lines(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
     return numbered.select("doc_id", "text_key", "line_number", "line.*").where("tokens > 0")
 
 
-def _in_leaves(rows: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The rows of these leaves and a few more, picked where they are read by a fixed bit filter."""
-    lane = f"pmod(shiftright(leaf, 6), {FILTER_LANES})"
-    bit = "shiftleft(1L, int(leaf & 63))"
-    lanes = aggregate(derive(leaves, lane=lane), ["lane"], bits=f"bit_or({bit})")
-    return derive(rows, lane=lane).join(lanes.hint("broadcast"), "lane").where(f"bits & {bit} != 0")
-
-
 def _learned_templates(docs: DataFrame, lines: DataFrame, policy: TemplatePolicy) -> DataFrame:
     """The ``learned`` template of each shape in which counting finds further variable tokens.
 
@@ -121,7 +111,7 @@ def _learned_templates(docs: DataFrame, lines: DataFrame, policy: TemplatePolicy
     shapes_of_text = _per_line(policy, shape="shape", leaf=_leaf("shape", policy))
     identified = project(docs, "text", text_id=f"xxhash64({TEXT})")
     shaped = identified.selectExpr("text_id", f"inline({shapes_of_text})")
-    in_busy = _in_leaves(shaped, leaves.where("is_busy"))
+    in_busy, _ = split_by_keys(shaped, leaves.where("is_busy"), ["leaf"])
     shapes = checkpoint(aggregate(in_busy, ["leaf", "shape"], texts="count(DISTINCT text_id)"))
 
     sized = derive(shapes, shape_id="xxhash64(shape)", tokens=_token_count("shape"))
@@ -158,7 +148,7 @@ def _dropped_line_numbers(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
     learned = checkpoint(_learned_templates(docs, lines, policy))
     is_passage = "false" if policy.passage_tokens is None else f"tokens > {policy.passage_tokens}"
     templated = derive(
-        lookup_stored(lines, learned, ["leaf", "shape_id"]),
+        lookup_stored(lines, learned, ["leaf", "shape_id"], sparse=True),
         template="coalesce(learned, shape_id)",
         is_passage=is_passage,
         text_id="xxhash64(text_key)",
@@ -172,7 +162,8 @@ def _dropped_line_numbers(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
         *keys,
         keeper=f"if(is_passage OR {policy.keep_first}, first.text_id, NULL)",
     )
-    found = lookup(templated.select(*keys, "text_key", "line_number"), recurring, keys, "inner")
+    placed = templated.select(*keys, "text_key", "line_number")
+    found = lookup(placed, recurring, keys, "inner", sparse=True)
     dropped = found.where("xxhash64(text_key) IS DISTINCT FROM keeper")
     return aggregate(dropped, ["text_key"], numbers="sort_array(collect_set(line_number))")
 
@@ -181,7 +172,7 @@ def _cut(docs: DataFrame, policy: TemplatePolicy) -> tuple[DataFrame, dict[str,
     """The packed documents with their dropped line ``numbers``, and their corrected columns."""
     require_columns(docs, ["doc_id", "text"])
     keyed = packed(docs, text_key=digest(TEXT))
-    marked = lookup(keyed, _dropped_line_numbers(docs, policy), ["text_key"])
+    marked = lookup(keyed, _dropped_line_numbers(docs, policy), ["text_key"], sparse=True)
     kept = f"transform(array_except({positions('size(lines)')}, numbers), number -> lines[number])"
     rebuilt = let("lines", rf"split({_OLD_TEXT}, '\n')", rf"array_join({kept}, '\n')")
     corrected = {"text": "cut_text"}
