@@ -8,6 +8,10 @@ The axes are dealt to ``max_distance // 2 + 1`` grids of unit cells. Two points
 ``max_distance`` are at most one step apart in one of the grids, so joining every cell with itself
 and with the next cell along each axis loses no link. Those who meet are held to the Manhattan bound
 over all axes, and then to the exact Hamming distance.
+
+At three bits, one in about 150,000 pairs of unrelated fingerprints meets on these grids. For a very
+large corpus that is too many, so its grids have twice the axes, from segments of one bit, and only
+one pair in 65 million meets. Both find the same links.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
+COARSE_GRID_POINTS = 100_000_000
 POINTS_PER_BLOCK = 256
 PAIRS_AT_ONCE = 500_000
 SHINGLES_AT_ONCE = 65_536
@@ -118,22 +123,35 @@ def _with_roots(nodes: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance < 64:
         raise InvalidParameterError("The largest distance must be from 0 to 63 bits.")
     stored = checkpoint(nodes)
-    roots = connected_components(fingerprint_links(stored.select("node"), max_distance))
+    segment_bits = 2 if stored.count() <= COARSE_GRID_POINTS else 1
+    links = fingerprint_links(stored.select("node"), max_distance, segment_bits)
+    roots = connected_components(links)
     return derive(stored.join(roots, "node", "left"), root="coalesce(root, node)")
 
 
-def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def fingerprint_links(
+    nodes: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = 2
+) -> DataFrame:
     """Links (``a``, ``b``) that connect distinct fingerprints ``node`` as all close pairs would.
 
     A crowded cell is cut into blocks that meet in different tasks. Each task passes on only a
     spanning forest of the pairs it verifies, so a dense cluster never becomes all its pairs.
     """
+    meetings = grid_meetings(nodes, max_distance, segment_bits)
+    return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+
+
+def grid_meetings(nodes: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
+    """Blocks of ``visitors`` and ``residents`` whose cells are at most one step apart on a grid."""
+    if segment_bits not in (1, 2):
+        raise InvalidParameterError("A segment has one or two bits.")
     grids = max_distance // 2 + 1
-    first_axes = np.uint64(sum(3 << shift for shift in range(0, 64, 2 * grids))).astype(np.int64)
+    segment, stride = 2**segment_bits - 1, segment_bits * grids
+    first_axes = np.uint64(sum(segment << shift for shift in range(0, 64, stride))).astype(np.int64)
     low, high = f"(node & {_LOW_BITS}L)", f"(shiftright(node, 1) & {_LOW_BITS}L)"
-    point = f"({low} | {high} | shiftleft({low} & {high}, 1))"
+    point = "node" if segment_bits == 1 else f"({low} | {high} | shiftleft({low} & {high}, 1))"
     on_grids = derive(nodes, grid=f"explode(sequence(0, {grids - 1}))")
-    placed = derive(on_grids, cell=f"{point} & shiftleft({first_axes}L, 2 * grid)")
+    placed = derive(on_grids, cell=f"{point} & shiftleft({first_axes}L, {segment_bits} * grid)")
 
     sizes = aggregate(placed, _CELL, blocks=f"int(ceil(count(*) / {POINTS_PER_BLOCK}))")
     crowded = checkpoint(sizes.where("blocks > 1"))
@@ -141,8 +159,8 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     in_blocks = derive(lookup_stored(placed, crowded, _CELL), block=block)
     homes = checkpoint(aggregate(in_blocks, [*_CELL, "block"], residents="collect_list(node)"))
 
-    one_step_up = "cell | shiftleft(2 * (shiftright(cell, axis) & 1) + 1, axis)"
-    next_cells = f"transform(sequence(2 * grid, 62, {2 * grids}), axis -> {one_step_up})"
+    one_step_up = f"cell | shiftleft((2 * (shiftright(cell, axis) & 1) + 1) & {segment}, axis)"
+    next_cells = f"transform(sequence({segment_bits} * grid, 63, {stride}), axis -> {one_step_up})"
     calls = project(
         homes,
         "grid",
@@ -155,8 +173,7 @@ def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     visits = derive(lookup_stored(calls, crowded, _CELL), block=every_block).where(
         "cell != home OR block > home_block OR (block = home_block AND size(visitors) > 1)"
     )
-    meetings = visits.join(homes, [*_CELL, "block"]).select("visitors", "residents")
-    return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    return visits.join(homes, [*_CELL, "block"]).select("visitors", "residents")
 
 
 def points(fingerprints: np.ndarray) -> np.ndarray:

@@ -59,7 +59,11 @@ def test_the_job_agrees_with_comparing_all_pairs(spark, medium_dir):
     assert triples == plain_result([tuple(r.values()) for r in table_rows(medium_dir, "documents")])
 
 
-def test_a_chain_of_small_edits_is_one_group_however_far_its_ends_are(spark):
+@pytest.mark.parametrize("coarse_points", [0, simhash.COARSE_GRID_POINTS])
+def test_a_chain_of_small_edits_is_one_group_however_far_its_ends_are(
+    spark, monkeypatch, coarse_points
+):
+    monkeypatch.setattr(simhash, "COARSE_GRID_POINTS", coarse_points)
     words = prose(1, 1700).split()
     rows = [document(300 - n, " ".join(words[n : n + 1500])) for n in range(200)]
     found = simhash.near_duplicate_groups(documents(spark, rows)).collect()
@@ -75,8 +79,9 @@ def test_odd_rows_each_get_their_group(spark):
     assert {row.component_size for row in found if row.fingerprint == 0} == {4}
 
 
+@pytest.mark.parametrize("segment_bits", [1, 2])
 @pytest.mark.parametrize("distance", [1, 3, 4])
-def test_no_link_is_lost_in_crowded_cells(spark, monkeypatch, distance):
+def test_no_link_is_lost_in_crowded_cells(spark, monkeypatch, distance, segment_bits):
     monkeypatch.setattr(simhash, "POINTS_PER_BLOCK", 4)
     monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", 500)
     draw, values = random.Random(distance), set()
@@ -86,7 +91,7 @@ def test_no_link_is_lost_in_crowded_cells(spark, monkeypatch, distance):
     values |= {0x5555_5555_5555_5555 ^ draw.getrandbits(18) << 46 for _ in range(400)}
     values = [value - 2**63 for value in values]
     nodes = small_table(spark, zip(values), "node bigint")
-    links = simhash.fingerprint_links(nodes, distance).collect()
+    links = simhash.fingerprint_links(nodes, distance, segment_bits).collect()
     assert groups_of(links) == groups_of(close_pairs(values, distance))
 
 
@@ -96,6 +101,15 @@ def test_a_dense_cluster_yields_far_fewer_links_than_pairs(spark):
     assert len(links) < 2048 * (11 + 55 + 165) / 2 / 10
 
 
+@pytest.mark.parametrize("segment_bits, pairs_per_meeting", [(2, 150_000), (1, 65_000_000)])
+def test_few_unrelated_fingerprints_meet(spark, segment_bits, pairs_per_meeting):
+    size = 150_000
+    nodes = spark.range(size).selectExpr("xxhash64(id) AS node")
+    meetings = simhash.grid_meetings(nodes, 3, segment_bits)
+    compared = meetings.selectExpr("sum(size(visitors) * size(residents))").first()[0]
+    assert compared == pytest.approx(size**2 / 2 / pairs_per_meeting, rel=0.3)
+
+
 @given(LONGS, LONGS)
 def test_manhattan_distance_of_the_counts_bounds_hamming_distance(a, b):
     counts = [[(value >> shift & 3).bit_count() for shift in range(0, 64, 2)] for value in (a, b)]
