@@ -15,7 +15,8 @@ from cohortwise.workspace import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
-SALTS_PER_PARTITION = 16
+# Shared among all frequent keys. Salts reach partitions by a hash, so it takes many to fill evenly.
+SALTS_PER_PARTITION = 64
 # A key filter has at most this many rows of 64 bits. With more keys it would let most rows through.
 FILTER_LANES = 2**20
 FILTER_KEYS = 24 * FILTER_LANES
