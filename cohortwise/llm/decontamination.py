@@ -80,8 +80,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that `find_contamination` does not flag, with all their columns."""
     flagged = find_contamination(docs, benchmark, rule, min_hit_percent).where("contaminated")
-    keyed = packed(docs, text_key=digest(TEXT))
-    return unpacked(lookup(keyed, flagged.select("text_key").distinct(), ["text_key"], "left_anti"))
+    keyed, texts = packed(docs, text_key=digest(TEXT)), flagged.select("text_key").distinct()
+    return unpacked(lookup(keyed, texts, ["text_key"], "left_anti", sparse=True))
 
 
 def _with_shingles(rows: DataFrame, place: str) -> DataFrame:

@@ -201,4 +201,4 @@ def drop_low_quality(docs: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) ->
     keys = ["text_key", "text_group"]
     rejected = assess_quality(docs, policy).where("NOT kept").select(*keys).distinct()
     keyed = packed(docs, text_key=digest(TEXT), text_group=_GROUP)
-    return unpacked(lookup(keyed, rejected, keys, "left_anti"))
+    return unpacked(lookup(keyed, rejected, keys, "left_anti", sparse=True))

@@ -99,3 +99,12 @@ def test_empty_tables(spark):
     found = find_contamination(documents(spark, [document(1, "a b")]), benchmark(spark, []))
     assert found.select("n_words", "n_hit", "contaminated").collect() == [(2, 0, False)]
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
+
+
+def test_contaminated_copies_go_when_too_many_to_broadcast(spark, as_if_huge):
+    clean = [document(1, prose(7001, 40)), document(2, None), document(None, "")]
+    copies = [document(10 + n, " ".join(ITEM)) for n in range(20)]
+    docs = with_clashing_columns(documents(spark, clean + copies))
+    kept = drop_contaminated(docs, benchmark(spark, [(1, " ".join(ITEM))]))
+    assert kept.dtypes == docs.dtypes
+    assert sorted((row[:5] for row in kept.collect()), key=str) == sorted(clean, key=str)
