@@ -14,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import InvalidParameterError
-from cohortwise.functions.sql import aggregate, derive, literal, project, struct_of
-from cohortwise.operators.joins import lookup
+from cohortwise.functions.sql import aggregate, derive, literal, over, project, struct_of
+from cohortwise.operators.joins import lookup, lookup_stored
 from cohortwise.operators.validation import require_columns
+from cohortwise.workspace import checkpoint
 
 OPEN_TURN, OPEN_TEXT, CLOSE_TURN = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 TURNS_PER_PIECE = 512
+# A distributed sort samples its keys, so they hold only this much of a text, and then its hash.
+SORT_KEY_CHARS = 64
 
 _BEFORE_A_NAME = r"(?=\\*+(?:/?turn|text))"
 _BLOCKS_TYPE = "ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>"
@@ -71,6 +74,26 @@ def _loss_spans(fragments: str) -> str:
     return f"aggregate({fragments}, {start}, {step}, so_far -> so_far.spans)"
 
 
+def _dealt_into_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
+    """Add each turn's ``piece``, from its rank in a sort that spreads a conversation over tasks.
+
+    Row numbers are stored before they are used, since a retried task might give other ones.
+    """
+    text_key = f"left(said.text, {SORT_KEY_CHARS}), xxhash64(said.text)"
+    sort_key = f"struct(conversation, said.is_unnumbered, said.turn, said.role, {text_key})"
+    copies = checkpoint(derive(rows, copy_id="monotonically_increasing_id()"))
+    ordered = derive(copies, sort_key=sort_key).orderBy("sort_key", "copy_id").select(*rows.columns)
+    placed = checkpoint(
+        derive(ordered, run="spark_partition_id()", place="monotonically_increasing_id()")
+    )
+    keys = ["conversation", "run"]
+    runs = aggregate(placed, keys, size="count(*)", first_place="min(place)")
+    turns_before = f"sum(size) {over(['conversation'], 'run')} - size"
+    shifts = project(runs, *keys, shift=f"{turns_before} - first_place")
+    piece = f"(place + shift) DIV {turns_per_piece}"
+    return project(lookup(placed, shifts, keys), *rows.columns, piece=piece)
+
+
 def format_conversations(
     turns: DataFrame, trained_role: str = TRAINED_ROLE, turns_per_piece: int = TURNS_PER_PIECE
 ) -> DataFrame:
@@ -79,11 +102,12 @@ def format_conversations(
     Returns ``conv_id``, ``piece``, the ``formatted`` text and its ``loss_spans``: the ``start``
     and exclusive ``end``, in code points, of each text of the ``trained_role``. A conversation is
     one row with a null ``piece``. One with more than ``turns_per_piece`` rows need not fit a task,
-    so it comes as several well-formed pieces of that many turn numbers, in the order of ``piece``.
+    so it comes as well-formed pieces of that many turns, numbered from 0 in ``piece``.
 
-    A null role or text is empty. Null turn numbers come last, equal ones are ordered by role and
-    text and share a piece, and repeated rows are repeated turns. Rows without a ``conv_id`` form
-    one conversation. Other columns are ignored.
+    A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role
+    and text; a hash picks the pieces of tied texts that agree in their first `SORT_KEY_CHARS`.
+    Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. An empty
+    table gives no rows, and other columns are ignored.
     """
     if turns_per_piece < 1:
         raise InvalidParameterError("A piece needs at least one turn.")
@@ -99,8 +123,12 @@ def format_conversations(
         ),
     )
     sizes = aggregate(rows, ["conversation"], is_long=f"count(*) > {turns_per_piece}")
-    piece = f"if(is_long, coalesce(said.turn DIV {turns_per_piece}, {2**63 - 1}), NULL)"
-    in_pieces = derive(lookup(rows, sizes.where("is_long"), ["conversation"]), piece=piece)
+    long = checkpoint(sizes.where("is_long").select("conversation"))
+    short = lookup_stored(rows, long, ["conversation"], "left_anti", sparse=True)
+    in_pieces = derive(short, piece="bigint(NULL)")
+    if not long.isEmpty():
+        to_deal = lookup_stored(rows, long, ["conversation"], "left_semi", sparse=True)
+        in_pieces = in_pieces.unionByName(_dealt_into_pieces(to_deal, turns_per_piece))
     pieces = aggregate(in_pieces, ["conversation", "piece"], turns="sort_array(collect_list(said))")
     return project(
         derive(pieces, fragments=_fragments(_merged("turns"), trained_role)),

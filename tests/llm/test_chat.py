@@ -90,5 +90,22 @@ def test_a_long_conversation_comes_in_bounded_pieces(spark):
     assert sizes == {(1, 0): 4, (1, 1): 4, (1, 2): 2, (2, None): 4}
 
 
+def test_equal_null_and_sparse_turn_numbers_fill_even_pieces(spark, as_if_huge):
+    rows = [(1, 7, "user", "same")] * 250 + [(None, None, "user", f"{n:03}") for n in range(250)]
+    rows += [(2, 10**9 * n, "user", f"{249 - n:03}") for n in range(250)] + [(3, 0, "user", "x")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        formatted = chat.format_conversations(turns_of(spark, rows), turns_per_piece=100)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = chat.read_back(formatted).select("conv_id", "piece", "turns.text").collect()
+    expected = {
+        (conv_id, piece): [row[3] for row in rows if row[0] == conv_id][100 * piece :][:100]
+        for conv_id in (1, None, 2)
+        for piece in range(3)
+    }
+    assert {row[:2]: row.text for row in found} == expected | {(3, None): ["x"]}
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert_reads_back(spark, [])
