@@ -25,10 +25,11 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links (``a``, ``b``) into one row (``node``, ``root``) per node that is not a root.
+    """Turn BIGINT links (``a``, ``b``) into a row (``node``, ``root``) per node that is no root.
 
     The root is one arbitrary but fixed node of each component. The number of passes grows with
-    the logarithm of the largest component, and no pass gathers a component in one task.
+    the logarithm of the largest component, and no pass gathers a component, or the neighbours of
+    a node, in one task. Repeated links count once; loops and links with a null end are ignored.
     """
     forest = _forest(links)
     while True:
@@ -42,17 +43,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _forest(links: DataFrame) -> DataFrame:
     """Point every link downhill, and hang a node's other parents under its lowest, repeatedly.
 
-    Height is a hash of the node, so no order of the ids can make the descent slow.
+    Height is a one-to-one hash of the node, so no order of the ids can make the descent slow. A
+    hub's pointers stay separate rows, which learn their lowest parent from a salted join.
     """
-    ends = "sort_array(transform(array(a, b), id -> struct(xxhash64(id) AS height, id AS id)))"
-    ordered = project(links.where("a != b"), ends=ends)
-    pointers = project(ordered, node="ends[1].id", parent="ends[0]")
+    a_is_higher = "xxhash64(a) > xxhash64(b)"
+    pointers = project(
+        links.where("a != b"), node=f"if({a_is_higher}, a, b)", parent=f"if({a_is_higher}, b, a)"
+    )
     while True:
-        found = checkpoint(aggregate(pointers, ["node"], parents="sort_array(collect_set(parent))"))
-        if found.where("size(parents) > 1").count() == 0:
-            return project(found, "node", root="parents[0].id")
-        others = "array_append(slice(parents.id, 2, size(parents)), node)"
-        pointers = project(found, node=f"explode({others})", parent="parents[0]")
+        stored = checkpoint(pointers.distinct())
+        parents = aggregate(
+            stored, ["node"], lowest="min_by(parent, xxhash64(parent))", n="count(*)"
+        )
+        forks = checkpoint(parents.where("n > 1").drop("n"))
+        if forks.count() == 0:
+            return project(stored, "node", root="parent")
+        pointers = project(
+            lookup_stored(stored, forks, ["node"]),
+            node="if(parent != lowest, parent, node)",
+            parent="coalesce(lowest, parent)",
+        )
 
 
 ship_with_tasks(__name__)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cohortwise.llm import jobs
+from cohortwise.llm.components import connected_components
 
 
 @pytest.fixture
@@ -35,3 +36,10 @@ def test_pairing_operators_read_the_corpus_once_and_use_equi_joins(plans_of, job
     plans = plans_of(job)
     assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#\d+\]", plans)) == 1
     assert not re.search("Cartesian|NestedLoop", plans)
+
+
+def test_the_neighbours_of_a_hub_are_never_gathered_in_one_row(plans_of):
+    def components_of_a_hub(spark, data_dir):
+        return connected_components(spark.range(1, 2000).selectExpr("0L AS a", "id AS b"))
+
+    assert "collect_" not in plans_of(components_of_a_hub)

@@ -133,6 +133,14 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert len({root for _, root in roots}) == 2
 
 
+def test_hubs_are_joined_through_salted_shuffles(spark, as_if_huge):
+    links = [(hub, leaf) for hub in (1, 2) for leaf in range(100 * hub, 100 * hub + 101)]
+    odd = [*links[:5], (None, 1), (2, None)]
+    roots = connected_components(small_table(spark, links + odd, "a bigint, b bigint")).collect()
+    assert groups_of(roots) == groups_of(links)
+    assert len(roots) == 202 and len({root for _, root in roots}) == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark, as_if_huge):
     text = prose(1, 3000)
     copies = [document(5, text), document(3, text + " more"), document(None, text.upper())]
