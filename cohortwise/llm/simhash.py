@@ -109,13 +109,17 @@ def drop_near_duplicates(
     signed = checkpoint(docs.select("doc_id", F.expr(_ROW_KEY).alias("row_key"), node))
     firsts = aggregate(signed, ["node"], first="min(struct(doc_id IS NULL, doc_id, row_key))")
     leaders = aggregate(_with_roots(firsts, max_distance), ["root"], row_key="min(first).row_key")
-    kept = lookup(packed(docs, row_key=_ROW_KEY), leaders.drop("root"), ["row_key"], "left_semi")
-    repeated = checkpoint(signed.groupBy("row_key").count().where("count > 1").drop("count"))
-    if repeated.isEmpty():
-        return unpacked(kept)
-    single = lookup_stored(kept, repeated, ["row_key"], "left_anti")
-    thinned = lookup_stored(kept, repeated, ["row_key"], "left_semi").dropDuplicates(["row_key"])
-    return unpacked(single.unionByName(thinned))
+    ranked = aggregate(signed, ["row_key"], copies="count(*)").join(leaders, "row_key", "left")
+    surplus = checkpoint(ranked.where("root IS NULL OR copies > 1").select("row_key", "root"))
+
+    # Only rows that go or repeat are listed, so that the others can bypass the shuffle.
+    keyed = packed(docs, row_key=_ROW_KEY)
+    kept = lookup_stored(keyed, surplus.drop("root"), ["row_key"], "left_anti", sparse=True)
+    repeated_leaders = surplus.where("root IS NOT NULL").drop("root")
+    if not repeated_leaders.isEmpty():
+        repeats = lookup_stored(keyed, repeated_leaders, ["row_key"], "left_semi", sparse=True)
+        kept = kept.unionByName(repeats.dropDuplicates(["row_key"]))
+    return unpacked(kept)
 
 
 def _with_roots(nodes: DataFrame, max_distance: int) -> DataFrame:
