@@ -14,6 +14,7 @@ order of the rows and no leaf has to fit one task.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,8 +43,10 @@ class TemplatePolicy:
     texts have it; raise that for corpora in which ordinary sentences repeat by chance.
     ``keep_first`` leaves a recurring template in the text with the smallest ``doc_id``.
 
-    A line of more than ``passage_tokens`` tokens is content, not boilerplate, and does not repeat
-    by chance: it recurs in two texts already, and always stays in the first. None turns this off.
+    More than ``passage_tokens`` tokens in a row do not repeat by chance. So a *passage* is cut
+    from the second text on: one line or several adjacent ones, that long together, whose templates
+    are all in earlier texts. Blank lines do not end it. A single line of that length is content,
+    not boilerplate, and always stays in its first text. None turns this off.
     """
 
     depth: int = 2
@@ -85,18 +88,22 @@ def _leaf(shape: str, policy: TemplatePolicy) -> str:
 
 
 def _per_line(policy: TemplatePolicy, /, **fields: str) -> str:
-    """One struct of ``fields`` for each line of a text. They may use its ``shape``."""
+    """One struct of ``fields`` for each line of a text. They may use ``shape`` and ``number``."""
     parsed = let("shape", _shape("line", policy), struct_of(**fields))
-    return f"transform({_LINES}, line -> {parsed})"
+    return f"transform({_LINES}, (line, number) -> {parsed})"
 
 
 def _parsed_lines(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
-    """One narrow row for each line that is not blank. They are stored as one array per document."""
+    """One narrow row for each line that is not blank, with its ``rank`` among those of its text.
+
+    They are stored as one array per document.
+    """
     leaf, tokens = _leaf("shape", policy), _token_count("shape")
-    lines = _per_line(policy, leaf=leaf, shape_id="xxhash64(shape)", tokens=tokens)
+    every = _per_line(policy, number="number", leaf=leaf, shape_id="xxhash64(shape)", tokens=tokens)
+    lines = f"filter({every}, line -> line.tokens > 0)"
     stored = checkpoint(project(docs, "doc_id", text_key=digest(TEXT), lines=lines))
-    numbered = stored.selectExpr("doc_id", "text_key", "posexplode(lines) AS (line_number, line)")
-    return numbered.select("doc_id", "text_key", "line_number", "line.*").where("tokens > 0")
+    numbered = stored.selectExpr("doc_id", "text_key", "posexplode(lines) AS (rank, line)")
+    return numbered.select("doc_id", "text_key", "rank", "line.*")
 
 
 def _learned_templates(docs: DataFrame, lines: DataFrame, policy: TemplatePolicy) -> DataFrame:
@@ -142,30 +149,52 @@ def _learned_templates(docs: DataFrame, lines: DataFrame, policy: TemplatePolicy
     )
 
 
+def _in_passages(lines: str, passage_tokens: int) -> str:
+    """Those of a text's sorted ``lines`` whose run of adjacent ones has over ``passage_tokens``."""
+    is_start = "at = 0 OR get(copied, at - 1).rank + 1 != copied[at].rank"
+    starts = f"filter({positions('size(copied)')}, at -> {is_start})"
+    run = "slice(copied, at + 1, coalesce(get(starts, nth + 1), size(copied)) - at)"
+    is_long = f"aggregate(run, 0L, (total, line) -> total + line.tokens) > {passage_tokens}"
+    passages = f"filter(transform(starts, (at, nth) -> {run}), run -> {is_long})"
+    return let("copied", lines, let("starts", starts, f"flatten({passages})"))
+
+
 def _dropped_line_numbers(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
     """For each ``text_key`` that loses lines, their sorted numbers."""
     lines = _parsed_lines(docs, policy)
     learned = checkpoint(_learned_templates(docs, lines, policy))
-    is_passage = "false" if policy.passage_tokens is None else f"tokens > {policy.passage_tokens}"
     templated = derive(
         lookup_stored(lines, learned, ["leaf", "shape_id"], sparse=True),
         template="coalesce(learned, shape_id)",
-        is_passage=is_passage,
         text_id="xxhash64(text_key)",
     )
-    keys = ["leaf", "template", "is_passage"]
+    keys = ["leaf", "template"]
     per_text = aggregate(templated, [*keys, "text_id"], id="min(doc_id)")
     first = "min(struct(id IS NULL, id, text_id))"
     spread = aggregate(per_text, keys, texts="count(*)", first=first)
-    recurring = project(
-        spread.where(f"texts >= if(is_passage, 2, {policy.min_documents})"),
+    finds_passages = policy.passage_tokens is not None
+    repeated = project(
+        spread.where(f"texts >= {2 if finds_passages else policy.min_documents}"),
         *keys,
-        keeper=f"if(is_passage OR {policy.keep_first}, first.text_id, NULL)",
+        keeper="first.text_id",
+        recurs=f"texts >= {policy.min_documents}",
+    )
+    placed = templated.select(*keys, "text_key", "rank", "number", "tokens")
+    passage_tokens = policy.passage_tokens if finds_passages else sys.maxsize
+    found = derive(
+        lookup(placed, repeated, keys, "inner", sparse=True),
+        is_copied="xxhash64(text_key) != keeper",
+        goes=f"recurs AND (is_copied OR NOT ({policy.keep_first} OR tokens > {passage_tokens}))",
+    )
+    gathered = aggregate(
+        found.where("is_copied OR goes"),
+        ["text_key"],
+        recurring="collect_set(if(goes, number, NULL))",
+        repeats="collect_set(if(is_copied, struct(rank, number, tokens, keeper), NULL))",
     )
-    placed = templated.select(*keys, "text_key", "line_number")
-    found = lookup(placed, recurring, keys, "inner", sparse=True)
-    dropped = found.where("xxhash64(text_key) IS DISTINCT FROM keeper")
-    return aggregate(dropped, ["text_key"], numbers="sort_array(collect_set(line_number))")
+    cuts = derive(gathered, passages=_in_passages("sort_array(repeats)", passage_tokens))
+    numbers = "sort_array(array_union(recurring, passages.number))"
+    return project(cuts, "text_key", numbers=numbers).where("size(numbers) > 0")
 
 
 def _cut(docs: DataFrame, policy: TemplatePolicy) -> tuple[DataFrame, dict[str, str]]:

@@ -62,7 +62,21 @@ def test_recurring_means_in_enough_different_texts(spark):
 def test_a_long_passage_stays_in_its_first_text_only(spark):
     passage, shorter = prose(1, 51), prose(2, 50)
     texts = [f"{word}\n{passage}\n{shorter}" for word in ("first", "second")]
-    assert cut_texts(spark, texts) == [texts[0], f"second\n{shorter}"]
+    texts.append(f"{passage}\nthird\n{shorter}")
+    assert cut_texts(spark, texts) == [texts[0], "second", f"third\n{shorter}"]
+
+
+def test_adjacent_repeated_lines_are_a_passage_from_51_words_on(spark, as_if_huge):
+    passage, shorter = prose(1, 51, per_line=17), prose(2, 50, per_line=17)
+    a, b, c = passage.split("\n")
+    whole = [
+        f"{a}\nonly the opening",
+        f"{passage}\nfirst\n{shorter}",
+        f"{a}\n{b}\ninterrupted\n{c}",
+    ]
+    copy = f"{shorter}\nsecond\n{a}\n\n{b}\n{c}\nend"
+    cut = f"{shorter}\nsecond\n\nend"
+    assert cut_texts(spark, [*whole, copy, copy, whole[1]]) == [*whole, cut, cut, whole[1]]
 
 
 def test_the_first_text_can_keep_its_boilerplate_and_emptied_ones_can_go(spark):
