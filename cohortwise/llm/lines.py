@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from cohortwise.errors import InvalidParameterError
 from cohortwise.functions.sql import aggregate, derive, literal, project, struct_of
 from cohortwise.llm.columns import CARRIED, TEXT, digest, let, packed, positions, unpacked
+from cohortwise.llm.simhash import fingerprint_sql
 from cohortwise.operators.joins import lookup, lookup_stored, split_by_keys
 from cohortwise.operators.validation import require_columns
 from cohortwise.workspace import checkpoint
@@ -47,6 +48,10 @@ class TemplatePolicy:
     from the second text on: one line or several adjacent ones, that long together, whose templates
     are all in earlier texts. Blank lines do not end it. A single line of that length is content,
     not boilerplate, and always stays in its first text. None turns this off.
+
+    Set ``near_copy_bits`` only if near copies within that SimHash distance are dropped next. A text
+    that close to the first holder of one of its passages then keeps them, so that it goes as a
+    whole instead of leaving its few edited lines behind.
     """
 
     depth: int = 2
@@ -54,6 +59,7 @@ class TemplatePolicy:
     min_documents: int = 5
     keep_first: bool = False
     passage_tokens: int | None = 50
+    near_copy_bits: int | None = None
 
     def __post_init__(self):
         if self.depth < 1 or self.min_documents < 2 or not 0 < self.similarity <= 1:
@@ -159,6 +165,48 @@ def _in_passages(lines: str, passage_tokens: int) -> str:
     return let("copied", lines, let("starts", starts, f"flatten({passages})"))
 
 
+def _without_lines(text: str, numbers: str) -> str:
+    kept = f"transform(array_except({positions('size(lines)')}, {numbers}), at -> lines[at])"
+    return let("lines", rf"split({text}, '\n')", rf"array_join({kept}, '\n')")
+
+
+def _sparing_near_copies(docs: DataFrame, cuts: DataFrame, bits: int) -> DataFrame:
+    """Empty the ``passages`` of each text that is within ``bits`` of one of their keepers.
+
+    Texts are compared as they will be after the cut. A keeper may be spared itself, so the text
+    must be close to it both with and without the keeper's own passages.
+    """
+    stored = checkpoint(derive(cuts, text_id="xxhash64(text_key)"))
+    pairs = project(
+        stored.where("size(array_except(passages.number, recurring)) > 0"),
+        "text_id",
+        keeper="explode(array_distinct(passages.keeper))",
+    )
+    sides = pairs.selectExpr("posexplode(array(text_id, keeper)) AS (side, text_id)")
+    compared = project(
+        aggregate(sides, ["text_id"], keeps="max(side) = 1").join(stored, "text_id", "left"),
+        "text_id",
+        surely_cut="coalesce(recurring, array())",
+        perhaps_cut="if(keeps, array_except(passages.number, recurring), NULL)",
+    )
+    texts = project(docs, body=TEXT, text_id=f"xxhash64({digest(TEXT)})")
+    both = "array(surely_cut, concat(surely_cut, perhaps_cut))"
+    outcomes = f"if(size(perhaps_cut) > 0, {both}, array(surely_cut))"
+    signature = let("rest", _without_lines("body", "gone"), fingerprint_sql("rest"))
+    signed = project(
+        lookup(texts, compared, ["text_id"], "inner", sparse=True),
+        "text_id",
+        prints=f"transform({outcomes}, gone -> {signature})",
+    )
+    prints = checkpoint(signed.distinct())
+    own = project(pairs.join(prints, "text_id"), own="prints[0]", copy="text_id", keeper="keeper")
+    met = lookup_stored(own, prints.withColumnRenamed("text_id", "keeper"), ["keeper"], "inner")
+    close = met.where(f"forall(prints, other -> bit_count(own ^ other) <= {bits})")
+    spared = project(close, text_id="copy", is_spared="true").distinct()
+    marked = stored.join(spared, "text_id", "left")
+    return derive(marked, passages="if(is_spared, array(), passages)")
+
+
 def _dropped_line_numbers(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
     """For each ``text_key`` that loses lines, their sorted numbers."""
     lines = _parsed_lines(docs, policy)
@@ -193,6 +241,8 @@ def _dropped_line_numbers(docs: DataFrame, policy: TemplatePolicy) -> DataFrame:
         repeats="collect_set(if(is_copied, struct(rank, number, tokens, keeper), NULL))",
     )
     cuts = derive(gathered, passages=_in_passages("sort_array(repeats)", passage_tokens))
+    if policy.near_copy_bits is not None:
+        cuts = _sparing_near_copies(docs, cuts.drop("repeats"), policy.near_copy_bits)
     numbers = "sort_array(array_union(recurring, passages.number))"
     return project(cuts, "text_key", numbers=numbers).where("size(numbers) > 0")
 
@@ -202,8 +252,7 @@ def _cut(docs: DataFrame, policy: TemplatePolicy) -> tuple[DataFrame, dict[str,
     require_columns(docs, ["doc_id", "text"])
     keyed = packed(docs, text_key=digest(TEXT))
     marked = lookup(keyed, _dropped_line_numbers(docs, policy), ["text_key"], sparse=True)
-    kept = f"transform(array_except({positions('size(lines)')}, numbers), number -> lines[number])"
-    rebuilt = let("lines", rf"split({_OLD_TEXT}, '\n')", rf"array_join({kept}, '\n')")
+    rebuilt = _without_lines(_OLD_TEXT, "numbers")
     corrected = {"text": "cut_text"}
     if "n_chars" in docs.columns:
         corrected["n_chars"] = f"if(numbers IS NULL, {CARRIED}.n_chars, length(cut_text))"

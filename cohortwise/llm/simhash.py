@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from xxhash import xxh64_intdigest
 from cohortwise.errors import InvalidParameterError
 from cohortwise.functions.sql import aggregate, derive, project
 from cohortwise.llm.batches import over_texts, portions
-from cohortwise.llm.columns import TEXT, digest, packed, unpacked
+from cohortwise.llm.columns import TEXT, digest, let, packed, positions, unpacked
 from cohortwise.llm.components import connected_components, spanning_links
 from cohortwise.operators.joins import lookup, lookup_stored
 from cohortwise.operators.validation import require_columns
@@ -45,6 +46,8 @@ PAIRS_AT_ONCE = 500_000
 SHINGLES_AT_ONCE = 65_536
 
 _LOW_BITS = 0x5555_5555_5555_5555
+_BYTE_LOW_BITS = 0x0101_0101_0101_0101
+_VOTES_PER_BYTE = 127
 _CELL = ["grid", "cell"]
 _ROW_KEY = digest(f"concat(coalesce(string(doc_id), ''), ':', {TEXT})")
 
@@ -72,6 +75,28 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), "little", signed=True)
 
 
+def fingerprint_sql(text: str) -> str:
+    """The default `fingerprint` as a SQL expression, for plans that run no Python.
+
+    It is null for a null text and for invalid UTF-8. Shingles vote in batches so small that each
+    byte of a BIGINT can count the votes for one bit.
+    """
+    lowered = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    words = rf"regexp_extract_all({lowered}, '\\S+', 0)"
+    voters = f"if(size(words) = 0, 0, greatest(size(words) - {SHINGLE_WORDS - 1}, 1))"
+    shingle = ", ".join(f"get(words, at + {step})" for step in range(SHINGLE_WORDS))
+    batch = f"sequence(start, least(start + {_VOTES_PER_BYTE}, voters) - 1)"
+    hashes = f"transform({batch}, at -> xxhash64(concat_ws(' ', {shingle})))"
+    tally = f"aggregate(hashes, 0L, (n, one) -> n + (shiftright(one, lane) & {_BYTE_LOW_BITS}L))"
+    lanes = let("hashes", hashes, f"transform(sequence(0, 7), lane -> {tally})")
+    tallies = f"transform(sequence(0, voters - 1, {_VOTES_PER_BYTE}), start -> {lanes})"
+    votes = "aggregate(tallies, 0L, (n, one) -> n + (shiftright(one[bit & 7], bit & 56) & 255))"
+    elected = f"(bits, bit) -> bits | if(2 * {votes} > voters, shiftleft(1L, bit), 0L)"
+    signed = let("tallies", tallies, f"aggregate(sequence(0, 63), 0L, {elected})")
+    result = let("words", words, let("voters", voters, f"if(voters = 0, 0L, {signed})"))
+    return f"if(is_valid_utf8({text}), {result}, NULL)"
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

@@ -17,14 +17,14 @@ from cohortwise.llm.bpe import ByteBpe
 from cohortwise.llm.decontamination import drop_contaminated
 from cohortwise.llm.lines import TemplatePolicy, without_recurring_lines
 from cohortwise.llm.quality import drop_low_quality
-from cohortwise.llm.simhash import drop_near_duplicates
+from cohortwise.llm.simhash import MAX_DISTANCE, drop_near_duplicates
 from cohortwise.session import build_session
 from cohortwise.sources.tables import read_stored
 from cohortwise.workspace import output_folder
 
 # Near copies share most of their lines. The next stage keeps the first of them, so the first must
-# stay whole, and a mere pair must stay alike enough to be recognised there.
-BOILERPLATE = TemplatePolicy(keep_first=True, passage_tokens=None)
+# stay whole, and those that it will recognise are left for it to drop.
+BOILERPLATE = TemplatePolicy(keep_first=True, near_copy_bits=MAX_DISTANCE)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines. A document goes only if this takes its last word; null texts stay."""
+    """Cut recurring lines and passages. A document goes only with its last word; nulls stay."""
     return without_recurring_lines(docs, BOILERPLATE)
 
 

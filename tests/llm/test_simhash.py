@@ -153,3 +153,11 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_huge):
 
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_sql_fingerprint_equals_the_python_one(spark):
+    texts = [prose(n, n).title() for n in (2, 3, 4, 128, 129, 130, 257)] + ["same " * 400]
+    docs = documents(spark, odd_documents() + [document(*row) for row in enumerate(texts)])
+    signed = docs.where("text IS NOT NULL").withColumn("expected", simhash.fingerprint("text"))
+    rows = signed.selectExpr("expected", f"{simhash.fingerprint_sql('text')} AS found").collect()
+    assert [row.found for row in rows] == [row.expected for row in rows]
