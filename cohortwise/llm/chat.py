@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cohortwise.errors import InvalidParameterError
-from cohortwise.functions.sql import aggregate, derive, literal, over, project, struct_of
+from cohortwise.functions.sql import aggregate, derive, literal, over, project, stacked, struct_of
+from cohortwise.llm.columns import let
 from cohortwise.operators.joins import lookup, lookup_stored
 from cohortwise.operators.validation import require_columns
 from cohortwise.workspace import checkpoint
@@ -22,8 +23,6 @@ from cohortwise.workspace import checkpoint
 OPEN_TURN, OPEN_TEXT, CLOSE_TURN = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 TURNS_PER_PIECE = 512
-# A distributed sort samples its keys, so they hold only this much of a text, and then its hash.
-SORT_KEY_CHARS = 64
 
 _BEFORE_A_NAME = r"(?=\\*+(?:/?turn|text))"
 _BLOCKS_TYPE = "ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>"
@@ -53,16 +52,23 @@ def _merged(turns: str) -> str:
 
 
 def _fragments(blocks: str, trained_role: str) -> str:
-    """The strings whose concatenation is the training text, each marked as ``trained`` or not."""
+    """The strings whose concatenation is the training text, each marked as ``trained`` or not.
+
+    A block that goes on from ``role_before`` is not opened again, and one that goes on into
+    ``role_after`` is not closed yet.
+    """
 
     def fragment(text: str, trained: str = "false") -> str:
         return struct_of(text=text, trained=trained)
 
-    opening = fragment(f"concat({literal(OPEN_TURN)}, {escaped('block.role')})")
+    is_open = "nth = 0 AND block.role = role_before"
+    stays_open = f"nth = size({blocks}) - 1 AND block.role = role_after"
+    opening = fragment(f"if({is_open}, '', concat({literal(OPEN_TURN)}, {escaped('block.role')}))")
+    closing = fragment(f"if({stays_open}, '', {literal(CLOSE_TURN)})")
     said = fragment(escaped("said"), f"block.role = {literal(trained_role)}")
     texts = f"transform(block.texts, said -> array({fragment(literal(OPEN_TEXT))}, {said}))"
-    whole = f"concat(array({opening}), flatten({texts}), array({fragment(literal(CLOSE_TURN))}))"
-    return f"flatten(transform({blocks}, block -> {whole}))"
+    whole = f"concat(array({opening}), flatten({texts}), array({closing}))"
+    return f"flatten(transform({blocks}, (block, nth) -> {whole}))"
 
 
 def _loss_spans(fragments: str) -> str:
@@ -77,12 +83,19 @@ def _loss_spans(fragments: str) -> str:
 def _dealt_into_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
     """Add each turn's ``piece``, from its rank in a sort that spreads a conversation over tasks.
 
+    The turns at the ends of a piece also tell the piece next to them their role, as ``role_before``
+    or ``role_after`` of a row in which nothing is ``said``.
+
     Row numbers are stored before they are used, since a retried task might give other ones.
     """
-    text_key = f"left(said.text, {SORT_KEY_CHARS}), xxhash64(said.text)"
-    sort_key = f"struct(conversation, said.is_unnumbered, said.turn, said.role, {text_key})"
     copies = checkpoint(derive(rows, copy_id="monotonically_increasing_id()"))
-    ordered = derive(copies, sort_key=sort_key).orderBy("sort_key", "copy_id").select(*rows.columns)
+    # A distributed sort samples its keys, so they hold a text only where it has a tie to break.
+    slotted = derive(copies, slot="xxhash64(conversation, said.turn, said.role)")
+    ties = aggregate(slotted, ["slot"], is_tied="count(*) > 1").where("is_tied")
+    text_key = "if(is_tied, said.text, '')"
+    sort_key = f"struct(conversation, said.is_unnumbered, said.turn, said.role, {text_key})"
+    keyed = derive(lookup(slotted, ties, ["slot"], sparse=True), sort_key=sort_key)
+    ordered = keyed.orderBy("sort_key", "copy_id").select(*rows.columns)
     placed = checkpoint(
         derive(ordered, run="spark_partition_id()", place="monotonically_increasing_id()")
     )
@@ -90,8 +103,19 @@ def _dealt_into_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
     runs = aggregate(placed, keys, size="count(*)", first_place="min(place)")
     turns_before = f"sum(size) {over(['conversation'], 'run')} - size"
     shifts = project(runs, *keys, shift=f"{turns_before} - first_place")
-    piece = f"(place + shift) DIV {turns_per_piece}"
-    return project(lookup(placed, shifts, keys), *rows.columns, piece=piece)
+    ranked = derive(
+        lookup(placed, shifts, keys),
+        piece=f"(place + shift) DIV {turns_per_piece}",
+        nth=f"(place + shift) % {turns_per_piece}",
+    )
+    firsts, lasts = (ranked.where(f"nth = {nth}") for nth in (0, turns_per_piece - 1))
+    return stacked(
+        [
+            ranked.select(*rows.columns, "piece"),
+            project(firsts, "conversation", piece="piece - 1", role_after="said.role"),
+            project(lasts, "conversation", piece="piece + 1", role_before="said.role"),
+        ]
+    )
 
 
 def format_conversations(
@@ -102,12 +126,13 @@ def format_conversations(
     Returns ``conv_id``, ``piece``, the ``formatted`` text and its ``loss_spans``: the ``start``
     and exclusive ``end``, in code points, of each text of the ``trained_role``. A conversation is
     one row with a null ``piece``. One with more than ``turns_per_piece`` rows need not fit a task,
-    so it comes as well-formed pieces of that many turns, numbered from 0 in ``piece``.
+    so it comes as pieces of that many turns, numbered from 0 in ``piece``. Joined in order, they
+    are the text of the uncut conversation. A piece that starts inside a block has that block's role
+    in ``continued_role``, which is otherwise null. Spans count from the start of their piece.
 
     A null role or text is empty. Null turn numbers come last, and equal ones are ordered by role
-    and text; a hash picks the pieces of tied texts that agree in their first `SORT_KEY_CHARS`.
-    Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. An empty
-    table gives no rows, and other columns are ignored.
+    and text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
+    An empty table gives no rows, and other columns are ignored.
     """
     if turns_per_piece < 1:
         raise InvalidParameterError("A piece needs at least one turn.")
@@ -125,27 +150,39 @@ def format_conversations(
     sizes = aggregate(rows, ["conversation"], is_long=f"count(*) > {turns_per_piece}")
     long = checkpoint(sizes.where("is_long").select("conversation"))
     short = lookup_stored(rows, long, ["conversation"], "left_anti", sparse=True)
-    in_pieces = derive(short, piece="bigint(NULL)")
+    in_pieces = derive(
+        short, piece="bigint(NULL)", role_before="string(NULL)", role_after="string(NULL)"
+    )
     if not long.isEmpty():
         to_deal = lookup_stored(rows, long, ["conversation"], "left_semi", sparse=True)
         in_pieces = in_pieces.unionByName(_dealt_into_pieces(to_deal, turns_per_piece))
-    pieces = aggregate(in_pieces, ["conversation", "piece"], turns="sort_array(collect_list(said))")
+    pieces = aggregate(
+        in_pieces,
+        ["conversation", "piece"],
+        turns="sort_array(collect_list(said))",
+        role_before="max(role_before)",
+        role_after="max(role_after)",
+    )
+    fragments = let("merged", _merged("turns"), _fragments("merged", trained_role))
     return project(
-        derive(pieces, fragments=_fragments(_merged("turns"), trained_role)),
+        derive(pieces.where("size(turns) > 0"), fragments=fragments),
         "conversation[0] AS conv_id",
         "piece",
         formatted="array_join(fragments.text, '')",
         loss_spans=_loss_spans("fragments"),
+        continued_role="if(turns[0].role = role_before, role_before, NULL)",
     )
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Recover from ``formatted`` and ``loss_spans`` alone what went into them.
+    """Recover from ``formatted``, ``loss_spans`` and any ``continued_role`` what went into them.
 
     Adds ``turns``, the ``role`` and ``text`` of every turn as it was before merging, and
     ``loss_text``, everything under the loss mask with nothing in between.
     """
-    blocks = f"filter(split(formatted, {literal(CLOSE_TURN)}), block -> block != '')"
+    role = "continued_role" if "continued_role" in formatted.columns else "string(NULL)"
+    opened = f"concat_ws('', concat({literal(OPEN_TURN)}, {escaped(role)}), formatted)"
+    blocks = f"filter(split({opened}, {literal(CLOSE_TURN)}), block -> block != '')"
     fields = f"split(substr(block, {len(OPEN_TURN) + 1}), {literal(OPEN_TEXT)})"
     turn = struct_of(role=unescaped("fields[0]"), text=unescaped("said"))
     turns = f"fields -> transform(slice(fields, 2, size(fields)), said -> {turn})"

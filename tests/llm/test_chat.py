@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
+
 from cohortwise.functions.sql import small_table
 from cohortwise.llm import chat, jobs
 from tests.helpers import assert_same_rows, table_rows
@@ -107,5 +109,25 @@ def test_equal_null_and_sparse_turn_numbers_fill_even_pieces(spark, as_if_huge):
     assert {row[:2]: row.text for row in found} == expected | {(3, None): ["x"]}
 
 
+@pytest.mark.parametrize("turns_per_piece", [1, 4])
+def test_the_pieces_join_into_the_uncut_conversation(spark, turns_per_piece):
+    roles = ["user", "assistant", "assistant", "user", None, None, *["<turn>"] * 4]
+    rows = [(1, n, role, f"turn {n}") for n, role in enumerate(roles)]
+    turns = turns_of(spark, rows + [(1, 99, "assistant", f"{'x' * 80}{n}") for n in range(10)])
+    [whole] = chat.read_back(chat.format_conversations(turns)).collect()
+    cut = chat.format_conversations(turns, turns_per_piece=turns_per_piece)
+    text, spans, said = "", [], []
+    for piece in sorted(chat.read_back(cut).collect(), key=lambda row: row.piece):
+        spans += [(start + len(text), end + len(text)) for start, end in piece.loss_spans]
+        text, said = text + piece.formatted, said + piece.turns
+    assert (text, spans, said) == (whole.formatted, whole.loss_spans, whole.turns)
+
+
+def test_a_block_longer_than_a_piece_has_one_pair_of_markers(spark):
+    rows = [(1, n, "user", "x") for n in range(chat.TURNS_PER_PIECE + 1)]
+    [row] = jobs.chat_digests(turns_of(spark, rows)).collect()
+    assert row.formatted_chars == len(f"<turn>user{'<text>x' * len(rows)}</turn>\n")
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert_reads_back(spark, [])
