@@ -73,3 +73,11 @@ def test_a_forest_takes_one_pass_per_level_and_is_stored_without_loss(spark, tmp
     save_models(spark, str(tmp_path), {"forest": forest}, {})
     stored = open_models(spark, str(tmp_path)).models["forest"].model
     assert [tree.tolist() for tree in stored.trees] == [tree.tolist() for tree in trees]
+
+
+def test_boosting_equals_that_of_mllib(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "SMALL_PARTITION_ROWS", 8000)
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 3000)
+    trainer = trainer_of(spark, 20_000, copies="1 + id % 3")
+    own = trainer.gradient_boosting(TreeSettings(boosting_trees=12, boosting_leaf_rows=20))
+    assert_same_model(trainer, own, GBTClassifier(maxIter=12, maxDepth=3, minInstancesPerNode=20))
