@@ -81,3 +81,19 @@ def test_boosting_equals_that_of_mllib(spark, monkeypatch):
     trainer = trainer_of(spark, 20_000, copies="1 + id % 3")
     own = trainer.gradient_boosting(TreeSettings(boosting_trees=12, boosting_leaf_rows=20))
     assert_same_model(trainer, own, GBTClassifier(maxIter=12, maxDepth=3, minInstancesPerNode=20))
+
+
+def test_ensembles_of_the_same_rows_and_weights_bin_them_once(spark, monkeypatch):
+    binnings = []
+
+    def counted(*arguments):
+        binnings.append(ensembles.binned_blocks(*arguments))
+        return binnings[-1]
+
+    monkeypatch.setattr(classifiers, "binned_blocks", counted)
+    trainer, stump = trainer_of(spark, 300), TreeSettings(1, 1, boosting_trees=1)
+    trainer.random_forest(stump)
+    trainer.gradient_boosting(stump)
+    assert len(binnings) == 1
+    trainer.random_forest(stump, balanced=True)
+    assert len(binnings) == 2
