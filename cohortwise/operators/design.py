@@ -6,6 +6,7 @@ sampling unit, and the spread of those sums within the strata is the sampling va
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,17 +21,19 @@ from cohortwise.functions.sql import aggregate, derive, literal, project, small_
 from cohortwise.operators.cells import per_variable
 from cohortwise.operators.evaluation import negligible_as_zero
 from cohortwise.operators.hypothesis import EVERYONE, with_everyone
-from cohortwise.operators.joins import lookup
+from cohortwise.operators.joins import lookup, salts_per_key
 from cohortwise.operators.logit import LogitSpec, fit_logits
 from cohortwise.operators.regression import INTERCEPT
 from cohortwise.operators.variants import packed_responses, with_features
 from cohortwise.questionnaire import Questionnaire
-from cohortwise.workspace import checkpoint, concurrently
+from cohortwise.workspace import checkpoint, concurrently, shuffle_partitions
 
 USABLE_DESIGN = (
     "stratum_id IS NOT NULL AND unit_id IS NOT NULL "
     f"AND sampling_weight > 0 AND {is_finite('sampling_weight')}"
 )
+# The scores of this many units fit a task's memory.
+UNITS_PER_TASK = 50_000
 
 _STRATUM = ["stratum_id"]
 _UNIT = ["stratum_id", "unit_id"]
@@ -46,8 +49,8 @@ class DesignedSample:
         self.survey, self.spark = survey, responses.sparkSession
         valid = packed_responses(responses, survey)
         drawn = checkpoint(design.where(USABLE_DESIGN).join(valid, "response_id", "left"))
-        self._drawn = with_features(drawn, survey)
-        self.rows = self._drawn.where("target IS NOT NULL")
+        self._drawn = drawn
+        self.rows = with_features(drawn, survey).where("target IS NOT NULL")
         is_valid = all_legal(responses, survey.answers)
         received = aggregate(responses, responses="count(*)", valid=f"count_if({is_valid})")
         sizes = aggregate(
@@ -67,15 +70,40 @@ class DesignedSample:
             "units": units,
         }
 
+    def _unit_scores(self, factor: str, terms: Sequence[str]) -> DataFrame:
+        """One row per unit, with its weighted total of ``factor`` times each of the ``terms``.
+
+        A unit's few responses lie far apart, so summing before the shuffle would only turn each
+        into a row as wide as all the terms. They travel packed instead, except those of units
+        large enough to overload a task.
+        """
+        sums = {f"score_{n}": f"coalesce(sum(factor * ({sql})), 0)" for n, sql in enumerate(terms)}
+
+        def summed(packed: DataFrame) -> DataFrame:
+            rows = with_features(packed, self.survey)
+            return aggregate(derive(rows, factor=f"sampling_weight * ({factor})"), _UNIT, **sums)
+
+        is_large = f"{salts_per_key(self._drawn, _UNIT)} > 1"
+        needed = math.ceil(self.record["units"] / UNITS_PER_TASK)
+        tasks = max(needed, shuffle_partitions(self.spark))
+        gathered = self._drawn.where(f"NOT ({is_large})").repartition(tasks, *_UNIT)
+        return summed(gathered).union(summed(self._drawn.where(is_large)))
+
+    def variances(self, factor: str, terms: Sequence[str]) -> np.ndarray:
+        """The diagonal of the `covariance`, for which the units' scores need not be stored."""
+        units = self._unit_scores(factor, terms)
+        names = units.columns[len(_UNIT) :]
+        spread = "if(count(*) > 1, count(*) * var_samp({0}), pow(sum({0}), 2))".format
+        strata = aggregate(units, _STRATUM, **{name: spread(name) for name in names})
+        return np.array(aggregate(strata, **{name: f"sum({name})" for name in names}).first())
+
     def covariance(self, factor: str, terms: Sequence[str]) -> np.ndarray:
         """The sampling covariance of the weighted totals of ``factor`` times each of the ``terms``.
 
         A stratum with a single unit has no spread of its own, so its score is measured from zero.
         """
-        names = [f"score_{place}" for place in range(len(terms))]
-        weighted = derive(self._drawn, factor=f"sampling_weight * ({factor})")
-        sums = {name: f"coalesce(sum(factor * ({term})), 0)" for name, term in zip(names, terms)}
-        units = checkpoint(aggregate(weighted, _UNIT, **sums))
+        units = checkpoint(self._unit_scores(factor, terms))
+        names = units.columns[len(_UNIT) :]
         centres = {f"centre_{name}": f"if(count(*) > 1, avg({name}), 0)" for name in names}
         strata = aggregate(units, _STRATUM, scale="count(*) / greatest(count(*) - 1, 1)", **centres)
         deviations = [f"{name} - centre_{name}" for name in names]
@@ -99,7 +127,7 @@ class DesignedSample:
             rows.append((name, category, n, yes + no, positives / n, yes / (yes + no)))
             residual = f"(target - {literal(yes / (yes + no))}) / {literal(yes + no)}"
             scores.append(f"if({variables[name]} = {literal(code)}, {residual}, 0)")
-        errors = np.sqrt(np.diag(self.covariance("1", scores))) if scores else ()
+        errors = np.sqrt(self.variances("1", scores)) if scores else ()
         estimates = small_table(
             self.spark,
             ((*row, error) for row, error in zip(rows, errors)),

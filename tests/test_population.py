@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -65,6 +66,17 @@ def test_weighted_prevalence(spark, data_dir, tmp_path):
     assert record["left_out_without_design"] == valid - len(sample.rows)
 
 
+def test_responses_reach_their_unit_packed(spark, medium_dir, capsys):
+    terms = [f"if(age = {code}, 1, 0)" for code in range(60)]
+    units = population._sample(spark, medium_dir)._unit_scores("1", terms)
+    units.explain("formatted")
+    gathering = r"Exchange\nInput \[(\d+)].*\n.*REPARTITION_BY_NUM"
+    (width,) = re.findall(gathering, capsys.readouterr().out)
+    assert int(width) <= 7
+    found = sorted(map(tuple, units.select(*UNIT).collect()))
+    assert found == sorted(PlainSample(medium_dir).units)
+
+
 def test_design_regression(spark, data_dir):
     sample = PlainSample(data_dir)
     rows, weights = sample.rows, sample.rows.sampling_weight.to_numpy()
