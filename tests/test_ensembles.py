@@ -10,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
+from cohortwise.functions.trees import Route, WordLayout, descend
 from cohortwise.operators import classifiers, ensembles
 from cohortwise.operators.classifiers import TreeSettings, TreeTrainer
 from cohortwise.sources.model_store import open_models, save_models
@@ -97,3 +98,25 @@ def test_ensembles_of_the_same_rows_and_weights_bin_them_once(spark, monkeypatch
     assert len(binnings) == 1
     trainer.random_forest(stump, balanced=True)
     assert len(binnings) == 2
+
+
+@pytest.mark.parametrize("filled", [0, 1, 500])
+def test_histograms_travel_without_their_empty_cells(filled):
+    counts = np.zeros(100_003, np.uint32)
+    counts[np.arange(filled) * 199] = 2**32 - 1 - np.arange(filled) ** 3
+    part = ensembles._shrunk(counts)
+    assert part[0] == 12_501 + 4 * filled
+    assert (ensembles._summed([part, part], len(counts)) == 2 * counts.astype(np.int64)).all()
+
+
+def test_a_forest_does_not_depend_on_how_many_words_a_row_fills(spark, monkeypatch):
+    trainer, settings = trainer_of(spark, 3000), TreeSettings(3, 7)
+    forest = trainer.random_forest(settings).model
+    monkeypatch.setattr(ensembles, "WordLayout", lambda widths: WordLayout(widths, 6))
+    again = trainer.random_forest(settings).model
+    assert [tree.tolist() for tree in again.trees] == [tree.tolist() for tree in forest.trees]
+    widths = [len(at) + 1 for at in forest.cuts]
+    bins = np.indices(widths, np.uint8).reshape(len(widths), -1)
+    for layout in (WordLayout(widths), WordLayout(widths, 6)):
+        reached = Route(forest.trees[0], layout).follow(bins, layout.pack(bins))
+        assert (reached == descend(forest.trees[0], bins)).all()
