@@ -120,3 +120,17 @@ def test_a_forest_does_not_depend_on_how_many_words_a_row_fills(spark, monkeypat
     for layout in (WordLayout(widths), WordLayout(widths, 6)):
         reached = Route(forest.trees[0], layout).follow(bins, layout.pack(bins))
         assert (reached == descend(forest.trees[0], bins)).all()
+
+
+def test_passes_take_few_tasks_for_few_rows_and_whole_waves_for_many():
+    least = ensembles.LEAST_BOOSTING_TASK_ROWS
+    sizes = (1, 1_900_000, 19_000_000, 114_000_000)
+    assert [ensembles.task_count(size, 8, least) for size in sizes] == [1, 2, 16, 64]
+
+
+def test_blocks_are_dealt_evenly_and_in_order(spark):
+    names = [(part, number) for part in range(5) for number in range(4)]
+    blocks = spark.sparkContext.parallelize([(name,) for name in names], 5)
+    hands = ensembles.dealt(blocks, 20 * ensembles.BLOCK_ROWS, False).keys().glom().collect()
+    assert [len(hand) for hand in hands] == [5] * 4 and sorted(sum(hands, [])) == names
+    assert all(hand == sorted(hand) for hand in hands)
