@@ -134,3 +134,12 @@ def test_blocks_are_dealt_evenly_and_in_order(spark):
     hands = ensembles.dealt(blocks, 20 * ensembles.BLOCK_ROWS, False).keys().glom().collect()
     assert [len(hand) for hand in hands] == [5] * 4 and sorted(sum(hands, [])) == names
     assert all(hand == sorted(hand) for hand in hands)
+
+
+def test_cached_bootstraps_equal_fresh_ones_and_are_bounded(monkeypatch):
+    monkeypatch.setattr(ensembles, "CACHED_BOOTSTRAPS", 4)
+    block = ensembles._with_bootstraps(7, 42, ((3, 1), None, np.zeros(30_001, np.uint8), None))
+    assert block[3].nbytes == 2 * 30_001
+    for number in range(7):
+        fresh = ensembles._bootstrap(30_001, 42, 1, number, 3, 1)
+        assert np.array_equal(ensembles._bootstrap_of(block, 42, number), fresh)
