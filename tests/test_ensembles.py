@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from cohortwise.functions.trees import Route, WordLayout, descend
+from cohortwise.functions.trees import Route, WordLayout, descend, leaves
 from cohortwise.operators import classifiers, ensembles
 from cohortwise.operators.classifiers import TreeSettings, TreeTrainer
 from cohortwise.sources.model_store import open_models, save_models
@@ -143,3 +143,22 @@ def test_cached_bootstraps_equal_fresh_ones_and_are_bounded(monkeypatch):
     for number in range(7):
         fresh = ensembles._bootstrap(30_001, 42, 1, number, 3, 1)
         assert np.array_equal(ensembles._bootstrap_of(block, 42, number), fresh)
+
+
+def test_boosting_counts_at_most_half_the_rows_below_the_root():
+    widths, random = np.array([100, 1, 2, 31, 2, 1]), np.random.default_rng(1)
+    bins = random.integers(widths[:, None], size=(len(widths), 4000)).astype(np.uint8)
+    targets = (random.integers(160, size=4000) < bins[0] + bins[2] * bins[3]).astype(np.uint8)
+    layout, counted = WordLayout(widths, 8), []
+    block = (layout.pack(bins, np.uint8), targets, np.ones(4000), np.zeros(4000))
+
+    def sums_of(tree, nodes):
+        (sums,) = ensembles._residual_sums([block], (), tree, nodes, widths, layout, (1, 1), True)
+        counted.append(sums[0, :, :100].sum())
+        return sums
+
+    tree = ensembles._boosted_tree(sums_of, sums_of(leaves([0.0]), [0]), widths, 6, 1)
+    assert counted[0] == 4000 and len(counted) == 6 and max(counted[1:]) <= 2000
+    reached = descend(tree, bins)
+    for leaf in np.unique(reached):
+        assert tree["value"][leaf] == pytest.approx(2 * targets[reached == leaf].mean() - 1)
