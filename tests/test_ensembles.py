@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from cohortwise.functions.trees import Route, WordLayout, descend, leaves
+from cohortwise.functions.trees import Route, WordLayout, as_bins, descend, leaves, total_value
 from cohortwise.operators import classifiers, ensembles
 from cohortwise.operators.classifiers import TreeSettings, TreeTrainer
 from cohortwise.sources.model_store import open_models, save_models
@@ -162,3 +162,17 @@ def test_boosting_counts_at_most_half_the_rows_below_the_root():
     reached = descend(tree, bins)
     for leaf in np.unique(reached):
         assert tree["value"][leaf] == pytest.approx(2 * targets[reached == leaf].mean() - 1)
+
+
+def test_a_forest_is_laid_out_once_for_all_batches(spark, monkeypatch):
+    forest, routes = trainer_of(spark, 2000).random_forest(TreeSettings(3, 7)).model, []
+
+    def counted(*arguments):
+        routes.append(Route(*arguments))
+        return routes[-1]
+
+    monkeypatch.setattr("cohortwise.functions.trees.Route", counted)
+    for batch in np.random.default_rng(1).uniform(-10, 40, (4, len(FEATURES), 500)):
+        expected = total_value(forest.trees, as_bins(batch, forest.cuts)) / 3
+        assert (forest.probabilities(batch) == expected).all()
+    assert len(routes) == 3
