@@ -176,3 +176,13 @@ def test_a_forest_is_laid_out_once_for_all_batches(spark, monkeypatch):
         expected = total_value(forest.trees, as_bins(batch, forest.cuts)) / 3
         assert (forest.probabilities(batch) == expected).all()
     assert len(routes) == 3
+
+
+def test_a_model_is_sent_once_for_all_plans_that_use_it(spark, monkeypatch):
+    trainer, context, sent = trainer_of(spark, 2000), spark.sparkContext, []
+    forest, broadcast = trainer.random_forest(TreeSettings(3, 5)), context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    scored = frame_of(forest.score(forest.score(trainer.weighted_rows, "first"), "second"))
+    assert [len(trees) for trees in sent] == [3]
+    expected = forest.model.probabilities(scored[name] for name in FEATURES)
+    assert (scored["first"] == expected).all() and (scored["second"] == expected).all()
