@@ -186,3 +186,11 @@ def test_a_model_is_sent_once_for_all_plans_that_use_it(spark, monkeypatch):
     assert [len(trees) for trees in sent] == [3]
     expected = forest.model.probabilities(scored[name] for name in FEATURES)
     assert (scored["first"] == expected).all() and (scored["second"] == expected).all()
+
+
+def test_blocks_of_similar_rows_share_a_task_and_spare_ones_are_spread(spark):
+    names = [(part, number) for part in range(4) for number in range(5)]
+    blocks = spark.sparkContext.parallelize([(name,) for name in names], 4)
+    hands = ensembles.dealt(blocks, 16 * ensembles.BLOCK_ROWS, False).keys().glom().collect()
+    numbers = [sorted(number for _, number in hand) for hand in hands]
+    assert numbers == [[task] * 4 + [4] for task in range(4)]
