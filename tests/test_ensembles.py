@@ -10,7 +10,15 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from cohortwise.functions.trees import Route, WordLayout, as_bins, descend, leaves, total_value
+from cohortwise.functions.trees import (
+    Route,
+    WordLayout,
+    as_bins,
+    cut_sides,
+    descend,
+    leaves,
+    total_value,
+)
 from cohortwise.operators import classifiers, ensembles
 from cohortwise.operators.classifiers import TreeSettings, TreeTrainer
 from cohortwise.sources.model_store import open_models, save_models
@@ -194,3 +202,39 @@ def test_blocks_of_similar_rows_share_a_task_and_spare_ones_are_spread(spark):
     hands = ensembles.dealt(blocks, 16 * ensembles.BLOCK_ROWS, False).keys().glom().collect()
     numbers = [sorted(number for _, number in hand) for hand in hands]
     assert numbers == [[task] * 4 + [4] for task in range(4)]
+
+
+@pytest.mark.parametrize("sample_rows, most_passes", [(5000, 44), (10, 62)])
+def test_guessing_saves_boosting_passes_and_changes_no_tree(
+    spark, monkeypatch, sample_rows, most_passes
+):
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 3000)
+    monkeypatch.setattr(ensembles, "LEAST_BOOSTING_TASK_ROWS", 10_000)
+    monkeypatch.setattr(ensembles, "GUESS_SAMPLE_ROWS", sample_rows)
+    trainer, settings = trainer_of(spark, 20_000, "1 + id % 3"), TreeSettings(boosting_trees=20)
+    with monkeypatch.context() as patch:
+        patch.setattr(ensembles, "GUESSED_LEVELS", 1)
+        expected = trainer.gradient_boosting(settings).model.trees
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        trees = trainer.gradient_boosting(settings).model.trees
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [tree.tolist() for tree in trees] == [tree.tolist() for tree in expected]
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= most_passes
+
+
+def test_a_forest_is_the_same_however_its_rows_are_routed_and_counted(spark, monkeypatch):
+    trainer, settings, forests = trainer_of(spark, 3001), TreeSettings(3, 10, 5), []
+    for candidate_cost, side_bits in ((0, 0), (0, 512), (np.inf, 512)):
+        monkeypatch.setattr(ensembles, "CANDIDATE_COST", candidate_cost)
+        monkeypatch.setattr("cohortwise.functions.trees.MOST_SIDE_BITS", side_bits)
+        forest = trainer.random_forest(settings).model
+        forests.append([tree.tolist() for tree in forest.trees])
+    assert forests[0] == forests[1] == forests[2]
+    layout = WordLayout([len(at) + 1 for at in forest.cuts])
+    bins = np.indices(layout.widths, np.uint8).reshape(len(FEATURES), -1)
+    words, sides = layout.pack(bins), cut_sides(bins, layout.widths)
+    for tree in [*forest.trees, leaves([0.5])]:
+        assert (Route(tree, layout).follow(bins, words, sides=sides) == descend(tree, bins)).all()
