@@ -6,6 +6,7 @@ import pytest
 
 from cohortwise.functions.sql import small_table
 from cohortwise.operators import evaluation, ordering
+from tests.helpers import assert_same_rows, rows_of
 
 # From the highest score, 0.9, down to 0.1: three positives, three negatives, one and two.
 OUTCOMES = [1, 1, 1, 0, 0, 0, 1, 0, 0]
@@ -48,3 +49,21 @@ def test_net_benefit_by_hand(scores):
     lenient, strict = sorted(table.collect())
     assert tuple(lenient) == pytest.approx((0.25, 1 / 3, 3 / 9, 7 / 27, 2 / 27))
     assert tuple(strict) == pytest.approx((0.75, 3, 2 / 9, -11 / 9, 2 / 9))
+
+
+@pytest.mark.parametrize("rows_per_slice", [7, 100])
+def test_the_parts_of_a_ranking_share_one_sort(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", rows_per_slice)
+    scores = spark.range(300).selectExpr(
+        "id % 3 AS model",
+        "id % 17 / 16 AS probability",
+        "int(id % 7 < 3) AS y_true",
+        "1 + id % 4 AS copies",
+        "CASE id % 3 WHEN 0 THEN id % 11 = 0 WHEN 1 THEN id % 7 = 0 END AS seen",
+    )
+    repeated = scores.selectExpr("*", "explode(array(0, if(seen, 1, 2))) AS part")
+    expected = rows_of(evaluation.Ranking(repeated, ["model", "part"], "copies").metrics())
+    sizes, count = [], ordering.slice_count
+    monkeypatch.setattr(ordering, "slice_count", lambda rows, n: sizes.append(n) or count(rows, n))
+    assert_same_rows(evaluation.metrics_with_parts(scores, ["model"], "seen", "copies"), expected)
+    assert len(expected) == 8 and sizes == [3 * 17]

@@ -238,3 +238,27 @@ def test_a_forest_is_the_same_however_its_rows_are_routed_and_counted(spark, mon
     words, sides = layout.pack(bins), cut_sides(bins, layout.widths)
     for tree in [*forest.trees, leaves([0.5])]:
         assert (Route(tree, layout).follow(bins, words, sides=sides) == descend(tree, bins)).all()
+
+
+def test_training_rows_are_stored_packed_in_the_order_of_their_columns(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "SMALL_PARTITION_ROWS", 200)
+    features = {
+        "flag": "id % 2",
+        "signed": "id % 3 - 1",
+        "fraction": "id % 5 / 2",
+        "zero": "0",
+        "wide": "id % 7 * 300000000",
+        "wider": "pmod(xxhash64(id), 2147483647)",
+        "huge": "id * 1e30D",
+        "days": "id % 31",
+    }
+    answers = (f"double({sql}) AS {name}" for name, sql in features.items())
+    rows = spark.range(600).selectExpr("1 + id % 4 AS copies", *answers, "id % 2D AS target")
+    stored, store = [], classifiers.checkpoint
+    monkeypatch.setattr(classifiers, "checkpoint", lambda rows: stored.append(rows) or store(rows))
+    found = TreeTrainer(rows, list(features)).weighted_rows
+    expected = rows.repartition(3, *rows.columns).sortWithinPartitions(*rows.columns)
+    expected = expected.select(*features, "target", "copies")
+    assert found.dtypes == expected.dtypes and [len(each.columns) for each in stored] == [7]
+    placed = [each.selectExpr("*", "spark_partition_id()").collect() for each in (found, expected)]
+    assert placed[0] == placed[1]

@@ -12,6 +12,7 @@ import pytest
 
 from cohortwise.errors import InvalidParameterError, ModelTrainingError
 from cohortwise.functions.sql import small_table
+from cohortwise.operators import logit
 from cohortwise.operators import regression as operators
 from cohortwise.plans import regression
 from cohortwise.plans.exports.regression import export_regression
@@ -227,3 +228,12 @@ def test_a_saturated_model_and_what_it_may_be_compared_with(spark):
             operators.compare_regressions(spark, baseline, other)
     with pytest.raises(InvalidParameterError):
         operators.fit_regressions(rows, "y", ["a"], ["full"], [("a", "b")])
+
+
+def test_blocks_keep_every_value_and_store_a_code_in_one_byte():
+    block = np.random.default_rng(1).integers(256, size=(6, 5000)).astype(float)
+    assert len(logit._compressed(block)) < 1.1 * block.size
+    for column, odd in enumerate([255, 256, -1, 0.5, np.nan, np.inf]):
+        block[column, 7] = odd
+        for part in (block, block[1:]):
+            assert np.array_equal(logit._expanded(logit._compressed(part)), part, equal_nan=True)
