paired_auc_tests: rank paired scores in one shuffle per side

Symptom: On 17 MB of scores, paired_auc_tests wrote 303 MB of shuffle and read 331 MB.
Evidence: 238 MB came from ranking: each side grouped the 3.0 million paired rows by score, which leaves about half of them, shuffled those into a window, then shuffled them and all rows again to join the ranks back.
Fix: Rows are ranked inside bands of scores and only the band totals are joined back, broadcast only while measured to be small; a frequent score has its own band and skips the sort, and the number of tasks follows the rows.
Effect: at 1 GB of input CPU 884 -> 755 s, shuffle 2.83 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 4090 -> 3207 s, shuffle 16.94 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 759 -> 647 s, shuffle 2.07 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -23,6 +23,8 @@ ROWS_PER_SLICE = 250_000
 SLICES_PER_SHUFFLE_PARTITION = 8
 PROBES_PER_SLICE = 32
 SLICE = "value_slice"
+BAND = "value_band"
+IS_SINGLE_VALUE = f"{BAND} % 2 = 1"
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -42,6 +44,28 @@ def _cut_points(values: DataFrame, size: int, slices: int) -> list[float]:
     return sorted({float(ordered[len(ordered) * step // slices]) for step in range(1, slices)})
 
 
+def with_bands(rows: DataFrame, value: str, size: int) -> DataFrame:
+    """Add a band number that never falls as ``value``, which is neither null nor NaN, rises.
+
+    The ``size`` stored rows are cut like slices, but every cut is a band of its own, for which
+    `IS_SINGLE_VALUE` holds. A value that would overfill a slice is among the cuts, so the bands
+    between them stay small however often values repeat.
+    """
+    slices = slice_count(rows, size)
+    if slices == 1:
+        return derive(rows, **{BAND: "0"})
+    # Adding zero turns -0.0 into 0.0; the bucketizer would tell the two apart.
+    keyed = derive(rows, band_key=f"{value} + 0D")
+    cuts = _cut_points(keyed.select("band_key"), size, slices)
+    just_above = [math.nextafter(cut, math.inf) for cut in cuts]
+    counted = Bucketizer(
+        splitsArray=[[-math.inf, *edges, math.inf] for edges in (cuts, just_above)],
+        inputCols=["band_key", "band_key"],
+        outputCols=["cuts_reached", "cuts_passed"],
+    ).transform(keyed)
+    return project(counted, *rows.columns, **{BAND: "int(cuts_reached + cuts_passed)"})
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Rows ordered by a numeric column within groups.

@@ -2,7 +2,7 @@
 
 A score's *placement* is the share of the other class that it is ranked rightly against. An area is
 the mean placement, and the variance of a difference of areas follows from the differences of the
-placements. They come from running counts over distinct scores, so no two scores are ever paired.
+placements. They come from running counts over ordered scores, so no two scores are ever paired.
 """
 
 from __future__ import annotations
@@ -13,25 +13,55 @@ from pyspark.sql import DataFrame
 
 from cohortwise.functions.distributions import normal_critical_value, normal_p_value
 from cohortwise.functions.estimates import DEFAULT_LEVEL
-from cohortwise.functions.sql import aggregate, literal, project
+from cohortwise.functions.sql import aggregate, derive, literal, over, project, stacked
 from cohortwise.operators.evaluation import NEGLIGIBLE_ERROR, class_sums, negligible_as_zero
-from cohortwise.operators.ordering import Ordering
+from cohortwise.operators.ordering import BAND, IS_SINGLE_VALUE, Ordering, slice_count, with_bands
 from cohortwise.workspace import checkpoint
 
+# Bands reach tasks by a hash, so it takes more tasks than slices to keep each below a slice's rows.
+TASKS_PER_SLICE = 2
 
-def _with_wins(rows: DataFrame, by: Sequence[str], side: str) -> DataFrame:
-    """Add how many of the other class a side's score is ranked rightly against, ties as half."""
-    score = f"probability_{side}"
-    ordering = Ordering.of(aggregate(rows, [*by, score], **class_sums()), by, score)
-    wins = project(
+
+def _with_passed(banded: DataFrame, keys: Sequence[str], score: str, tasks: int) -> DataFrame:
+    """Add how many of the other class a score has ``passed`` within its band, ties as half."""
+    # Both orders come from one sort, as long as the finer one is used first.
+    negatives_first, by_score = over(keys, f"{score}, y_true"), over(keys, score)
+    ranked = derive(
+        banded.repartition(tasks, *keys),
+        positives_below=f"sum(y_true) {negatives_first}",
+        rank_after_negatives=f"rank() {negatives_first}",
+    )
+    tied_negatives = f"(rank_after_negatives - rank() {by_score})"
+    if_positive = f"sum(1 - y_true) {by_score} - {tied_negatives} / 2"
+    if_negative = f"(positives_below + sum(y_true) {by_score}) / 2"
+    return project(ranked, *banded.columns, passed=f"if(y_true = 1, {if_positive}, {if_negative})")
+
+
+def _with_wins(rows: DataFrame, size: int, by: Sequence[str], side: str) -> DataFrame:
+    """Replace a side's score by how many of the other class it is ranked rightly against.
+
+    Ties count half. The ``size`` stored rows are cut into bands of scores, and only the totals of
+    each band are joined back. A row's place within its band takes one shuffle, and none in the
+    band of a single score, whose rows are all tied.
+    """
+    score, keys = f"probability_{side}", [*by, BAND]
+    banded = with_bands(rows, score, size)
+    ordering = Ordering.of(aggregate(banded, keys, **class_sums()), by, BAND)
+    bands = project(
         ordering.running_sums(negatives="negatives", positives="positives").rows,
-        *by,
-        score,
-        if_positive="negatives_through - negatives / 2",
-        if_negative="positives_total - positives_through + positives / 2",
+        *keys,
+        "negatives",
+        "positives",
+        negatives_before="negatives_through - negatives",
+        positives_onward="positives_total - positives_through + positives",
     )
-    own = {f"wins_{side}": "if(y_true = 1, if_positive, if_negative)"}
-    return project(ordering.attach(rows, wins, [*by, score]), *rows.columns, **own)
+    tasks = TASKS_PER_SLICE * slice_count(rows, size)
+    mixed = _with_passed(banded.where(f"NOT ({IS_SINGLE_VALUE})"), keys, score, tasks)
+    placed = ordering.attach(stacked([mixed, banded.where(IS_SINGLE_VALUE)]), bands, keys)
+    if_positive = "negatives_before + coalesce(passed, negatives / 2)"
+    if_negative = "positives_onward - coalesce(passed, positives / 2)"
+    own = {f"wins_{side}": f"if(y_true = 1, {if_positive}, {if_negative})"}
+    return project(placed, *rows.drop(score).columns, **own)
 
 
 def compare_areas(paired: DataFrame, by: Sequence[str], level: float = DEFAULT_LEVEL) -> DataFrame:
@@ -40,7 +70,9 @@ def compare_areas(paired: DataFrame, by: Sequence[str], level: float = DEFAULT_L
     Groups with fewer than two rows of either class are left out. ``difference`` is a minus b, and
     ``p_value`` is null where its error is zero.
     """
-    placed = _with_wins(checkpoint(_with_wins(checkpoint(paired), by, "a")), by, "b")
+    stored = checkpoint(paired)
+    size = stored.count()
+    placed = _with_wins(checkpoint(_with_wins(stored, size, by, "a")), size, by, "b")
     summed = aggregate(
         placed,
         by,

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from cohortwise.operators import ordering
+from cohortwise.operators.paired_areas import compare_areas
 from cohortwise.plans import score_comparisons
 from cohortwise.sources.releases import Release
 from tests import made_up
@@ -75,9 +79,7 @@ def plain_delong(both: pd.DataFrame) -> dict:
     )
 
 
-@pytest.mark.parametrize("fixtures", [["medium_dir"], ["small_dir", "as_if_huge"]])
-def test_paired_areas_agree_with_comparing_all_pairs(spark, request, fixtures):
-    data_dir, *_ = map(request.getfixturevalue, fixtures)
+def plain_paired_tests(data_dir: str) -> list[dict]:
     scores, expected = latest_scores(data_dir), []
     splits = {e["experiment_id"]: e["split_name"] for e in table_rows(data_dir, "experiments")}
     for (a, first), (b, second) in combinations(scores.groupby("experiment_id"), 2):
@@ -85,10 +87,57 @@ def test_paired_areas_agree_with_comparing_all_pairs(spark, request, fixtures):
         if splits.get(a) and splits[a] == splits.get(b) and 2 <= both.y_true.sum() <= len(both) - 2:
             pair = dict(experiment_a=a, experiment_b=b, split_name=splits[a])
             expected.append(pair | plain_delong(both))
+    return expected
+
+
+@pytest.mark.parametrize("fixtures", [["medium_dir"], ["small_dir", "as_if_huge"]])
+def test_paired_areas_agree_with_comparing_all_pairs(spark, request, fixtures):
+    data_dir, *_ = map(request.getfixturevalue, fixtures)
+    expected = plain_paired_tests(data_dir)
     assert expected
     assert_same_rows(score_comparisons.paired_auc_tests(spark, data_dir), expected, rel=1e-7)
 
 
+@pytest.mark.parametrize("rows_per_slice", [40, ordering.ROWS_PER_SLICE])
+def test_paired_areas_of_tied_repeated_and_odd_scores(spark, tmp_path, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", rows_per_slice)
+    # Made up for the test: both zeros, neighbouring doubles, unusable scores and null keys.
+    rng, odd = random.Random(0), [-0.0, 0.0, 0.3, math.nextafter(0.3, 1), 1.0, None, math.nan]
+    scores = [
+        (e, i, int(rng.random() < 0.3), rng.choice([*odd, round(rng.random(), 2)]), made_up.START)
+        if e < 3
+        else (e, i, int(rng.random() < 0.3), round(rng.random(), 2), made_up.START)
+        for e in range(1, 6)
+        for i in [*range(400), *range(50), None, None]
+    ]
+    splits = enumerate(["full_random"] * 3 + [None], 1)
+    experiments = [(e, "linear", split, None, None, made_up.START) for e, split in splits]
+    data_dir = made_up.write_tables(tmp_path, experiments=experiments, holdout_scores=scores)
+    expected = plain_paired_tests(data_dir)
+    assert len(expected) == 3
+    assert_same_rows(score_comparisons.paired_auc_tests(spark, data_dir), expected)
+
+
+def test_a_frequent_score_has_a_band_to_itself(spark, as_if_huge):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, 0.5D, id / 2e4) AS score")
+    banded = ordering.with_bands(rows, "score", 20_000)
+    mixed = frame_of(banded.where(f"NOT ({ordering.IS_SINGLE_VALUE})"))
+    assert 0.5 not in set(mixed.score)
+    assert mixed[ordering.BAND].value_counts().max() < 2 * 20_000 / 32
+
+
+def test_paired_scores_are_shuffled_once_and_joined_to_band_totals(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 500)
+    scores = ["id / 5e3 AS probability_a", "abs(sin(id)) AS probability_b"]
+    paired = spark.range(5_000).selectExpr("id % 3 AS pair", "id % 2 AS y_true", *scores)
+    compare_areas(paired, ["pair"]).explain()
+    plan = capsys.readouterr().out
+    (join_keys,) = re.findall(r"Join \[(.*?)]", plan)
+    assert re.findall(r"(\w+)#", join_keys) == ["pair", "value_band"]
+    assert "BroadcastHashJoin" in plan and plan.count("REPARTITION_BY_NUM") == 1
+    assert len(re.findall(r"Sort \[.*probability_b", plan)) == 1
+
+
 def test_the_same_ranking_twice_has_no_error_and_no_p_value(spark, tmp_path):
     data_dir = made_up.write_tables(
         tmp_path,
