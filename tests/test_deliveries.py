@@ -11,8 +11,12 @@ from pathlib import Path
 import pytest
 
 from cohortwise.errors import DataLoadError
+from cohortwise.operators.deliveries import LINES_PER_PART, file_profiles
 from cohortwise.plans import deliveries
+from cohortwise.questionnaire import HEALTH_SURVEY
+from cohortwise.sources.csv_files import DeliveredFiles
 from cohortwise.sources.releases import Draft, Release
+from cohortwise.sources.tables import read_table
 from tests import made_up
 from tests.helpers import ANSWERS, TARGET, assert_same_rows, is_legal, rows_of, table_rows
 from tests.made_up import HEADER, PLAIN_PROFILE, START
@@ -115,7 +119,9 @@ def test_ingested_records(spark, data_dir):
     assert_same_rows(deliveries.ingest_survey_records(spark, data_dir), expected)
 
 
-def test_validation_reports(spark, data_dir):
+@pytest.mark.parametrize("lines_per_part", [3, LINES_PER_PART])
+def test_validation_reports(spark, data_dir, monkeypatch, lines_per_part):
+    monkeypatch.setattr("cohortwise.operators.deliveries.LINES_PER_PART", lines_per_part)
     expected = []
     for file in loadable(data_dir):
         answers = [(name, value) for name, value in file.cells if name in ANSWERS]
@@ -138,6 +144,36 @@ def test_validation_reports(spark, data_dir):
     assert_same_rows(deliveries.validate_survey_files(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("lines_per_part", [2, 7, LINES_PER_PART])
+def test_repeats_are_counted_within_and_across_parts(spark, tmp_path, monkeypatch, lines_per_part):
+    monkeypatch.setattr("cohortwise.operators.deliveries.LINES_PER_PART", lines_per_part)
+    # Made up for the test: respelled, missing, illegal and corrupted cells, and ids used twice.
+    rest = LINE.removeprefix("0")
+    respelled = "\n".join([HEADER, *(c + rest for c in ("0", "", "7", "-0.0", "NA", "7.0", "1"))])
+    noted = "\n".join([f"note,{HEADER}", *(f"{c},{LINE}" for c in ("0", "", "1", "-0", "na"))])
+    files = [
+        (1, "a", respelled),
+        (1, "b", noted),
+        *[(2, "c", respelled)] * 2,
+        (3, "d", "bmi,sex\n24,0\n,\n24.0,-0"),
+        (4, "e", f"{respelled}\nword{rest}"),
+        (5, "f", HEADER),
+        (6, "g", None),
+        (7, "h", "\n".join([HEADER, *(LINE.replace("24", bmi) for bmi in ("24", "24.5", "24"))])),
+    ]
+    rows = [(file_id, name, 1, START, text) for file_id, name, text in files]
+    table = read_table(spark, made_up.write_tables(tmp_path, survey_files=rows), "survey_files")
+    counts = ["row_count", "duplicate_rows", "missing_cells", "missing_values", "invalid_values"]
+    profiles = file_profiles(DeliveredFiles(table), HEALTH_SURVEY)
+    assert sorted(profiles.selectExpr("file_name", "size(column_names)", *counts).collect()) == [
+        ("a", 22, 7, 3, 2, 2, 2),
+        ("b", 23, 5, 2, 2, 0, 0),
+        ("c", 22, 14, 10, 4, 4, 4),
+        ("d", 2, 3, 1, 2, 2, 0),
+        ("h", 22, 3, 1, 0, 0, 0),
+    ]
+
+
 def test_drift_from_the_first_version(spark, data_dir):
     firsts, expected = {}, []
     for file in loadable(data_dir):

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cohortwise.operators import variants
+from cohortwise.operators import deliveries, variants
 from cohortwise.operators.deliveries import with_repeated_names
 from cohortwise.operators.evaluation import Ranking
 from cohortwise.operators.ordering import SLICE
@@ -85,6 +85,20 @@ def test_short_deliveries_are_parsed_where_they_are_read(spark):
     assert [row.task for row in lines.collect()] == [int(row.file_name) for row in lines.collect()]
 
 
+def test_lines_meet_by_file_and_short_files_go_on_as_counts(spark, plan_of):
+    delivered = spark.range(10).selectExpr(
+        "id AS file_id",
+        "string(id) AS file_name",
+        "timestamp_seconds(0) AS received_at",
+        r"concat('a,b\n1,', array_join(sequence(1, 30)::ARRAY<STRING>, '\n1,')) AS csv_text",
+    )
+    files = DeliveredFiles(delivered)
+    plan = plan_of(deliveries.file_profiles(files, HEALTH_SURVEY))
+    assert not re.search(r"hashpartitioning\(.*\bcells#", plan)
+    groups = deliveries._row_groups(files, HEALTH_SURVEY)
+    assert [row.distinct_rows for row in groups.collect()] == [30] * 10
+
+
 def test_only_new_texts_and_repeated_names_go_further(spark, small_dir, plan_of):
     delivered = read_table(spark, small_dir, "survey_files")
     landing = plan_of(arriving_texts(delivered, delivered.select("file_id").limit(2)))
