@@ -24,9 +24,9 @@ from cohortwise.operators.hypothesis import EVERYONE, with_everyone
 from cohortwise.operators.joins import lookup, salts_per_key
 from cohortwise.operators.logit import LogitSpec, fit_logits
 from cohortwise.operators.regression import INTERCEPT
-from cohortwise.operators.variants import packed_responses, with_features
+from cohortwise.operators.variants import packed_responses, valid_responses, with_features
 from cohortwise.questionnaire import Questionnaire
-from cohortwise.workspace import checkpoint, concurrently, shuffle_partitions
+from cohortwise.workspace import checkpoint, concurrently, once, shuffle_partitions
 
 USABLE_DESIGN = (
     "stratum_id IS NOT NULL AND unit_id IS NOT NULL "
@@ -42,30 +42,66 @@ _UNIT = ["stratum_id", "unit_id"]
 class DesignedSample:
     """The valid responses that have a usable row in ``design``, and all the units of that design.
 
-    A unit without such a response was still drawn, so it counts with a score of zero.
+    A unit without such a response was still drawn, so it counts with a score of zero. Estimates
+    can use the given ``features``, or else all. Validity always depends on every answer.
     """
 
-    def __init__(self, responses: DataFrame, design: DataFrame, survey: Questionnaire):
-        self.survey, self.spark = survey, responses.sparkSession
-        valid = packed_responses(responses, survey)
-        drawn = checkpoint(design.where(USABLE_DESIGN).join(valid, "response_id", "left"))
-        self._drawn = drawn
-        self.rows = with_features(drawn, survey).where("target IS NOT NULL")
-        is_valid = all_legal(responses, survey.answers)
-        received = aggregate(responses, responses="count(*)", valid=f"count_if({is_valid})")
-        sizes = aggregate(
-            aggregate(drawn, _UNIT, n="count(target)"),
-            n="coalesce(sum(n), 0)",
-            strata="count(DISTINCT stratum_id)",
-            units="count(*)",
-        )
-        found = concurrently(self.spark, {"received": received.first, "sizes": sizes.first})
-        (total, valid_count), (self.n, strata, units) = found["received"], found["sizes"]
-        self.dof = units - strata
-        self.record = {
+    def __init__(
+        self,
+        responses: DataFrame,
+        design: DataFrame,
+        survey: Questionnaire,
+        features: Sequence[str] | None = None,
+    ):
+        self.survey = survey.select(features) if features else survey
+        self.spark = responses.sparkSession
+        self._responses, self._design, self._whole_survey = responses, design, survey
+
+    def narrowed(self, features: Sequence[str]) -> DesignedSample:
+        """The same sample with only some features, so that the others are never shuffled."""
+        return DesignedSample(self._responses, self._design, self._whole_survey, features)
+
+    @once
+    def _drawn(self) -> DataFrame:
+        valid = packed_responses(valid_responses(self._responses, self._whole_survey), self.survey)
+        return checkpoint(self._design.where(USABLE_DESIGN).join(valid, "response_id", "left"))
+
+    @property
+    def rows(self) -> DataFrame:
+        return with_features(self._drawn, self.survey).where("target IS NOT NULL")
+
+    @once
+    def _counts(self) -> dict[str, int]:
+        """What can be counted without shuffling rows. ``about_units`` only sizes the tasks."""
+        is_valid = all_legal(self._responses, self._whole_survey.answers)
+        received = aggregate(self._responses, responses="count(*)", valid=f"count_if({is_valid})")
+        about_units = f"approx_count_distinct(xxhash64({', '.join(_UNIT)}))"
+        drawn = aggregate(self._drawn, used="count(target)", about_units=about_units)
+        found = concurrently(self.spark, {"received": received.first, "drawn": drawn.first})
+        return found["received"].asDict() | found["drawn"].asDict()
+
+    @once
+    def _strata_and_units(self) -> tuple[int, int]:
+        """Their exact numbers. This takes a shuffle, unless `variances` has counted them."""
+        units = self._drawn.select(*_UNIT).distinct()
+        return aggregate(units, strata="count(DISTINCT stratum_id)", units="count(*)").first()
+
+    @property
+    def n(self) -> int:
+        return self._counts["used"]
+
+    @property
+    def dof(self) -> int:
+        strata, units = self._strata_and_units
+        return units - strata
+
+    @property
+    def record(self) -> dict[str, int]:
+        strata, units = self._strata_and_units
+        return {
             "rows_used": self.n,
-            "left_out_invalid": total - valid_count,
-            "left_out_without_design": valid_count - self.n,
+            "left_out_invalid": self._counts["responses"] - self._counts["valid"],
+            "left_out_without_design": self._counts["valid"] - self.n,
             "strata": strata,
             "units": units,
         }
@@ -84,7 +120,7 @@ class DesignedSample:
             return aggregate(derive(rows, factor=f"sampling_weight * ({factor})"), _UNIT, **sums)
 
         is_large = f"{salts_per_key(self._drawn, _UNIT)} > 1"
-        needed = math.ceil(self.record["units"] / UNITS_PER_TASK)
+        needed = math.ceil(self._counts["about_units"] / UNITS_PER_TASK)
         tasks = max(needed, shuffle_partitions(self.spark))
         gathered = self._drawn.where(f"NOT ({is_large})").repartition(tasks, *_UNIT)
         return summed(gathered).union(summed(self._drawn.where(is_large)))
@@ -94,8 +130,11 @@ class DesignedSample:
         units = self._unit_scores(factor, terms)
         names = units.columns[len(_UNIT) :]
         spread = "if(count(*) > 1, count(*) * var_samp({0}), pow(sum({0}), 2))".format
-        strata = aggregate(units, _STRATUM, **{name: spread(name) for name in names})
-        return np.array(aggregate(strata, **{name: f"sum({name})" for name in names}).first())
+        strata = aggregate(units, _STRATUM, units="count(*)", **{n: spread(n) for n in names})
+        sums = {name: f"sum({name})" for name in ["units", *names]}
+        found = aggregate(strata, strata="count(*)", **sums).first()
+        self._strata_and_units = found.strata, found.units or 0
+        return np.array([found[name] for name in names])
 
     def covariance(self, factor: str, terms: Sequence[str]) -> np.ndarray:
         """The sampling covariance of the weighted totals of ``factor`` times each of the ``terms``.

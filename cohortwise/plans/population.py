@@ -27,7 +27,7 @@ def weighted_prevalence(
     The plain share of the sample stands beside each estimate. Limits are null for a category with
     a single class, and if no stratum has two units.
     """
-    sample = _sample(spark, data_dir)
+    sample = _sample(spark, data_dir).narrowed(HEALTH_SURVEY.coded)
     table = in_order(sample.prevalence(level), "feature", "try_cast(category AS INT)")
     job = "weighted_prevalence"
     draft = Draft(spark, f"{output_folder(spark, output_dir)}/{job}", job)

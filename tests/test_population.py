@@ -77,6 +77,43 @@ def test_responses_reach_their_unit_packed(spark, medium_dir, capsys):
     assert found == sorted(PlainSample(medium_dir).units)
 
 
+def test_prevalence_joins_only_coded_answers_and_gathers_units_once(spark, small_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+
+    def recording(action):
+        def run(rows):
+            plans.append((rows.columns, rows._jdf.queryExecution().executedPlan().toString()))
+            return action(rows)
+
+        return run
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    population.weighted_prevalence(spark, small_dir)
+    (joined,) = (columns for columns, plan in plans if "Join" in plan)
+    assert not set(joined) & set(HEALTH_SURVEY.numeric)
+    by_unit = r"hashpartitioning\(stratum_id#\w+, unit_id#"
+    assert sum(bool(re.search(by_unit, plan)) for _, plan in plans) == 1
+
+
+@pytest.mark.parametrize("bmi, used", [(24.0, 4), (None, 0)])
+def test_the_record_with_repeated_ids_and_null_keys(spark, tmp_path, bmi, used):
+    # Made up for the test: response 1 and design row 2 come twice, and response 3 is invalid.
+    responses = [made_up.response(i, bmi=-1.0 if i == 3 else bmi) for i in (1, 1, 2, 3, 4, 5)]
+    responses[-1]["response_id"] = None
+    design = [(1, 1.0, 1, 1), (2, 2.0, 1, 2), (2, 2.0, 1, 2), (3, 1.0, 2, 1)]
+    design += [(4, 1.0, 1, None), (4, 1.0, None, 1), (4, math.nan, 4, 1), (None, 1.0, 3, 1)]
+    data_dir = made_up.write_tables(tmp_path, survey_responses=responses, response_design=design)
+    result = population.weighted_prevalence(spark, data_dir, tmp_path)
+    assert set(result.select("n", "weight_total", "dof").collect()) == (
+        {(4, 6.0, 1)} if used else set()
+    )
+    record = Release.find(spark, f"{tmp_path}/weighted_prevalence").manifest
+    assert (record["rows_used"], record["strata"], record["units"]) == (used, 3, 4)
+    left_out = record["left_out_invalid"], record["left_out_without_design"]
+    assert left_out == ((1, 1) if used else (6, 0))
+
+
 def test_design_regression(spark, data_dir):
     sample = PlainSample(data_dir)
     rows, weights = sample.rows, sample.rows.sampling_weight.to_numpy()
